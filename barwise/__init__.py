@@ -8,3 +8,16 @@ series into fixed-size row blocks rather than giving each symbol one task.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Pickle this package's functions by value, so Python workers need not
+    have it installed to run its pandas functions."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()

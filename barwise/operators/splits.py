@@ -13,7 +13,7 @@ def round_half_up(x: Column) -> Column:
     return F.round(x, 0).cast("long")
 
 
-def train_test_split(series: DataFrame, train: float = 0.8, pos: str = POS, n: str = LEN) -> Column:
+def train_test_split(train: float = 0.8, pos: str = POS, n: str = LEN) -> Column:
     """'train' for positions before ``round(train * N)``, else 'test'."""
     cut = round_half_up(F.col(n) * F.lit(train))
     return F.when(F.col(pos) < cut, F.lit("train")).otherwise(F.lit("test"))

@@ -40,7 +40,7 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minmax_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices scaled to [-1, 1] with each symbol's min and max over its first 80%."""
-    bars = rates_bars(spark, data_dir).withColumn("split", train_test_split(None))
+    bars = rates_bars(spark, data_dir).withColumn("split", train_test_split())
     stats = fit_minmax(bars, PRICES, where=F.col("split") == "train")
     out = apply_minmax(bars, stats, PRICES, suffix="_s")
     return out.select("symbol", "ts", "split", *[f"{c}_s" for c in PRICES])
