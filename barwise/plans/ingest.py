@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.session import job_dir, prepare
+from barwise.session import fresh_dir, job_dir, prepare
 from barwise.sources.bar_files import parse_bar_lines
 from barwise.sources.rates import ingest_rates as split_rates
 from barwise.sources.scores import KEY, latest_scores
@@ -100,7 +100,10 @@ def merge_scores(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame
 
 
 def upsert_model_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the model score log into a current-scores table; return that table."""
+    """Merge the model score log into a new current-scores table; return that table.
+
+    With ``out_dir`` naming an existing table the log is merged into it.
+    """
     prepare(spark)
-    table = out_dir or job_dir(spark, "current_scores")
+    table = out_dir or fresh_dir(spark, "current_scores")
     return merge_scores(spark, table, load(spark, data_dir, "model_scores")).select(*SCORE_COLUMNS)

@@ -45,3 +45,10 @@ def job_dir(spark: SparkSession, name: str) -> str:
     if out:
         return f"{out.rstrip('/')}/{name}"
     return f"{shared_dir(spark)}/barwise-{uuid.uuid4().hex[:12]}/{name}"
+
+
+def fresh_dir(spark: SparkSession, name: str) -> str:
+    """A new, empty folder for one run of a job (never reused)."""
+    out = spark.conf.get(OUTPUT_DIR_CONF, None)
+    base = out.rstrip("/") if out else shared_dir(spark)
+    return f"{base}/barwise-{uuid.uuid4().hex[:12]}/{name}"
