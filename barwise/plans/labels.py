@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.functions.columns import one_hot
 from barwise.operators import labels as L
 from barwise.operators.resample import resample_ticks as resample
 from barwise.operators.series import LEN, POS, with_positions
+from barwise.operators.metrics import balanced_weights
 from barwise.operators.splits import seeded_positions
 from barwise.plans.common import HORIZON, SL, TP, rates_bars, rows
 from barwise.session import prepare
@@ -114,16 +115,6 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def balanced_weights(labels: DataFrame, label: str = "label") -> DataFrame:
-    """Balanced class weights ``n / (k * n_c)`` over the classes present."""
-    counts = labels.groupBy(label).agg(F.count(F.lit(1)).alias("samples"))
-    everything = Window.partitionBy()
-    return counts.withColumn(
-        "weight",
-        F.sum("samples").over(everything) / (F.count(F.lit(1)).over(everything) * F.col("samples")),
-    )
-
-
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced weights of the first-touch classes."""
     return balanced_weights(first_touch_labels(spark, data_dir))
