@@ -19,7 +19,12 @@ from barwise.operators.orders import decide, ticket_levels
 from barwise.sources.scores import KEY, latest_scores
 
 STATE_COLUMNS = ("symbol", "ts", "model", "scored_at", "side", "price", "sl", "tp", "volume")
-BAR = F.expr("INTERVAL 15 MINUTES")
+BAR_SECONDS = 900
+
+
+def bar_close(ts: str = "ts"):
+    """Decision time of a 15-minute bar: its start plus 15 minutes."""
+    return F.col(ts) + F.make_dt_interval(secs=F.lit(BAR_SECONDS))
 
 
 def _versions(spark: SparkSession, table: str) -> list[int]:
@@ -49,7 +54,7 @@ def price_decisions(batch: DataFrame, quotes: DataFrame, volume: float = 0.6) ->
     """Latest scoring per key in ``batch`` with its decision and, for trades, priced levels."""
     latest = latest_scores(batch)
     decided = latest.select(*KEY, "scored_at", decide(F.element_at("probs", 1), F.element_at("probs", 2)).alias("side"))
-    events = decided.withColumn("_decide_at", F.col("ts") + BAR)
+    events = decided.withColumn("_decide_at", bar_close("ts"))
     priced = asof_quotes(events, quotes, "_decide_at", "ask")
     sl, tp = ticket_levels(F.col("side"), F.col("ask"))
     trade = F.col("side").isin("buy", "sell")
