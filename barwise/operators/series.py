@@ -138,3 +138,26 @@ def lag(col: str | Column, w: WindowSpec, k: int = 1) -> Column:
 
 def lead(col: str | Column, w: WindowSpec, k: int = 1) -> Column:
     return F.lead(col, k).over(w)
+
+
+def running_max(df: DataFrame, keys: list[str], value: str, name: str, pos: str = POS,
+                rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Add ``name``: the maximum of ``value`` over rows of the same ``keys``
+    with position <= ``pos`` (nulls ignored).
+
+    Computed per row block of ``rows`` positions, plus a carry from earlier
+    blocks taken from a small table of one row per block, so no task holds a
+    whole series.
+    """
+    blk = "_rm_blk"
+    staged = df.withColumn(blk, F.expr(f"{pos} div {rows}"))
+    w = Window.partitionBy(*keys, blk).orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
+    staged = staged.withColumn("_rm_in", F.max(value).over(w))
+    blocks = staged.groupBy(*keys, blk).agg(F.max(value).alias("_rm_bmax"))
+    before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    carry = blocks.select(*keys, blk, F.max("_rm_bmax").over(before).alias("_rm_carry"))
+    return (
+        staged.join(carry, [*keys, blk])
+        .withColumn(name, F.greatest("_rm_in", "_rm_carry"))
+        .drop(blk, "_rm_in", "_rm_carry")
+    )

@@ -6,15 +6,15 @@ band while the EMA is below the close. Signals are thinned greedily per
 (symbol, band, side): a signal is kept only if it comes more than ``gap``
 bars after the last *kept* one. Runs of signals separated by more than
 ``gap`` bars ("islands") are independent, so the greedy walk runs per
-island, over a short sorted array, in the JVM.
+island, over a short sorted array of positions, in the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwise.operators.series import POS
+from barwise.operators.series import DEFAULT_BLOCK_ROWS, POS, running_max
 
 
 def band_side(band: int, trend: str = "ema_200") -> Column:
@@ -41,27 +41,31 @@ def band_signals(bars: DataFrame, bands=(10, 20), keep: list[str] | None = None)
     )
 
 
-def debounce(signals: DataFrame, gap: int = 3, keys=("symbol", "band", "side")) -> DataFrame:
-    """Keep a signal only if its position exceeds the last kept one by more than ``gap``."""
+def debounce(signals: DataFrame, gap: int = 3, keys=("symbol", "band", "side"),
+             rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Keep a signal only if its position exceeds the last kept one by more than ``gap``.
+
+    Works on the slim (keys, position) table: a signal starts an island when
+    no signal of its keys lies in the ``gap`` positions before it (an
+    equi-join on (keys, position), so a busy symbol spreads over tasks); every
+    signal takes the latest island start at or before it (a blocked running
+    maximum); each island is then walked greedily as a sorted array; and the
+    kept positions select the full signal rows.
+    """
     keys = list(keys)
-    w = Window.partitionBy(*keys).orderBy(POS)
-    starts = F.coalesce((F.col(POS) - F.lag(POS).over(w)) > gap, F.lit(True))
-    payload = [c for c in signals.columns if c not in keys]
-    islands = (
-        signals.withColumn("_start", starts.cast("int"))
-        .withColumn("_island", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*keys, "_island")
-        .agg(F.array_sort(F.collect_list(F.struct(POS, *[c for c in payload if c != POS]))).alias("_sig"))
-    )
-    first = F.slice(F.col("_sig"), 1, 1)
+    slim = signals.select(*keys, POS).distinct()
+    shadow = slim.select(*keys, F.explode(F.sequence(F.col(POS) + 1, F.col(POS) + gap)).alias(POS)).distinct()
+    starts = slim.join(shadow, [*keys, POS], "left_anti").withColumn("_start", F.col(POS))
+    marked = slim.join(starts, [*keys, POS], "left")
+    marked = running_max(marked, keys, "_start", "_island", rows=rows)
+    islands = marked.groupBy(*keys, "_island").agg(F.array_sort(F.collect_list(POS)).alias("_pos"))
     kept = F.aggregate(
-        F.slice(F.col("_sig"), 2, F.greatest(F.size("_sig") - 1, F.lit(0))),
-        first,
-        lambda acc, s: F.when(
-            s[POS] - F.element_at(acc, -1)[POS] > gap, F.concat(acc, F.array(s))
-        ).otherwise(acc),
+        F.slice(F.col("_pos"), 2, F.greatest(F.size("_pos") - 1, F.lit(0))),
+        F.slice(F.col("_pos"), 1, 1),
+        lambda acc, p: F.when(p - F.element_at(acc, -1) > gap, F.concat(acc, F.array(p))).otherwise(acc),
     )
-    return islands.select(*keys, F.inline(kept)).select(*signals.columns)
+    kept_rows = islands.select(*keys, F.explode(kept).alias(POS))
+    return signals.join(kept_rows, [*keys, POS], "left_semi")
 
 
 def adaptive_stop(side: Column, high: Column, low: Column, close: Column,

@@ -47,7 +47,7 @@ def band_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def _kept(spark: SparkSession, data_dir: str, with_sequences: bool = False) -> DataFrame:
     bars = _signal_bars(spark, data_dir, with_sequences)
     carry = ["close", "high", "low", LEN, "future"] + ([f"x_{b}" for b in BANDS] if with_sequences else [])
-    return S.debounce(S.band_signals(bars, BANDS, keep=carry), GAP)
+    return S.debounce(S.band_signals(bars, BANDS, keep=carry), GAP, rows=rows(spark))
 
 
 def debounced_signals(spark: SparkSession, data_dir: str) -> DataFrame:
