@@ -174,7 +174,7 @@ def atr(length: int, name: str | None = None, tr_col: str = "tr") -> Indicator:
         window=base.window,
         recurrences=[Recurrence(raw, factor, term, divisor)],
         finish={name: F.when(i >= n, F.col(raw))},
-        temps=[raw],
+        temps=[raw] + ([tr_col] if tr_col != "tr" else []),
     )
 
 

@@ -104,28 +104,29 @@ def hits_dyn(close: Column, future: Column, sl, tp, never: Column) -> dict[str,
     }
 
 
-def label_last_touch(close: Column, future: Column, sl, tp, h: int) -> Column:
+def label_last_touch(close: Column, future: Column, sl, tp, h: int | None = None) -> Column:
     """Scan the whole horizon; every bar may assign and the last assignment wins.
 
-    Bar k assigns buy if its high clears the buy target and k is before the
-    first buy stop (else nothing); otherwise sell if its low clears the sell
-    target and k is before the first sell stop (else nothing); otherwise hold.
-    No assignment at all means hold.
+    Bar k assigns buy if its high clears the buy target and the buy stop has
+    not been touched at bars 1..k (else nothing); otherwise sell if its low
+    clears the sell target and the sell stop has not been touched at bars
+    1..k (else nothing); otherwise hold. No assignment at all means hold.
+    One ``aggregate`` pass carries the two stop flags and the label.
     """
     sl_c, tp_c = _col(sl), _col(tp)
-    p = hits(close, future, sl, tp, h + 1)
-    bs, ss = p["bs"], p["ss"]
-
-    def assign(x, idx):
-        k = idx + 1
-        return (
-            F.when(x["high"] > close + tp_c, F.when(k < bs, F.lit(BUY)))
-            .when(x["low"] < close - tp_c, F.when(k < ss, F.lit(SELL)))
+    start = F.struct(F.lit(False).alias("bs"), F.lit(False).alias("ss"), F.lit(None).cast("int").alias("lab"))
+
+    def step(acc, x):
+        bs = acc["bs"] | (x["low"] <= close - sl_c)
+        ss = acc["ss"] | (x["high"] >= close + sl_c)
+        lab = (
+            F.when(x["high"] > close + tp_c, F.when(~bs, F.lit(BUY)).otherwise(acc["lab"]))
+            .when(x["low"] < close - tp_c, F.when(~ss, F.lit(SELL)).otherwise(acc["lab"]))
             .otherwise(F.lit(HOLD))
         )
+        return F.struct(bs.alias("bs"), ss.alias("ss"), lab.alias("lab"))
 
-    assigned = F.array_compact(F.transform(future, assign))
-    return F.coalesce(F.try_element_at(assigned, F.lit(-1)), F.lit(HOLD)).cast("int")
+    return F.coalesce(F.aggregate(future, start, step)["lab"], F.lit(HOLD)).cast("int")
 
 
 def signal_trade_outcome(side: Column, close: Column, future: Column, stop: Column, target: Column,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.operators import labels as L
-from barwise.operators.scaling import scale_window, shift_to_top
+from barwise.operators.scaling import scale_windows, shift_to_top
 from barwise.operators.sequences import flatten_float, lookback, reshape
 from barwise.operators.series import POS, windowed
 from barwise.plans.common import HORIZON, LOOK_BACK, SL, TP, rates_bars, rows
@@ -30,7 +30,8 @@ def lookback_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each 21-bar OHLC window normalised on its own to [-2, 2] log-return scale."""
     out = _ohlc_windows(spark, data_dir).filter(F.col(POS) >= WINDOW_BACK)
-    return out.select("symbol", "ts", scale_window(F.col("seq"), 4, -2.0, 2.0).alias("seq"))
+    out = scale_windows(out.select("symbol", "ts", "seq"), "seq", 4, "scaled", -2.0, 2.0)
+    return out.select("symbol", "ts", F.col("scaled").alias("seq"))
 
 
 def shift_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

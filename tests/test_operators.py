@@ -11,7 +11,7 @@ from barwise.operators import metrics as M
 from barwise.operators import signals as S
 from barwise.operators.asof import asof_quotes
 from barwise.operators.orders import decide, fill_levels, normal_side, ticket_levels
-from barwise.operators.scaling import apply_minmax, fit_minmax, scale_window, shift_to_top
+from barwise.operators.scaling import apply_minmax, fit_minmax, scale_windows, shift_to_top
 from barwise.operators.sequences import reshape
 from barwise.operators.splits import seeded_positions
 
@@ -59,7 +59,7 @@ def test_shift_and_scale_windows(spark):
     df = spark.createDataFrame([([[1.0, 1.25], [0.75, 1.0]],)], "m array<array<double>>")
     assert df.select(shift_to_top(F.col("m"), 1.5)).first()[0] == [[1.25, 1.5], [1.0, 1.25]]
     seq = spark.createDataFrame([([[1.0, 1.0], [2.0, 1.0], [4.0, 1.0], [4.0, 1.0]],)], "m array<array<double>>")
-    got = seq.select(scale_window(F.col("m"), 2)).first()[0]
+    got = scale_windows(seq, "m", 2, "s").select("s").first()[0]
     # column 0 returns ln2, ln2, 0 -> 2, 2, -2; column 1 constant -> -2; row 0 copies row 1
     assert got == [[2.0, -2.0], [2.0, -2.0], [2.0, -2.0], [-2.0, -2.0]]
 
