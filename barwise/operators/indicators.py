@@ -275,3 +275,13 @@ def doji(threshold: float = 0.1, name: str = "doji") -> Indicator:
     body = F.abs(F.col("close") - F.col("open"))
     rng = F.col("high") - F.col("low")
     return Indicator(outputs=[name], prepare={name: (body <= F.lit(threshold) * rng).cast("int")})
+
+
+def ema_distance(lengths=(50, 100, 200), names=("ema_short", "ema_mid", "ema_long"), col: str = "close") -> list[Indicator]:
+    """EMAs of ``col`` for ``lengths`` and their distances ``ema - close`` (in that order)."""
+    specs = [ema(n, col) for n in lengths]
+    specs.append(Indicator(
+        outputs=list(names),
+        finish={name: F.col(f"ema_{n}") - F.col(col) for n, name in zip(lengths, names)},
+    ))
+    return specs

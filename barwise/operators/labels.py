@@ -30,7 +30,7 @@ def with_future(series: DataFrame, h: int, by: str = "symbol", rows: int = DEFAU
     return windowed(
         series,
         {name: lambda w: F.collect_list(F.struct("high", "low")).over(w.rowsBetween(start, h))},
-        back=0,
+        back=max(0, -start),
         fwd=h,
         by=by,
         rows=rows,
@@ -153,10 +153,13 @@ def signal_trade_outcome(side: Column, close: Column, future: Column, stop: Colu
 
 
 def label_anchors(series: DataFrame, h: int, rules: dict[str, callable], by: str = "symbol",
-                  rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                  rows: int = DEFAULT_BLOCK_ROWS, include_entry: bool = False) -> DataFrame:
     """Label every bar with a full ``h``-bar horizon by each rule in ``rules``.
 
     ``rules`` maps output names to functions ``(close, future) -> Column``.
+    With ``include_entry`` the path starts at the entry bar itself (whose high
+    and low come before the entry close), so it holds ``h + 1`` bars.
     """
-    out = with_future(series, h, by, rows).filter(full_horizon(series, h))
+    start = 0 if include_entry else 1
+    out = with_future(series, h, by, rows, start=start).filter(full_horizon(series, h))
     return out.withColumns({k: fn(F.col("close"), F.col("future")).cast("int") for k, fn in rules.items()})

@@ -52,18 +52,8 @@ def ema_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distance_specs() -> list[ind.Indicator]:
-    from pyspark.sql import functions as F
-
-    specs = [ind.ema(50), ind.ema(100), ind.ema(200)]
-    specs.append(ind.Indicator(
-        outputs=["ema_short", "ema_mid", "ema_long"],
-        finish={
-            "ema_short": F.col("ema_50") - F.col("close"),
-            "ema_mid": F.col("ema_100") - F.col("close"),
-            "ema_long": F.col("ema_200") - F.col("close"),
-        },
-    ))
-    return specs
+    """EMA 50, 100 and 200 minus close as ema_short, ema_mid and ema_long."""
+    return ind.ema_distance((50, 100, 200))
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:

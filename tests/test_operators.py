@@ -163,3 +163,49 @@ def test_asof_matches_brute_force(spark, sf001):
             assert qts is None and ask is None
         else:
             assert cand.iloc[-1].ask == ask and cand.iloc[-1].ts.to_pydatetime() == qts
+
+
+def test_frames_helpers(spark):
+    from barwise.operators.frames import align_features, backfill_first, select_anchors, union_samples
+    from barwise.operators.series import with_positions
+
+    rows = [("S", T0 + timedelta(minutes=15 * k), float(k)) for k in range(5)]
+    df = with_positions(spark.createDataFrame(rows, "symbol string, ts timestamp, r double"))
+    df = df.withColumn("r", F.when(F.col("i") == 0, None).otherwise(F.col("r")))
+    got = [r.r for r in backfill_first(df, ["r"], rows=2).orderBy("ts").collect()]
+    assert got == [1.0, 1.0, 2.0, 3.0, 4.0]
+    anchors = df.filter(F.col("i").isin(1, 3)).select("symbol", "ts")
+    assert select_anchors(df, anchors).count() == 2
+    assert align_features(df.select("symbol", "ts", "r"), df.select("symbol", "ts", "i")).count() == 5
+    assert union_samples(anchors, anchors).count() == 4
+
+
+def test_entry_bar_in_horizon(spark):
+    from barwise.operators import labels as L
+    from barwise.operators.series import with_positions
+
+    # entry bar's own low touches the stop; only the entry-inclusive path sees it
+    rows = [("S", T0 + timedelta(minutes=15 * k), *map(float, p)) for k, p in enumerate(
+        [(100, 101, 89, 100), (100, 116, 99, 101), (101, 102, 99, 100)])]
+    df = with_positions(spark.createDataFrame(rows, "symbol string, ts timestamp, open double, high double, low double, close double"))
+    rule = {"l": lambda c, f: L.label_full_horizon(c, f, 10.0, 15.0)}
+    plain = L.label_anchors(df, 2, rule).filter("i = 0").first().l
+    entry = L.label_anchors(df, 2, rule, include_entry=True).filter("i = 0").first().l
+    assert (plain, entry) == (0, 2)
+
+
+def test_user_predictor_scores_by_name(spark):
+    import numpy as np
+
+    from barwise.ml.model import score_with_predictor
+
+    df = spark.createDataFrame([([[1.0, 2.0]] * 3, [[0.0]] * 3)], "a array<array<double>>, b array<array<double>>")
+
+    def make():
+        def predict(a, b):
+            s = a.sum(axis=(1, 2))
+            return np.stack([s * 0 + 0.2, s * 0 + 0.5, s * 0 + 0.3], axis=1)
+        return predict
+
+    got = score_with_predictor(df, make, [("a", 3, 2), ("b", 3, 1)]).first()
+    assert got.pred == 1 and abs(sum(got.probs) - 1.0) < 1e-12
