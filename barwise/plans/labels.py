@@ -134,8 +134,9 @@ def shuffle_samples(spark: SparkSession, data_dir: str, seed: int = SHUFFLE_SEED
 
 
 def clean_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid ticks, each once, with the columns bid bars need."""
     prepare(spark)
-    return valid_ticks(load(spark, data_dir, "ticks"))
+    return valid_ticks(load(spark, data_dir, "ticks"), ["tick_id", "symbol", "ts", "bid"])
 
 
 def resample_ticks(spark: SparkSession, data_dir: str, every_seconds: int = 900) -> DataFrame:

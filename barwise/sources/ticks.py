@@ -21,9 +21,15 @@ def is_valid_tick() -> Column:
     return bid.isNotNull() & ask.isNotNull() & (bid > 0) & (ask > 0) & (bid <= ask)
 
 
-def valid_ticks(ticks: DataFrame) -> DataFrame:
-    """Usable quotes, each ``tick_id`` once (resent ticks are identical copies)."""
-    return ticks.filter(is_valid_tick()).dropDuplicates(["tick_id"])
+def valid_ticks(ticks: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Usable quotes, each tick once.
+
+    A resent tick is an identical copy of the row, so ``distinct`` over the
+    needed columns removes it exactly; it plans as a hash aggregate that
+    drops local copies before the shuffle.
+    """
+    valid = ticks.filter(is_valid_tick())
+    return (valid.select(*cols) if cols else valid).distinct()
 
 
 def with_mid_spread(ticks: DataFrame) -> DataFrame:
@@ -40,10 +46,8 @@ def ingest_ticks(ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Clean ticks (one row per tick_id, with mid and spread) and a quarantine
     of unusable quotes with their reason. Late ticks are kept."""
     tagged = ticks.withColumn("reason", tick_validity())
-    clean = with_mid_spread(
-        tagged.filter(F.col("reason").isNull()).drop("reason").dropDuplicates(["tick_id"])
-    ).select(*CLEAN_COLUMNS)
-    quarantine = tagged.filter(F.col("reason").isNotNull()).dropDuplicates(["tick_id"])
+    clean = with_mid_spread(tagged.filter(F.col("reason").isNull()).drop("reason").distinct()).select(*CLEAN_COLUMNS)
+    quarantine = tagged.filter(F.col("reason").isNotNull()).distinct()
     return clean, quarantine
 
 
@@ -52,5 +56,5 @@ def valid_asks(ticks: DataFrame) -> DataFrame:
     return (
         ticks.filter(F.col("ask").isNotNull() & (F.col("ask") > 0))
         .select("symbol", "ts", "tick_id", "ask")
-        .dropDuplicates(["tick_id"])
+        .distinct()
     )
