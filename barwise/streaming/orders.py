@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.operators.asof import asof_quotes
+from barwise.operators.asof import QuoteIndex, asof_lookup, quote_index, write_quote_index
 from barwise.operators.orders import decide, ticket_levels
 from barwise.sources.scores import KEY, latest_scores
 
@@ -50,12 +50,12 @@ def current_tickets(spark: SparkSession, table: str) -> DataFrame | None:
     return state.filter(F.col("side").isin("buy", "sell") & F.col("price").isNotNull())
 
 
-def price_decisions(batch: DataFrame, quotes: DataFrame, volume: float = 0.6) -> DataFrame:
+def price_decisions(batch: DataFrame, quotes: QuoteIndex, volume: float = 0.6) -> DataFrame:
     """Latest scoring per key in ``batch`` with its decision and, for trades, priced levels."""
     latest = latest_scores(batch)
     decided = latest.select(*KEY, "scored_at", decide(F.element_at("probs", 1), F.element_at("probs", 2)).alias("side"))
     events = decided.withColumn("_decide_at", bar_close("ts"))
-    priced = asof_quotes(events, quotes, "_decide_at", "ask")
+    priced = asof_lookup(events, quotes, "_decide_at")
     sl, tp = ticket_levels(F.col("side"), F.col("ask"))
     trade = F.col("side").isin("buy", "sell")
     return priced.select(
@@ -65,8 +65,13 @@ def price_decisions(batch: DataFrame, quotes: DataFrame, volume: float = 0.6) ->
     )
 
 
-def ticket_merger(spark: SparkSession, table: str, quotes: DataFrame):
-    """A ``foreachBatch`` function merging each batch into the versioned table."""
+def ticket_merger(spark: SparkSession, table: str, quotes: QuoteIndex | DataFrame):
+    """A ``foreachBatch`` function merging each batch into the versioned table.
+
+    ``quotes`` is a ``QuoteIndex`` (or a quote table, indexed here once).
+    """
+    if isinstance(quotes, DataFrame):
+        quotes = quote_index(quotes)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         fresh = price_decisions(batch, quotes)
@@ -89,7 +94,10 @@ def run_order_tickets(spark: SparkSession, data_dir: str, quotes: DataFrame, out
     from barwise.streaming.sources import read_stream
 
     scores = read_stream(spark, data_dir, "model_scores", max_files)
-    q = (scores.writeStream.foreachBatch(ticket_merger(spark, f"{out_dir}/tickets", quotes))
+    # Index the quotes once per run, stored by day: each batch reads only
+    # the days its decisions fall on.
+    index = write_quote_index(quote_index(quotes), f"{out_dir}/quote_index")
+    q = (scores.writeStream.foreachBatch(ticket_merger(spark, f"{out_dir}/tickets", index))
          .option("checkpointLocation", f"{out_dir}/_checkpoints/tickets"))
     if available_now:
         q = q.trigger(availableNow=True)
