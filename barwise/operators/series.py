@@ -127,19 +127,6 @@ def windowed(
     return out if keep_block else out.drop(BLOCK)
 
 
-def rows_frame(w: WindowSpec, start: int, end: int) -> WindowSpec:
-    """Row frame ``[start, end]`` relative to the current row."""
-    return w.rowsBetween(start, end)
-
-
-def lag(col: str | Column, w: WindowSpec, k: int = 1) -> Column:
-    return F.lag(col, k).over(w)
-
-
-def lead(col: str | Column, w: WindowSpec, k: int = 1) -> Column:
-    return F.lead(col, k).over(w)
-
-
 def running_max(df: DataFrame, keys: list[str], value: str, name: str, pos: str = POS,
                 rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Add ``name``: the maximum of ``value`` over rows of the same ``keys``

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.functions.columns import in_session
+from barwise.operators.frames import session_filter
 from barwise.operators.scaling import apply_minmax, fit_minmax
 from barwise.operators.series import LEN, POS
 from barwise.operators.splits import chronological_split as split_positions
@@ -17,7 +17,7 @@ PRICES = ["open", "high", "low", "close"]
 
 def session_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars starting strictly inside the 06:00-21:00 UTC session."""
-    return rates_bars(spark, data_dir).filter(in_session("ts")).select("symbol", "ts", "close")
+    return session_filter(rates_bars(spark, data_dir)).select("symbol", "ts", "close")
 
 
 def complete_anchors(spark: SparkSession, data_dir: str, back: int = LOOK_BACK, forward: int = HORIZON) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.functions.columns import one_hot
+from barwise.operators import indicators as ind
 from barwise.operators import labels as L
+from barwise.operators.frames import drop_warmup
 from barwise.operators.indicators import add_indicators
 from barwise.operators.scaling import apply_minmax, fit_minmax
 from barwise.operators.series import LEN, POS, windowed, with_positions
@@ -17,7 +19,6 @@ from barwise.plans.common import HORIZON, LOOK_BACK, SL, TP, rates_bars, rows
 from barwise.plans.indicators import distance_specs
 from barwise.plans.labels import read_settings
 from barwise.session import job_dir
-from barwise.operators import indicators as ind
 
 FEATURES = ["ema_short", "ema_mid", "ema_long", "atr"]
 # Column order of the model input matrix.
@@ -36,7 +37,7 @@ def split_features(bars: DataFrame, rows_: int) -> tuple[DataFrame, DataFrame]:
     """
     specs = distance_specs() + [ind.atr(14)]
     feats = add_indicators(bars, specs, rows=rows_).withColumnRenamed("atr_14", "atr")
-    feats = feats.select("symbol", "ts", "open", "high", "low", "close", *FEATURES).dropna(subset=FEATURES)
+    feats = drop_warmup(feats.select("symbol", "ts", "open", "high", "low", "close", *FEATURES), FEATURES)
     feats = with_positions(feats).withColumn("split", train_test_split())
     stats = fit_minmax(feats, FEATURES, where=F.col("split") == "train")
     scaled = apply_minmax(feats, stats, FEATURES)

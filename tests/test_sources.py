@@ -76,3 +76,17 @@ def test_ticks_ingest(spark):
     assert [g[0] for g in got] == [1, 5] and got[1][2] == 0.0
     assert sorted(r.reason for r in quarantine.collect()) == ["crossed_quote", "missing_quote", "non_positive_quote"]
     assert clean.filter(F.col("tick_id") == 1).first().volume is None
+
+
+def test_csv_bar_files_round_trip(spark, tmp_path):
+    from barwise.sources.bar_files import normalize_bars, read_bars_csv, read_bars_dir
+
+    # made-up export files: two .csv files and one that must be skipped
+    (tmp_path / "a.csv").write_text("Date,Time,Open,High,Low,Close,Volume\n2025.01.06,00:00,1.1,1.2,1.0,1.15,10\n")
+    (tmp_path / "b.csv").write_text("Date,Time,Open,High,Low,Close,Volume\n2025.01.06,00:15,1.15,1.3,1.1,1.2,4\n")
+    (tmp_path / "c.txt").write_text("Date,Time,Open,High,Low,Close,Volume\n2025.01.06,00:30,9,9,9,9,9\n")
+    (tmp_path / "semi.csv").write_text("Date;Time;Open;High;Low;Close;Volume\n2025.01.07;12:45;1.0;1.1;0.9;1.05;3\n")
+    merged = read_bars_dir(spark, str(tmp_path))
+    assert sorted(r.file_name for r in merged.collect()) == ["a.csv", "b.csv", "semi.csv"]
+    one = normalize_bars(read_bars_csv(spark, str(tmp_path / "semi.csv"), sep=";", symbol="EURUSD")).collect()
+    assert [(r.symbol, r.ts, r.close) for r in one] == [("EURUSD", datetime(2025, 1, 7, 12, 45), 1.05)]
