@@ -4,6 +4,7 @@ Parquet partitioned by barrier setting and split."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +27,9 @@ X_ORDER = ["ema_mid", "ema_long", "ema_short", "atr"]
 DEFAULT_SETTING = "tp_15_sl_10"
 
 
-def split_features(bars: DataFrame, rows_: int) -> tuple[DataFrame, DataFrame]:
-    """Scaled features split 80/20 per symbol, and the scaler statistics.
+def split_features(bars: DataFrame, rows_: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Scaled features split 80/20 per symbol, the scaler statistics, and the
+    persisted feature table both derive from (unpersist it when done).
 
     Features are the EMA 50/100/200 distances from close and ATR 14. Rows with
     any missing feature (the warm-up) are dropped and the rest renumbered;
@@ -38,7 +40,9 @@ def split_features(bars: DataFrame, rows_: int) -> tuple[DataFrame, DataFrame]:
     specs = distance_specs() + [ind.atr(14)]
     feats = add_indicators(bars, specs, rows=rows_).withColumnRenamed("atr_14", "atr")
     feats = drop_warmup(feats.select("symbol", "ts", "open", "high", "low", "close", *FEATURES), FEATURES)
-    feats = with_positions(feats).withColumn("split", train_test_split())
+    # Both the scaler statistics and the samples read this table: keep it
+    # rather than run the indicator pipeline twice.
+    feats = with_positions(feats).withColumn("split", train_test_split()).persist(StorageLevel.MEMORY_AND_DISK)
     stats = fit_minmax(feats, FEATURES, where=F.col("split") == "train")
     scaled = apply_minmax(feats, stats, FEATURES)
     cut = F.round(F.col(LEN) * F.lit(0.8)).cast("int")
@@ -48,7 +52,7 @@ def split_features(bars: DataFrame, rows_: int) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("split") == "train", F.col(POS)).otherwise(F.col(POS) - cut).cast("int").alias(POS),
         F.when(F.col("split") == "train", cut).otherwise(F.col(LEN) - cut).alias(LEN),
     )
-    return scaled, stats
+    return scaled, stats, feats
 
 
 def _split_windows(scaled: DataFrame, back: int, fwd: int, rows_: int) -> DataFrame:
@@ -60,20 +64,23 @@ def _split_windows(scaled: DataFrame, back: int, fwd: int, rows_: int) -> DataFr
 
 
 def training_samples(bars: DataFrame, rows_: int, sl: float = SL, tp: float = TP,
-                     h: int = HORIZON, back: int = LOOK_BACK) -> tuple[DataFrame, DataFrame]:
-    """Samples (symbol, ts, split, x, label, onehot) for one barrier setting, and the scaler."""
-    scaled, stats = split_features(bars, rows_)
+                     h: int = HORIZON, back: int = LOOK_BACK) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Samples (symbol, ts, split, x, label, onehot) for one barrier setting,
+    the scaler, and the persisted feature table to unpersist when done."""
+    scaled, stats, cached = split_features(bars, rows_)
     out = _split_windows(scaled, back, h, rows_)
     out = out.filter((F.col(POS) > back) & (F.col(POS) + h <= F.col(LEN) - 1))
     label = L.label_first_touch(F.col("close"), F.col("future"), sl, tp, h).cast("int")
     out = out.select("symbol", "ts", "split", F.col("xall").alias("x"), label.alias("label"))
-    return out.withColumn("onehot", one_hot("label")), stats
+    return out.withColumn("onehot", one_hot("label")), stats, cached
 
 
-def samples_for_settings(bars: DataFrame, settings: list[dict], rows_: int) -> tuple[DataFrame, DataFrame]:
+def samples_for_settings(bars: DataFrame, settings: list[dict], rows_: int
+                         ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Samples for every barrier setting from one window pass of the longest
-    look-back and horizon; each setting reads its own slices."""
-    scaled, stats = split_features(bars, rows_)
+    look-back and horizon; each setting reads its own slices. Also returns
+    the scaler and the persisted feature table to unpersist when done."""
+    scaled, stats, cached = split_features(bars, rows_)
     max_b = max(int(s["look_back"]) for s in settings)
     max_h = max(int(s["look_forward"]) for s in settings)
     out = _split_windows(scaled, max_b, max_h, rows_)
@@ -90,7 +97,7 @@ def samples_for_settings(bars: DataFrame, settings: list[dict], rows_: int) -> t
         ))
     out = out.select("symbol", "ts", "split", F.inline(F.array(*per))).filter(F.col("label").isNotNull())
     out = out.withColumn("onehot", one_hot("label"))
-    return out.select("setting", "symbol", "ts", "split", "x", "label", "onehot"), stats
+    return out.select("setting", "symbol", "ts", "split", "x", "label", "onehot"), stats, cached
 
 
 def write_samples(samples: DataFrame, path: str) -> None:
@@ -117,9 +124,10 @@ def train_class_distribution(samples: DataFrame) -> DataFrame:
 
 
 def _training_set(spark: SparkSession, bars: DataFrame, name: str, out_dir: str | None) -> DataFrame:
-    samples, stats = training_samples(bars, rows(spark))
+    samples, stats, cached = training_samples(bars, rows(spark))
     samples = samples.withColumn("setting", F.lit(DEFAULT_SETTING))
     base = _store(spark, samples, stats, name, out_dir)
+    cached.unpersist()
     stored = spark.read.parquet(f"{base}/samples").filter(F.col("setting") == DEFAULT_SETTING)
     train_class_distribution(stored).write.mode("overwrite").parquet(f"{base}/train_class_distribution")
     return stored.select("symbol", "ts", "split", "x", "label", "onehot")
@@ -141,8 +149,9 @@ def training_set_from_files(spark: SparkSession, data_dir: str, out_dir: str | N
 def training_sets_by_setting(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Training sets for every barrier setting, stored partitioned by setting and split."""
     settings = read_settings(spark, data_dir)
-    samples, stats = samples_for_settings(rates_bars(spark, data_dir), settings, rows(spark))
+    samples, stats, cached = samples_for_settings(rates_bars(spark, data_dir), settings, rows(spark))
     base = _store(spark, samples, stats, "training_sets_by_setting", out_dir)
+    cached.unpersist()
     return spark.read.parquet(f"{base}/samples").select(
         "setting", "symbol", "ts", "split", "x", "label", "onehot")
 
@@ -150,7 +159,8 @@ def training_sets_by_setting(spark: SparkSession, data_dir: str, out_dir: str |
 def samples_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all settings' samples, then read back setting tp_15_sl_10, split test."""
     settings = read_settings(spark, data_dir)
-    samples, stats = samples_for_settings(rates_bars(spark, data_dir), settings, rows(spark))
+    samples, stats, cached = samples_for_settings(rates_bars(spark, data_dir), settings, rows(spark))
     base = _store(spark, samples, stats, "samples_store", out_dir)
+    cached.unpersist()
     back = read_samples(spark, f"{base}/samples", DEFAULT_SETTING, "test")
     return back.select("symbol", "ts", "x", "label", "onehot")
