@@ -116,3 +116,17 @@ def indicator_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
     path = out_dir or job_dir(spark, "indicator_table")
     indicator_table_frame(spark, data_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def registry_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One registered indicator of each input kind, looked up by name: RSI 14
+    (close), midprice 10 (high-low), true range (high-low-close), balance of
+    power and doji flag (open-high-low-close)."""
+    from barwise.operators.registry import lookup
+
+    bars = rates_bars(spark, data_dir)
+    wanted = [("rsi", {"length": 14}, "rsi_14"), ("midprice", {"length": 10}, "midprice_10"),
+              ("true_range", {}, "true_range"), ("bop", {}, "bop"), ("doji", {}, "doji")]
+    specs = [lookup(name)[1](**params, name=col) for name, params, col in wanted]
+    out = ind.add_indicators(bars, specs, rows=rows(spark))
+    return out.select(*KEYS, *[col for _, _, col in wanted])
