@@ -3,9 +3,10 @@
 EMA, Wilder's ATR and the Heikin-Ashi open all have this form, which no
 built-in window function computes. Each row block (see ``series``) is solved
 on its own from a zero start, giving ``z`` and the running product ``p`` of
-``f / d``. Per symbol, the blocks' end states are chained into carries (one
-row per block, a small table), and every row adds ``p * carry`` (Blelloch's
-blocked scan). Inside a block the recurrence runs in row order, so a series
+``f / d``. Each block's end map (its total product and end value from zero)
+is computed alongside in the JVM; per symbol the maps are chained into
+carries (one row per block, a small table), and every row adds
+``p * carry`` (Blelloch's blocked scan). Inside a block the recurrence runs in row order, so a series
 that fits in one block gets exactly the sequential result.
 """
 
@@ -15,7 +16,7 @@ import math
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -55,6 +56,37 @@ def _nan_to_null(c: str) -> Column:
     return F.when(F.isnan(F.col(c)), F.lit(None)).otherwise(F.col(c))
 
 
+def block_ends(staged: DataFrame, names: list[str], by: str) -> DataFrame:
+    """Each block's map ``y_in -> A * y_in + B`` for every recurrence, in the JVM.
+
+    With ``g = f / d`` and ``u = x / d``, ``A`` is the product of ``g`` over
+    the block and ``B`` the sum of ``u[j]`` times the product of ``g`` after
+    row ``j``. Suffix products come from a running window in reverse row order
+    over log factors (zero factors counted apart), so no second pass of the
+    pandas solver is needed. Factors must be non-negative, as they are for
+    moving averages and smoothed ranges.
+    """
+    rev = Window.partitionBy(by, BLOCK).orderBy(F.desc(POS)).rowsBetween(Window.unboundedPreceding, -1)
+    cols, aggs = {}, []
+    for n in names:
+        g = F.col(f"_f_{n}") / F.col(f"_d_{n}")
+        u = F.col(f"_x_{n}") / F.col(f"_d_{n}")
+        zeros = F.coalesce(F.sum(F.when(g == 0, 1).otherwise(0)).over(rev), F.lit(0))
+        logs = F.coalesce(F.sum(F.when(g != 0, F.log(g))).over(rev), F.lit(0.0))
+        cols[f"_t_{n}"] = u * F.when(zeros > 0, F.lit(0.0)).otherwise(F.exp(logs))
+        cols[f"_g_{n}"] = g
+    weighted = staged.select(by, BLOCK, POS, *[F.col(c) for c in staged.columns if c.startswith(("_f_", "_x_", "_d_"))])
+    weighted = weighted.withColumns(cols)
+    for n in names:
+        g = F.col(f"_g_{n}")
+        aggs += [
+            F.sum(f"_t_{n}").alias(f"_z_{n}"),
+            F.when(F.count_if(g == 0) > 0, F.lit(0.0)).otherwise(
+                F.exp(F.coalesce(F.sum(F.when(g != 0, F.log(g))), F.lit(0.0)))).alias(f"_p_{n}"),
+        ]
+    return weighted.groupBy(by, BLOCK).agg(*aggs)
+
+
 def linear_scan(df: DataFrame, recs: list[Recurrence], by: str = "symbol") -> DataFrame:
     """Add one column per recurrence to a blocked series (own rows only).
 
@@ -88,10 +120,7 @@ def linear_scan(df: DataFrame, recs: list[Recurrence], by: str = "symbol") -> Da
         return pdf.drop(columns=in_cols)
 
     solved = staged.groupBy(by, BLOCK).applyInPandas(solve_block, local_schema)
-
-    ends = solved.groupBy(by, BLOCK).agg(
-        F.max_by(F.struct(*[F.col(f"_{k}_{n}") for n in names for k in ("z", "p")]), F.col(POS)).alias("_end")
-    ).select(by, BLOCK, *[F.col(f"_end._{k}_{n}").alias(f"_{k}_{n}") for n in names for k in ("z", "p")])
+    ends = block_ends(staged, names, by)
 
     by_type = df.schema[by].dataType
     carry_schema = StructType(
