@@ -27,8 +27,10 @@ def latest_scores(scores: DataFrame, require_three: bool = False) -> DataFrame:
 
 
 def with_class_probs(scores: DataFrame) -> DataFrame:
-    """Split ``probs`` into p_buy, p_sell, p_hold (elements one to three)."""
+    """Split ``probs`` into p_buy, p_sell, p_hold (elements one to three; null
+    where the array is shorter)."""
     p = F.col("probs")
     return scores.withColumns({
-        "p_buy": F.element_at(p, 1), "p_sell": F.element_at(p, 2), "p_hold": F.element_at(p, 3),
+        "p_buy": F.try_element_at(p, F.lit(1)), "p_sell": F.try_element_at(p, F.lit(2)),
+        "p_hold": F.try_element_at(p, F.lit(3)),
     })

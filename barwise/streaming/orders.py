@@ -53,7 +53,7 @@ def current_tickets(spark: SparkSession, table: str) -> DataFrame | None:
 def price_decisions(batch: DataFrame, quotes: QuoteIndex, volume: float = 0.6) -> DataFrame:
     """Latest scoring per key in ``batch`` with its decision and, for trades, priced levels."""
     latest = latest_scores(batch)
-    decided = latest.select(*KEY, "scored_at", decide(F.element_at("probs", 1), F.element_at("probs", 2)).alias("side"))
+    decided = latest.select(*KEY, "scored_at", decide(F.try_element_at("probs", F.lit(1)), F.try_element_at("probs", F.lit(2))).alias("side"))
     events = decided.withColumn("_decide_at", bar_close("ts"))
     priced = asof_lookup(events, quotes, "_decide_at")
     sl, tp = ticket_levels(F.col("side"), F.col("ask"))
