@@ -1,4 +1,4 @@
-"""Text helpers for captured order-confirmation text (F5)."""
+"""Text helpers for captured order-confirmation text."""
 
 from __future__ import annotations
 

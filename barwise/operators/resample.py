@@ -1,4 +1,4 @@
-"""Resampling ticks or bars into wider time buckets (A1).
+"""Resampling ticks or bars into wider time buckets.
 
 Buckets are whole multiples of ``every`` seconds since the epoch (UTC), so
 they never span a gap or reach past the data: a bucket exists only where it

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""SQL statements (DuckDB dialect) of what several jobs return.
 
 Each ``sql/NAME.sql`` computes the rows of job NAME over the input tables
 registered as views under their own names. Lines ``-- @part`` pull in the

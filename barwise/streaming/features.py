@@ -1,4 +1,4 @@
-"""Live model inputs for every new closed bar of a bar stream (T2).
+"""Live model inputs for every new closed bar of a bar stream.
 
 Per symbol the stream keeps a small state: the newest bar time, running EMA
 and ATR values with their warm-up sums, the previous close and Heikin-Ashi

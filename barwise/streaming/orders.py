@@ -1,4 +1,4 @@
-"""Scores to order tickets on a stream (T3).
+"""Scores to order tickets on a stream.
 
 Each micro-batch of score rows is reduced to the latest scoring per
 (symbol, ts, model), decided (buy / sell / none), priced from the latest

@@ -1,4 +1,4 @@
-"""Continuous tick cleaning and closed-bar building (T1).
+"""Continuous tick cleaning and closed-bar building.
 
 Both queries de-duplicate resent ticks with streaming state that expires
 with a watermark (copies of a tick are identical rows, so they share the

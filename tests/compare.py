@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import math
-from pathlib import Path
 
 import duckdb
 import pandas as pd
 
-SQL_DIR = Path(__file__).resolve().parents[1] / "barwise" / "plans" / "sql"
 TABLES = ("ticks", "rates", "bar_lines", "model_scores", "fills", "instruments", "barrier_settings")
 
 
@@ -20,10 +18,6 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
-def oracle(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
-
-
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
