@@ -11,6 +11,7 @@ from barwise.operators import signals as S
 from barwise.operators.sequences import lookback
 from barwise.operators.series import LEN, POS
 from barwise.plans.common import rates_bars, rows
+from barwise.session import materialize
 
 BANDS = (10, 20)
 # Reward (target as a multiple of the stop) per band length.
@@ -39,13 +40,19 @@ def _signal_bars(spark: SparkSession, data_dir: str, with_sequences: bool = Fals
     return out
 
 
+def _stored_signal_bars(spark: SparkSession, data_dir: str, with_sequences: bool = False) -> DataFrame:
+    """Signal bars written once: debouncing reads them twice (the slim
+    position table and the full rows it keeps)."""
+    return materialize(_signal_bars(spark, data_dir, with_sequences))
+
+
 def band_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars piercing a band against the 200-bar trend, per band (10, 20)."""
     return S.band_signals(_signal_bars(spark, data_dir), BANDS).select("symbol", "ts", "band", "side", POS)
 
 
 def _kept(spark: SparkSession, data_dir: str, with_sequences: bool = False) -> DataFrame:
-    bars = _signal_bars(spark, data_dir, with_sequences)
+    bars = _stored_signal_bars(spark, data_dir, with_sequences)
     carry = ["close", "high", "low", LEN, "future"] + ([f"x_{b}" for b in BANDS] if with_sequences else [])
     return S.debounce(S.band_signals(bars, BANDS, keep=carry), GAP, rows=rows(spark))
 

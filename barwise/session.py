@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Conf key naming the folder that a job writes its tables to. When it is not
 # set, jobs fall back to a fresh folder under the cluster's checkpoint dir.
@@ -52,3 +52,15 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     out = spark.conf.get(OUTPUT_DIR_CONF, None)
     base = out.rstrip("/") if out else shared_dir(spark)
     return f"{base}/barwise-{uuid.uuid4().hex[:12]}/{name}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from it.
+
+    Used where one computed table feeds several branches (a fit and its
+    application, a global filter and the rows it selects): every branch reads
+    the stored rows instead of recomputing them, and a lost executor never
+    forces the whole lineage to be replayed.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
