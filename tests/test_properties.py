@@ -83,3 +83,39 @@ def test_indicators_do_not_depend_on_blocks_or_order(spark, a, block):
                 assert abs(u - v) <= 1e-12 * max(1.0, abs(u)), (k, u, v)
             else:
                 assert u == v, (k, u, v)
+
+
+@FAST
+@given(pos=st.lists(st.integers(min_value=0, max_value=200), min_size=1, max_size=40, unique=True),
+       block=st.integers(min_value=1, max_value=50))
+def test_debounce_matches_greedy_loop(spark, pos, block):
+    from barwise.operators.signals import debounce
+
+    rows = [("S", T0 + timedelta(minutes=15 * p), 10, "long", p) for p in pos]
+    df = spark.createDataFrame(rows, "symbol string, ts timestamp, band int, side string, i int")
+    got = sorted(r.i for r in debounce(df, 3, rows=block).collect())
+    want, last = [], None
+    for p in sorted(pos):
+        if last is None or p - last > 3:
+            want.append(p)
+            last = p
+    assert got == want
+
+
+@FAST
+@given(quotes=st.lists(st.tuples(st.integers(min_value=0, max_value=300), st.integers(min_value=1, max_value=99)),
+                       max_size=40),
+       events=st.lists(st.integers(min_value=0, max_value=320), min_size=1, max_size=15, unique=True),
+       bucket=st.sampled_from([60, 600, 3600]))
+def test_asof_matches_brute_force(spark, quotes, events, bucket):
+    from barwise.operators.asof import asof_quotes
+
+    q = [("S", T0 + timedelta(minutes=m), tid, float(a)) for tid, (m, a) in enumerate(quotes)]
+    qdf = spark.createDataFrame(q, "symbol string, ts timestamp, tick_id long, ask double")
+    edf = spark.createDataFrame([("S", T0 + timedelta(minutes=m)) for m in events], "symbol string, at timestamp")
+    got = {r.at: (r.quote_ts, r.ask) for r in asof_quotes(edf, qdf, "at", bucket_seconds=bucket).collect()}
+    for m in events:
+        at = T0 + timedelta(minutes=m)
+        cands = [(t, tid, a) for (_, t, tid, a) in q if t <= at]
+        want = (max(cands)[0], max(cands)[2]) if cands else (None, None)
+        assert got[at] == want, (m, got[at], want)
