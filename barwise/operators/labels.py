@@ -76,6 +76,26 @@ def label_full_horizon(close: Column, future: Column, sl, tp, prefer: str = "buy
     return F.when(buy, BUY).when(sell, SELL).otherwise(HOLD)
 
 
+def label_first_touch_within(close: Column, future: Column, sl, tp, h: int) -> Column:
+    """First-touch label over the first ``h`` bars of a possibly longer path.
+
+    Hits after bar ``h`` count as never, which equals labelling
+    ``slice(future, 1, h)`` without building that slice; several horizons
+    can share one path.
+    """
+    sl_c, tp_c = _col(sl), _col(tp)
+
+    def fh(pred):
+        pos = F.array_position(F.transform(future, pred), True)
+        return F.when((pos == 0) | (pos > h), F.lit(h + 1)).otherwise(pos)
+
+    bt = fh(lambda x: x["high"] > close + tp_c)
+    bs = fh(lambda x: x["low"] <= close - sl_c)
+    st = fh(lambda x: x["low"] < close - tp_c)
+    ss = fh(lambda x: x["high"] >= close + sl_c)
+    return F.when((st < ss) & (st <= bt), SELL).when(bt < bs, BUY).otherwise(HOLD)
+
+
 def label_first_touch(close: Column, future: Column, sl, tp, h) -> Column:
     """Sell if its target comes strictly before its stop and no later than the
     buy target; else buy if its target comes strictly before its stop; else hold.

@@ -82,7 +82,7 @@ def barrier_grid_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-touch label counts per barrier setting and symbol.
 
     One future path of the longest horizon serves every setting; each
-    setting reads its own prefix of it.
+    setting counts only hits within its own horizon.
     """
     settings = read_settings(spark, data_dir)
     max_h = max(s["look_forward"] for s in settings)
@@ -91,10 +91,9 @@ def barrier_grid_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     per_setting = []
     for s in settings:
         h = int(s["look_forward"])
-        path = F.slice(F.col("future"), 1, h)
         label = F.when(
             F.col(POS) + h <= F.col(LEN) - 1,
-            L.label_first_touch(F.col("close"), path, s["sl"], s["tp"], h),
+            L.label_first_touch_within(F.col("close"), F.col("future"), s["sl"], s["tp"], h),
         )
         per_setting.append(F.struct(F.lit(s["setting"]).alias("setting"), label.alias("label")))
     return (

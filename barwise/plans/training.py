@@ -89,7 +89,7 @@ def samples_for_settings(bars: DataFrame, settings: list[dict], rows_: int
     for s in settings:
         b, h = int(s["look_back"]), int(s["look_forward"])
         ok = (k > b) & (k + h <= m - 1)
-        label = L.label_first_touch(F.col("close"), F.slice("future", 1, h), s["sl"], s["tp"], h)
+        label = L.label_first_touch_within(F.col("close"), F.col("future"), s["sl"], s["tp"], h)
         per.append(F.struct(
             F.lit(s["setting"]).alias("setting"),
             F.when(ok, F.slice("xall", -b, b)).alias("x"),

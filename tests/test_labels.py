@@ -65,3 +65,16 @@ def test_same_bar_tie_rule(spark):
         L.signal_trade_outcome(F.lit("long"), c, fut, F.lit(16.0), F.lit(15.0), 2, same_bar="stop").alias("c"),
     ).first()
     assert (r.a, r.b, r.c) == (0, 2, 2)
+
+
+@pytest.mark.parametrize("case", sorted(FUTURES))
+def test_capped_horizon_equals_sliced_path(paths, case):
+    sl, tp = (9.0, 4.0) if case == "I" else (10.0, 15.0)
+    c, fut = F.col("close"), F.col("future")
+    # append bars that would hit everything, beyond a 3-bar horizon
+    longer = F.concat(fut, F.array(F.struct(F.lit(500.0).alias("high"), F.lit(1.0).alias("low"))))
+    row = paths.filter(F.col("case") == case).select(
+        L.label_first_touch(c, fut, sl, tp, 3).alias("a"),
+        L.label_first_touch_within(c, longer, sl, tp, 3).alias("b"),
+    ).first()
+    assert row.a == row.b
