@@ -16,6 +16,8 @@ purpose, so they stay separate.
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -172,7 +174,7 @@ def signal_trade_outcome(side: Column, close: Column, future: Column, stop: Colu
     )
 
 
-def label_anchors(series: DataFrame, h: int, rules: dict[str, callable], by: str = "symbol",
+def label_anchors(series: DataFrame, h: int, rules: dict[str, Callable[[Column, Column], Column]], by: str = "symbol",
                   rows: int = DEFAULT_BLOCK_ROWS, include_entry: bool = False) -> DataFrame:
     """Label every bar with a full ``h``-bar horizon by each rule in ``rules``.
 

@@ -21,6 +21,8 @@ distinct halo requirement, and the count and offset tables are tiny.
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -106,7 +108,7 @@ def own_rows(df: DataFrame) -> DataFrame:
 
 def windowed(
     df: DataFrame,
-    columns: dict[str, "callable"],
+    columns: dict[str, Callable[[WindowSpec], Column]],
     back: int = 0,
     fwd: int = 0,
     by: str = "symbol",
