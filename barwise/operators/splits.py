@@ -20,19 +20,23 @@ def train_test_split(train: float = 0.8, pos: str = POS, n: str = LEN) -> Column
 
 
 def chronological_split(series: DataFrame, train: float = 0.8, validation: float = 0.1,
-                        evaluation: float = 0.6) -> DataFrame:
+                        evaluation: float = 0.6, gap: int = 0) -> DataFrame:
     """Assign train / validation / evaluation / holdout by position.
 
     ``T = round(train * N)`` cuts train from test; the last ``validation``
     share of train (from ``floor((1 - validation) * T)``) validates; the first
     ``round(evaluation * (N - T))`` test rows evaluate; the rest is holdout.
+    With ``gap`` the first ``gap`` rows after the cut are marked 'gap' and
+    belong to no split, so look-ahead windows of train rows never reach test
+    rows.
     """
     n, j = F.col(LEN), F.col(POS)
     t = round_half_up(n * F.lit(train))
     v = F.floor(t * F.lit(1.0 - validation))
     e = round_half_up((n - t) * F.lit(evaluation))
     split = (
-        F.when(j < v, "train").when(j < t, "validation").when(j < t + e, "evaluation").otherwise("holdout")
+        F.when(j < v, "train").when(j < t, "validation").when(j < t + F.lit(gap), "gap")
+        .when(j < t + e, "evaluation").otherwise("holdout")
     )
     return series.withColumn("split", split)
 

@@ -209,3 +209,14 @@ def test_user_predictor_scores_by_name(spark):
 
     got = score_with_predictor(df, make, [("a", 3, 2), ("b", 3, 1)]).first()
     assert got.pred == 1 and abs(sum(got.probs) - 1.0) < 1e-12
+
+
+def test_split_with_gap(spark):
+    from barwise.operators.series import with_positions
+    from barwise.operators.splits import chronological_split
+
+    df = with_positions(spark.createDataFrame(
+        [("S", T0 + timedelta(minutes=15 * k)) for k in range(20)], "symbol string, ts timestamp"))
+    got = [r.split for r in chronological_split(df, gap=2).orderBy("ts").collect()]
+    # T = 16, validation from floor(0.9 * 16) = 14, 2 gap rows, round(0.6 * 4) = 2 evaluation rows
+    assert got == ["train"] * 14 + ["validation"] * 2 + ["gap"] * 2 + ["holdout"] * 2
