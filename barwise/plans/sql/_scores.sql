@@ -1,6 +1,6 @@
 -- Latest non-null scoring per (symbol, ts, model).
 sc AS (
-  SELECT symbol, ts::TIMESTAMP AS ts, model, arg_max(probs, scored_at) AS probs, max(scored_at) AS scored_at
+  SELECT symbol, timezone('UTC', ts) AS ts, model, arg_max(probs, scored_at) AS probs, max(scored_at) AS scored_at
   FROM model_scores WHERE probs IS NOT NULL GROUP BY 1, 2, 3
 ),
 swl AS (

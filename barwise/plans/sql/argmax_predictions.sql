@@ -1,3 +1,3 @@
-SELECT DISTINCT symbol, ts::TIMESTAMP AS ts, model, scored_at::TIMESTAMP AS scored_at,
+SELECT DISTINCT symbol, timezone('UTC', ts) AS ts, model, timezone('UTC', scored_at) AS scored_at,
        CAST(list_position(probs, list_max(probs)) - 1 AS INTEGER) AS pred
 FROM model_scores WHERE probs IS NOT NULL

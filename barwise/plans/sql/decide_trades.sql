@@ -1,5 +1,5 @@
 WITH sc AS (
-  SELECT symbol, ts::TIMESTAMP AS ts, model, arg_max(probs, scored_at) AS probs
+  SELECT symbol, timezone('UTC', ts) AS ts, model, arg_max(probs, scored_at) AS probs
   FROM model_scores WHERE probs IS NOT NULL GROUP BY 1, 2, 3
 )
 SELECT symbol, ts, model,

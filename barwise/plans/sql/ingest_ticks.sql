@@ -1,5 +1,5 @@
 WITH
 -- @ticks
-SELECT tick_id, symbol, ts::TIMESTAMP AS ts, received_at::TIMESTAMP AS received_at, bid, ask, volume,
+SELECT tick_id, symbol, timezone('UTC', ts) AS ts, timezone('UTC', received_at) AS received_at, bid, ask, volume,
        (bid + ask) / 2 AS mid, ask - bid AS spread
 FROM vt

@@ -10,7 +10,7 @@ WITH RECURSIVE
          list([ha_close, ha_open, ha_high, ha_low, bull, bear, neutral]) OVER w AS x_candles
   FROM cand WINDOW w AS (PARTITION BY symbol ORDER BY i ROWS BETWEEN 50 PRECEDING AND CURRENT ROW)
 ),
-scored AS (SELECT DISTINCT symbol, ts::TIMESTAMP AS ts FROM model_scores)
+scored AS (SELECT DISTINCT symbol, timezone('UTC', ts) AS ts FROM model_scores)
 SELECT w.symbol, w.ts, w.x_tech, w.x_candles, lt.label
 FROM w51 w JOIN scored USING (symbol, ts) JOIN lt USING (symbol, i)
 WHERE w.i >= 50 AND w.i + 15 <= w.n

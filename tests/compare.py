@@ -12,7 +12,8 @@ TABLES = ("ticks", "rates", "bar_lines", "model_scores", "fills", "instruments",
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A zone other than UTC: the statements must not depend on it.
+    con.execute("SET TimeZone = 'Asia/Kolkata'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con.execute(sql).df()
