@@ -112,7 +112,7 @@ def _advance(st: dict, o: float, h: float, lo: float, c: float, scaler: dict) ->
     return x1, x2
 
 
-def _features_for_symbol(key, batches: Iterator[pd.DataFrame], state):
+def _features_for_symbol(key, batches: Iterator[pd.DataFrame], state, steps: int = STEPS):
     st = json.loads(state.get[0]) if state.exists else _new_state()
     pdf = pd.concat(list(batches), ignore_index=True)
     pdf["us_"] = pd.to_datetime(pdf["ts"]).to_numpy().astype("datetime64[us]").astype("int64")
@@ -126,10 +126,10 @@ def _features_for_symbol(key, batches: Iterator[pd.DataFrame], state):
                   for k, v in scaler.items()}
         x1, x2 = _advance(st, float(row.open), float(row.high), float(row.low), float(row.close), scaler)
         st["window"].append([x1, x2])
-        st["window"] = st["window"][-STEPS:]
+        st["window"] = st["window"][-steps:]
         st["last_us"] = int(row.us_)
         win = st["window"]
-        if len(win) == STEPS and all(v is not None for r in win for v in r[0]):
+        if len(win) == steps and all(v is not None for r in win for v in r[0]):
             out_ts.append(row.ts)
             out_x1.append([r[0] for r in win])
             out_x2.append([r[1] for r in win])
@@ -138,22 +138,27 @@ def _features_for_symbol(key, batches: Iterator[pd.DataFrame], state):
         yield pd.DataFrame({"symbol": [key[0]] * len(out_ts), "ts": out_ts, "x1": out_x1, "x2": out_x2})
 
 
-def bar_feature_stream(rates: DataFrame, scaler: DataFrame) -> DataFrame:
+def bar_feature_stream(rates: DataFrame, scaler: DataFrame, steps: int = STEPS) -> DataFrame:
     """Feature rows from a stream of rate exports and a static per-symbol scaler
-    (columns ``r_{atr_7,atr_14,ema_12,ema_21}_{min,max}``)."""
+    (columns ``r_{atr_7,atr_14,ema_12,ema_21}_{min,max}``); each row holds the
+    last ``steps`` feature rows."""
     bars = rates.filter(positive_prices()).select(
         "symbol", F.timestamp_seconds("time").alias("ts"), "open", "high", "low", "close")
     with_scaler = bars.join(scaler, "symbol", "left")
+
+    def per_symbol(key, batches, state):
+        return _features_for_symbol(key, batches, state, steps)
+
     return with_scaler.groupBy("symbol").applyInPandasWithState(
-        _features_for_symbol, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        per_symbol, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def run_bar_features(spark: SparkSession, data_dir: str, scaler: DataFrame, out_dir: str,
-                     max_files: int | None = None, available_now: bool = True):
+                     max_files: int | None = None, available_now: bool = True, steps: int = STEPS):
     from barwise.streaming.sources import batch_writer, read_stream
 
     rates = read_stream(spark, data_dir, "rates", max_files)
-    q = (bar_feature_stream(rates, scaler).writeStream.outputMode("append")
+    q = (bar_feature_stream(rates, scaler, steps).writeStream.outputMode("append")
          .foreachBatch(batch_writer(f"{out_dir}/features"))
          .option("checkpointLocation", f"{out_dir}/_checkpoints/features"))
     if available_now:
