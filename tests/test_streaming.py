@@ -127,3 +127,48 @@ def test_replayed_ticket_batch_changes_nothing(spark, sf001, work):
     before = sorted(map(tuple, current_tickets(spark, table).collect()))
     merge(second, 1)  # replay after a failure
     assert sorted(map(tuple, current_tickets(spark, table).collect())) == before
+
+
+def test_tick_bars_stream_exact_under_watermark(spark, sf0001, work):
+    """With one file per micro-batch, a tick is late when it is older than the
+    watermark left by the previous batches (latest ts minus 10 minutes). Bars
+    holding a late tick may differ or be missing; every other bar that has
+    closed before the final watermark must be emitted once, exactly."""
+    import pandas as pd
+
+    data, out = _restartable(sf0001, "ticks", work, lambda d, o: run_tick_bars(spark, d, o, max_files=1))
+    parts = sorted(os.listdir(os.path.join(work, "all", "ticks.parquet")))
+    frames = [pq.read_table(os.path.join(work, "all", "ticks.parquet", p)).to_pandas() for p in parts]
+    lateness = pd.Timedelta(minutes=10)
+    valid, late, wm, max_ts = [], [], None, None
+    for f in frames:
+        f = f[f.bid.notna() & f.ask.notna() & (f.bid > 0) & (f.ask > 0) & (f.bid <= f.ask)]
+        if wm is not None:
+            late.append(f[f.ts <= wm])
+        valid.append(f)
+        if len(f):
+            max_ts = f.ts.max() if max_ts is None else max(max_ts, f.ts.max())
+            wm = max_ts - lateness
+    ticks = pd.concat(valid).drop_duplicates(["tick_id", "ts"])
+
+    def key(sym, bucket):
+        b = bucket.tz_convert("UTC").tz_localize(None) if bucket.tzinfo else bucket
+        return sym, b.to_pydatetime()
+
+    late_ticks = pd.concat(late) if late else ticks.iloc[:0]
+    open_keys = {key(s_, b) for s_, b in zip(late_ticks.symbol, late_ticks.ts.dt.floor("15min"))}
+    ticks["bucket"] = ticks.ts.dt.floor("15min")
+    ticks = ticks.sort_values(["ts", "tick_id"])
+    g = ticks.groupby(["symbol", "bucket"])
+    want = pd.DataFrame({"open": g.bid.first(), "high": g.bid.max(), "low": g.bid.min(),
+                         "close": g.bid.last(), "ticks": g.bid.size()}).reset_index()
+    want = want[want.bucket + pd.Timedelta(minutes=15) <= wm]
+    want_rows = {key(r.symbol, r.bucket): (float(r.open), float(r.high), float(r.low), float(r.close), int(r.ticks))
+                 for r in want.itertuples(index=False)}
+    got_rows = read_batches(spark, f"{out}/bars").collect()
+    got = {(r.symbol, r.ts): (r.open, r.high, r.low, r.close, r.ticks) for r in got_rows}
+    assert len(got) == len(got_rows), "a bar was emitted twice"
+    strict = {k for k in want_rows if k not in open_keys}
+    assert strict and strict <= set(got)
+    assert all(got[k] == want_rows[k] for k in strict)
+    assert set(got) - set(want_rows) <= open_keys
