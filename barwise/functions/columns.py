@@ -27,6 +27,7 @@ def seconds_of_day(ts: str | Column) -> Column:
 
 
 def hhmm_seconds(text: str) -> int:
+    """Seconds since midnight of an ``HH:MM`` text."""
     h, m = text.split(":")[:2]
     return int(h) * 3600 + int(m) * 60
 

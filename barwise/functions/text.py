@@ -40,10 +40,12 @@ def lines(text: Column) -> Column:
 
 
 def trimmed(s: Column) -> Column:
+    """Text without leading or trailing white space (Unicode spaces included)."""
     return F.regexp_replace(s, EDGE_SPACE, "")
 
 
 def ascii_digits(s: Column) -> Column:
+    """Text with every Unicode decimal digit replaced by its ASCII digit."""
     return F.translate(s, _DIGITS_FROM, _DIGITS_TO)
 
 

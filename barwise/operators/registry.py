@@ -29,6 +29,7 @@ def register_indicator(name: str, inputs: str, builder: Callable[..., ind.Indica
 
 
 def lookup(name: str) -> tuple[str, Callable[..., ind.Indicator]]:
+    """The input kind and builder registered under ``name`` (any case)."""
     try:
         return _REGISTRY[name.lower()]
     except KeyError:
@@ -36,6 +37,7 @@ def lookup(name: str) -> tuple[str, Callable[..., ind.Indicator]]:
 
 
 def registered() -> list[str]:
+    """Names of all registered indicators."""
     return sorted(_REGISTRY)
 
 

@@ -82,6 +82,7 @@ def adaptive_stop(side: Column, high: Column, low: Column, close: Column,
 
 
 def reward_for_band(band: Column, rewards: dict[int, float]) -> Column:
+    """Target-to-stop ratio for each band length, as a column."""
     expr = None
     for b, r in rewards.items():
         expr = F.when(band == b, F.lit(float(r))) if expr is None else expr.when(band == b, F.lit(float(r)))

@@ -27,4 +27,5 @@ def rates_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rows(spark: SparkSession) -> int:
+    """Rows per series block for this session."""
     return block_rows(spark)

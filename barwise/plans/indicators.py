@@ -86,6 +86,7 @@ def indicator_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_specs() -> list[ind.Indicator]:
+    """Indicators of the wide per-bar indicator table."""
     return (
         [ind.log_return_of(c) for c in ind.OHLC]
         + [ind.ema(n) for n in EMA_LENGTHS]

@@ -40,6 +40,7 @@ def ingest_ticks(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def bar_file_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Bars and quarantine parsed from the folder's bar-file lines."""
     prepare(spark)
     return parse_bar_lines(load(spark, data_dir, "bar_lines"))
 
@@ -71,6 +72,7 @@ def _versions(spark: SparkSession, table: str) -> list[int]:
 
 
 def current_scores(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest complete version of a current-scores table, or None."""
     versions = _versions(spark, table)
     return spark.read.parquet(f"{table}/v={versions[-1]}") if versions else None
 

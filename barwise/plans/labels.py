@@ -27,14 +27,17 @@ def _labelled(spark: SparkSession, data_dir: str, rules: dict) -> DataFrame:
 
 
 def first_touch_rule(sl=SL, tp=TP, h=HORIZON):
+    """First-touch label as a function of close and future path."""
     return lambda c, fut: L.label_first_touch(c, fut, sl, tp, h)
 
 
 def full_horizon_rule(sl=SL, tp=TP):
+    """Full-horizon label as a function of close and future path."""
     return lambda c, fut: L.label_full_horizon(c, fut, sl, tp)
 
 
 def last_touch_rule(sl=SL, tp=TP, h=HORIZON):
+    """Last-touch label as a function of close and future path."""
     return lambda c, fut: L.label_last_touch(c, fut, sl, tp, h)
 
 

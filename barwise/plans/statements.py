@@ -16,9 +16,11 @@ _INCLUDE = re.compile(r"^-- @(\w+)\s*$", re.MULTILINE)
 
 
 def load_sql(name: str) -> str:
+    """The SQL statement of job ``name`` with its shared parts filled in."""
     text = (SQL_DIR / f"{name}.sql").read_text()
     return _INCLUDE.sub(lambda m: (SQL_DIR / f"_{m.group(1)}.sql").read_text().strip(), text)
 
 
 def available() -> list[str]:
+    """Names of the jobs that have a SQL statement."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))

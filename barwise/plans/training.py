@@ -120,6 +120,7 @@ def _store(spark: SparkSession, samples: DataFrame, stats: DataFrame, name: str,
 
 
 def train_class_distribution(samples: DataFrame) -> DataFrame:
+    """Samples per label in the train split, largest first."""
     return samples.filter(F.col("split") == "train").groupBy("label").count().orderBy(F.desc("count"), "label")
 
 

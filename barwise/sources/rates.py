@@ -11,6 +11,7 @@ PRICES = ("open", "high", "low", "close")
 
 
 def positive_prices() -> Column:
+    """True when all four prices are positive."""
     return (F.col("open") > 0) & (F.col("high") > 0) & (F.col("low") > 0) & (F.col("close") > 0)
 
 

@@ -17,6 +17,7 @@ def tick_validity() -> Column:
 
 
 def is_valid_tick() -> Column:
+    """True when bid and ask are present, positive and not crossed."""
     bid, ask = F.col("bid"), F.col("ask")
     return bid.isNotNull() & ask.isNotNull() & (bid > 0) & (ask > 0) & (bid <= ask)
 
@@ -33,6 +34,7 @@ def valid_ticks(ticks: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
 
 def with_mid_spread(ticks: DataFrame) -> DataFrame:
+    """Add mid = (bid + ask) / 2 and spread = ask - bid."""
     return ticks.withColumns({
         "mid": (F.col("bid") + F.col("ask")) / 2,
         "spread": F.col("ask") - F.col("bid"),

@@ -155,6 +155,7 @@ def bar_feature_stream(rates: DataFrame, scaler: DataFrame, steps: int = STEPS)
 
 def run_bar_features(spark: SparkSession, data_dir: str, scaler: DataFrame, out_dir: str,
                      max_files: int | None = None, available_now: bool = True, steps: int = STEPS):
+    """Start (and with ``available_now`` finish) the live feature stream over the rates table."""
     from barwise.streaming.sources import batch_writer, read_stream
 
     rates = read_stream(spark, data_dir, "rates", max_files)

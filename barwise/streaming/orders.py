@@ -91,6 +91,7 @@ def ticket_merger(spark: SparkSession, table: str, quotes: QuoteIndex | DataFram
 
 def run_order_tickets(spark: SparkSession, data_dir: str, quotes: DataFrame, out_dir: str,
                       max_files: int | None = None, available_now: bool = True):
+    """Start (and with ``available_now`` finish) the ticket stream over the score log."""
     from barwise.streaming.sources import read_stream
 
     scores = read_stream(spark, data_dir, "model_scores", max_files)
