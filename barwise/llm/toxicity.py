@@ -12,29 +12,31 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm.text import table, text_bytes
+from barwise.llm.text import Remembered, table, text_bytes
 
 # Digits and ASCII punctuation part terms; A-Z are lowered.
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
-STEM_BYTES = 6
-BLOCK = 64
+# Lengths of the word beginnings that count as terms too: inflected and compound words share them.
+STEMS = range(4, 9)
+OTHER_WEIGHT = 2.0
+BLOCK, BLOCKS_AT_ONCE = 64, 8
 
 
-def terms(text: bytes) -> Counter:
-    """Counts of words, and of the first bytes that longer words share (marked by a leading ``^``)."""
-    found = Counter(text.translate(_LETTERS).split())
-    stems = Counter()
-    for word, count in found.items():
-        if len(word) > STEM_BYTES:
-            stems[b"^" + word[:STEM_BYTES]] += count
-    found.update(stems)
-    return found
+def letters(text: bytes) -> list[bytes]:
+    return text.translate(_LETTERS).split()
+
+
+def word_terms(word: bytes) -> list[bytes]:
+    """The word, and its beginnings marked by a leading ``^``."""
+    return [word, *(b"^" + word[:n] for n in STEMS if n < len(word))]
 
 
 @dataclass
@@ -44,32 +46,52 @@ class Examples:
     ids: np.ndarray
     labels: np.ndarray
     weights: dict[bytes, tuple[int, float]]  # term: its number and inverse document frequency
-    postings: list[tuple[np.ndarray, np.ndarray]]  # of each term: examples in order, and their weights
+    examples: np.ndarray  # that have a term, by term, then example
+    parts: np.ndarray  # and the term's weight in each
+    starts: np.ndarray  # where the examples of each term and block begin
     largest: np.ndarray  # of each term and block: the largest weight
     prior: float
     unseen: float
 
+    @cached_property
+    def of_word(self) -> Remembered:
+        """Known terms of a word; most words have none."""
+        return Remembered(lambda word: tuple(self.weights[t] for t in word_terms(word) if t in self.weights))
+
     def vector(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        found = [(*self.weights[t], n) for t, n in terms(text).items() if t in self.weights]
-        return unit([f[0] for f in found], [f[1] * (1 + np.log(f[2])) for f in found])
+        """Numbers and weights of the text's known terms, of length 1 together.
+
+        All other words count as one more term, so that a word among hundreds
+        weighs less than the same word among ten. Empty without known terms.
+        """
+        found = [*map(self.of_word.__getitem__, letters(text))]
+        counts = sorted(Counter(chain.from_iterable(found)).items())
+        if not counts:
+            return np.empty(0, np.int64), np.empty(0)
+        values = [weight * (1 + np.log(count)) for (_, weight), count in counts]
+        values = np.array([*values, OTHER_WEIGHT * np.log1p(found.count(()))])
+        return np.array([*(number for (number, _), _ in counts), len(self.weights)], np.int64), values / np.sqrt(values @ values)
 
     def nearest(self, numbers: np.ndarray, values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the k nearest examples, ties to the earlier example."""
         bound = values @ self.largest[numbers]
-        at, cosines, worst = np.empty(0, np.int64), np.empty(0), 0.0
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or (len(at) == k and bound[block] < worst - 1e-9):
+        order = np.argsort(-bound, kind="stable")
+        at, cosines, worst = np.empty(0, np.int64), np.empty(0), 1e-9
+        for first in range(0, len(order), BLOCKS_AT_ONCE):
+            blocks = order[first:first + BLOCKS_AT_ONCE]
+            blocks = blocks[bound[blocks] >= worst - 1e-9]
+            if not len(blocks):
                 break
-            scores = np.zeros(BLOCK)
-            for number, value in zip(numbers, values, strict=True):
-                examples, weights = self.postings[number]
-                a, b = np.searchsorted(examples, (block * BLOCK, (block + 1) * BLOCK))
-                scores[examples[a:b] - block * BLOCK] += value * weights[a:b]
+            starts = self.starts[numbers[:, None], blocks].ravel()
+            sizes = self.starts[numbers[:, None], blocks + 1].ravel() - starts
+            places = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            scores = np.bincount(self.examples[places], np.repeat(np.repeat(values, len(blocks)), sizes) * self.parts[places])
             hits = np.flatnonzero(scores)
-            at, cosines = np.append(at, hits + block * BLOCK), np.append(cosines, scores[hits])
+            at, cosines = np.append(at, hits), np.append(cosines, scores[hits])
             best = np.lexsort((at, -cosines.round(9)))[:k]
             at, cosines = at[best], cosines[best]
-            worst = cosines[-1]
+            if len(at) == k:
+                worst = cosines[-1]
         return at, cosines
 
     def score(self, text: bytes, k: int) -> tuple[float, list[int]]:
@@ -85,11 +107,6 @@ class Examples:
         return float((votes @ self.labels[at] + self.prior) / (votes.sum() + 1)), self.ids[at].tolist()
 
 
-def unit(numbers: list[int], values: list[float]) -> tuple[np.ndarray, np.ndarray]:
-    numbers, values = np.array(numbers, np.int64), np.array(values, float)
-    return numbers, values / max(np.sqrt(values @ values), 1e-300)
-
-
 def _telling_terms(examples: DataFrame, least_docs: int, least_g2: float, max_terms: int) -> list:
     """Terms whose presence goes with the label: G-squared of their document counts, the clearest first."""
 
@@ -97,7 +114,7 @@ def _telling_terms(examples: DataFrame, least_docs: int, least_g2: float, max_te
         for batch in batches:
             seen, toxic = Counter(), Counter()
             for text, label in zip(text_bytes(batch.column("text")), batch.column("label").to_pylist(), strict=True):
-                found = terms(text).keys()
+                found = {t for word in set(letters(text)) for t in word_terms(word)}
                 seen.update(found)
                 if label:
                     toxic.update(found)
@@ -131,7 +148,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 20_00
         rows = _telling_terms(texts, least_docs, least_g2, max_terms)
         total = texts.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
         weights = {bytes(r.term): (k, float(np.log1p(total[0] / r.docs))) for k, r in enumerate(rows)}
-        empty = Examples(np.empty(0), np.empty(0), weights, [], np.empty((0, 0)), 0.0, 0.0)
+        empty = Examples(*[np.empty(0)] * 2, weights, *[np.empty(0)] * 4, 0.0, 0.0)
 
         def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -155,13 +172,14 @@ def _indexed(found: list[dict], weights: dict, total: int, toxic: int) -> Exampl
     rows = np.repeat(np.arange(len(found)), [len(r["numbers"]) for r in found])
     numbers = np.array([x for r in found for x in r["numbers"]], np.int64)
     values = np.array([x for r in found for x in r["values"]], float)
-    largest = np.zeros((len(weights), -(-len(found) // BLOCK)))
+    largest = np.zeros((len(weights) + 1, -(-len(found) // BLOCK)))
     np.maximum.at(largest, (numbers, rows // BLOCK), values)
     order = np.argsort(numbers, kind="stable")
-    cuts = np.searchsorted(numbers[order], np.arange(len(weights) + 1))
-    postings = [(rows[order[a:b]], values[order[a:b]]) for a, b in zip(cuts, cuts[1:], strict=False)]
+    blocks = largest.shape[1]
+    place = numbers[order] * blocks + rows[order] // BLOCK
+    starts = np.searchsorted(place, np.arange(len(largest))[:, None] * blocks + np.arange(blocks + 1))
     rest = (toxic - labels.sum() + 0.5) / (total - len(found) + 2)
-    return Examples(np.array([r["doc_id"] for r in found], np.int64), labels, weights, postings, largest,
+    return Examples(np.array([r["doc_id"] for r in found], np.int64), labels, weights, rows[order], values[order], starts, largest,
                     (toxic + 0.5) / (total + 2), float(min(rest, 0.49)))
 
 
