@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm.text import Remembered, coded, hash_word, table, text_bytes
+from barwise.llm.text import Remembered, coded, hash_word, slices, table, text_bytes
 
 WINDOW = 8
 # Bits of the sieve that is sent to every task: 1 MB, whatever the benchmark's size.
@@ -46,10 +47,9 @@ def word_code(word: bytes) -> int:
 
 
 def windows(texts: pa.Array, codes: Remembered, size: int = WINDOW) -> tuple[np.ndarray, ...]:
-    """Of every window of template words: its text, position, hash and slot mask; and all words."""
-    parts = [t.split() for t in text_bytes(texts)]
-    values, counts = coded(parts, codes)
-    text_of = np.repeat(np.arange(len(parts)), counts)
+    """Of every window of template words: its text, position, hash and slot mask."""
+    values, counts = coded((t.split() for t in text_bytes(texts)), codes)
+    text_of = np.repeat(np.arange(len(texts)), counts)
     starts = np.cumsum(counts) - counts
     # A capital is a name's only inside a sentence.
     inside = np.ones(len(values), bool)
@@ -60,20 +60,26 @@ def windows(texts: pa.Array, codes: Remembered, size: int = WINDOW) -> tuple[np.
     n = len(values) - size + 1
     if n <= 0:
         empty = np.empty(0, np.int64)
-        return empty, empty, np.empty(0, np.uint64), empty, parts
+        return empty, empty, np.empty(0, np.uint64), empty
     hashes, slots = np.zeros(n, np.uint64), np.zeros(n, np.int64)
     for k in range(size):
         hashes = (hashes ^ template[k:k + n]) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(29)
         slots |= (kind[k:k + n] > 0).astype(np.int64) << k
     whole = np.flatnonzero(text_of[:n] == text_of[size - 1:])
-    return text_of[whole], whole - starts[text_of[whole]], hashes[whole], slots[whole], parts
+    return text_of[whole], whole - starts[text_of[whole]], hashes[whole], slots[whole]
 
 
-def _fillings(parts: list[list[bytes]], texts: np.ndarray, positions: np.ndarray, slots: np.ndarray) -> list[list[str]]:
-    """The words in the slots of each window."""
-    return [[parts[t][p + k].strip(_STRIP).lower().decode(errors="replace") for k in range(WINDOW) if s >> k & 1] if s else []
-            for t, p, s in zip(texts.tolist(), positions.tolist(), slots.tolist(), strict=True)]
+def _fillings(texts: pa.Array, text_of: np.ndarray, positions: np.ndarray, slots: np.ndarray) -> list[list[str]]:
+    """The words in the slots of each window; windows of one text lie together."""
+    found: list[list[str]] = [[] for _ in slots]
+    last, words = -1, []
+    for row in np.flatnonzero(slots).tolist():
+        if text_of[row] != last:
+            last = text_of[row]
+            words = texts[int(last)].as_py().encode().split()
+        found[row] = [words[positions[row] + k].strip(_STRIP).lower().decode(errors="replace") for k in range(WINDOW) if slots[row] >> k & 1]
+    return found
 
 
 def template_windows(texts: DataFrame, key: str, sieve=None) -> DataFrame:
@@ -85,16 +91,16 @@ def template_windows(texts: DataFrame, key: str, sieve=None) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = Remembered(word_code)
-        for batch in batches:
-            text_of, positions, hashes, slots, parts = windows(batch.column("text"), codes)
-            counts = np.bincount(text_of, minlength=len(parts))
+        for batch in chain.from_iterable(map(slices, batches)):
+            text_of, positions, hashes, slots = windows(batch.column("text"), codes)
+            counts = np.bincount(text_of, minlength=batch.num_rows)
             if sieve is not None:
                 bits = hashes % np.uint64(SIEVE_BITS)
                 kept = np.flatnonzero(sieve.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1)
                 text_of, positions, hashes, slots = (x[kept] for x in (text_of, positions, hashes, slots))
             yield pa.record_batch([batch.column(key).take(pa.array(text_of)), pa.array(positions), pa.array(counts[text_of]),
                                    pa.array(hashes.view(np.int64)),
-                                   pa.array(_fillings(parts, text_of, positions, slots), pa.list_(pa.string()))],
+                                   pa.array(_fillings(batch.column("text"), text_of, positions, slots), pa.list_(pa.string()))],
                                   names=[key, "position", "windows", "hash", "fillings"])
 
     return texts.select(key, "text").mapInArrow(

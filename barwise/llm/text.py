@@ -6,10 +6,11 @@ other scripts are left alone. A null text has no words.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,13 +49,16 @@ def hash_word(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word)
 
 
-def coded(parts: list[list[bytes]], codes: Remembered) -> tuple[np.ndarray, np.ndarray]:
-    """All words of a batch as one array of 64-bit codes, and the word count of each text."""
-    counts = np.fromiter(map(len, parts), np.int64, len(parts))
+def coded(parts: Iterable[list[bytes]], codes: Remembered) -> tuple[np.ndarray, np.ndarray]:
+    """All words of some texts as one array of 64-bit codes, and the word count of each text."""
     of = codes.__getitem__
-    values = np.empty(int(counts.sum()), np.uint64)
-    at = 0
-    for part in parts:
-        values[at:at + len(part)] = np.fromiter(map(of, part), np.uint64, len(part))
-        at += len(part)
-    return values, counts
+    values = [np.fromiter(map(of, part), np.uint64, len(part)) for part in parts]
+    return np.concatenate([np.empty(0, np.uint64), *values]), np.array([len(v) for v in values], np.int64)
+
+
+def slices(batch: pa.RecordBatch, text_bytes_each: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where its ``text`` column exceeds a size; a longer text is a slice of its own."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    part = np.cumsum(sizes) // text_bytes_each
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in zip(edges, edges[1:], strict=False) if b > a)
