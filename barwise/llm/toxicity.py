@@ -107,8 +107,8 @@ class Examples:
         return float((votes @ self.labels[at] + self.prior) / (votes.sum() + 1)), self.ids[at].tolist()
 
 
-def _telling_terms(examples: DataFrame, least_docs: int, least_g2: float, max_terms: int) -> list:
-    """Terms whose presence goes with the label: G-squared of their document counts, the clearest first."""
+def _telling_terms(examples: DataFrame, least_docs: int, least_lift: float, least_g2: float, max_terms: int) -> list:
+    """Terms whose presence speaks for the label: by lift, and by G-squared of document counts, the clearest first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,12 +129,12 @@ def _telling_terms(examples: DataFrame, least_docs: int, least_g2: float, max_te
     n, n1, docs, toxic = F.lit(size.n), F.lit(size.n1), F.col("docs"), F.col("toxic")
     g2 = 2 * (part(toxic, docs * n1 / n) + part(docs - toxic, docs * (n - n1) / n)
               + part(n1 - toxic, (n - docs) * n1 / n) + part(n - n1 - docs + toxic, (n - docs) * (n - n1) / n))
-    return (counts.withColumn("g2", g2).filter(F.col("g2") >= least_g2)
+    return (counts.withColumn("g2", g2).filter((toxic * n >= least_lift * docs * n1) & (F.col("g2") >= least_g2))
             .orderBy(F.desc("g2"), "term").limit(max_terms).collect())
 
 
 def learn_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, least_docs: int = 5,
-                   least_g2: float = 30.0, max_terms: int = 2_000) -> Examples:
+                   least_lift: float = 3.0, least_g2: float = 30.0, max_terms: int = 300) -> Examples:
     """Index at most ``max_examples`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``toxic``; null labels are ignored and of
@@ -145,7 +145,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 20_00
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label").persist()
     try:
-        rows = _telling_terms(texts, least_docs, least_g2, max_terms)
+        rows = _telling_terms(texts, least_docs, least_lift, least_g2, max_terms)
         total = texts.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
         weights = {bytes(r.term): (k, float(np.log1p(total[0] / r.docs))) for k, r in enumerate(rows)}
         empty = Examples(*[np.empty(0)] * 2, weights, *[np.empty(0)] * 4, 0.0, 0.0)
