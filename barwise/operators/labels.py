@@ -44,23 +44,6 @@ def full_horizon(series: DataFrame, h: int) -> Column:
     return F.col(POS) + F.lit(h) <= F.col(LEN) - 1
 
 
-def first_hit(future: Column, pred, never: int) -> Column:
-    """1-based position of the first element meeting ``pred``, else ``never``."""
-    pos = F.array_position(F.transform(future, pred), True)
-    return F.when(pos == 0, F.lit(never)).otherwise(pos).cast("int")
-
-
-def hits(close: Column, future: Column, sl, tp, never: int) -> dict[str, Column]:
-    """The four first-hit positions; ``sl``/``tp`` may be columns or numbers."""
-    sl, tp = _col(sl), _col(tp)
-    return {
-        "bt": first_hit(future, lambda x: x["high"] > close + tp, never),
-        "bs": first_hit(future, lambda x: x["low"] <= close - sl, never),
-        "st": first_hit(future, lambda x: x["low"] < close - tp, never),
-        "ss": first_hit(future, lambda x: x["high"] >= close + sl, never),
-    }
-
-
 def _col(v) -> Column:
     return v if isinstance(v, Column) else F.lit(float(v))
 
@@ -78,52 +61,36 @@ def label_full_horizon(close: Column, future: Column, sl, tp, prefer: str = "buy
     return F.when(buy, BUY).when(sell, SELL).otherwise(HOLD)
 
 
-def label_first_touch_within(close: Column, future: Column, sl, tp, h: int) -> Column:
-    """First-touch label over the first ``h`` bars of a possibly longer path.
+def with_first_hits(close: Column, future: Column, sl, tp, h, rule: Callable[[Column], Column]) -> Column:
+    """Apply ``rule`` to the first bars that hit each barrier: ``bt`` and ``bs`` are
+    the buy target and stop, ``st`` and ``ss`` the sell ones, ``never`` stands for no hit.
 
-    Hits after bar ``h`` count as never, which equals labelling
-    ``slice(future, 1, h)`` without building that slice; several horizons
-    can share one path.
+    Only the first ``h`` bars of ``future`` count. The positions lie in an
+    array of one struct, so that the rule reads them without computing them again.
     """
-    sl_c, tp_c = _col(sl), _col(tp)
+    sl, tp = _col(sl), _col(tp)
+    never = F.least(F.size(future), h if isinstance(h, Column) else F.lit(h)).cast("long") + 1
 
-    def fh(pred):
-        pos = F.array_position(F.transform(future, pred), True)
-        return F.when((pos == 0) | (pos > h), F.lit(h + 1)).otherwise(pos)
+    def first(pred) -> Column:
+        # The added last element stands for "never", so the path is searched once.
+        return F.least(F.array_position(F.concat(F.transform(future, pred), F.array(F.lit(True))), True), never)
 
-    bt = fh(lambda x: x["high"] > close + tp_c)
-    bs = fh(lambda x: x["low"] <= close - sl_c)
-    st = fh(lambda x: x["low"] < close - tp_c)
-    ss = fh(lambda x: x["high"] >= close + sl_c)
-    return F.when((st < ss) & (st <= bt), SELL).when(bt < bs, BUY).otherwise(HOLD)
+    hits = F.struct(
+        first(lambda x: x["high"] > close + tp).alias("bt"), first(lambda x: x["low"] <= close - sl).alias("bs"),
+        first(lambda x: x["low"] < close - tp).alias("st"), first(lambda x: x["high"] >= close + sl).alias("ss"), never.alias("never"))
+    return F.transform(F.array(hits), rule)[0]
 
 
 def label_first_touch(close: Column, future: Column, sl, tp, h) -> Column:
     """Sell if its target comes strictly before its stop and no later than the
     buy target; else buy if its target comes strictly before its stop; else hold.
     A bar touching target and stop together is no win.
-    """
-    never = h + 1 if isinstance(h, int) else h + F.lit(1)
-    p = hits(close, future, sl, tp, never) if isinstance(h, int) else hits_dyn(close, future, sl, tp, never)
-    sell = (p["st"] < p["ss"]) & (p["st"] <= p["bt"])
-    buy = p["bt"] < p["bs"]
-    return F.when(sell, SELL).when(buy, BUY).otherwise(HOLD)
 
-
-def hits_dyn(close: Column, future: Column, sl, tp, never: Column) -> dict[str, Column]:
-    """``hits`` with a per-row ``never`` value (horizons that vary by row)."""
-    sl, tp = _col(sl), _col(tp)
-
-    def fh(pred):
-        pos = F.array_position(F.transform(future, pred), True)
-        return F.when(pos == 0, never).otherwise(pos).cast("int")
-
-    return {
-        "bt": fh(lambda x: x["high"] > close + tp),
-        "bs": fh(lambda x: x["low"] <= close - sl),
-        "st": fh(lambda x: x["low"] < close - tp),
-        "ss": fh(lambda x: x["high"] >= close + sl),
-    }
+    Several horizons ``h`` can share one path; ``sl``, ``tp`` and ``h`` may be
+    columns or numbers.
+    """
+    return with_first_hits(close, future, sl, tp, h, lambda p: F.when(
+        (p["st"] < p["ss"]) & (p["st"] <= p["bt"]), SELL).when(p["bt"] < p["bs"], BUY).otherwise(HOLD))
 
 
 def label_last_touch(close: Column, future: Column, sl, tp, h: int | None = None) -> Column:
@@ -160,18 +127,12 @@ def signal_trade_outcome(side: Column, close: Column, future: Column, stop: Colu
     the sell stop; anything else is 2. So a same-bar tie wins for longs and
     loses for shorts; ``same_bar="stop"`` makes both lose.
     """
-    p = hits(close, future, stop, target, never)
-    if same_bar == "stop":
-        long_win = p["bt"] < p["bs"]
-    else:
-        long_win = (p["bt"] < never) & (p["bt"] <= p["bs"])
-    short_win = p["st"] < p["ss"]
-    return (
-        F.when((side == "long") & long_win, F.lit(BUY))
-        .when((side == "short") & short_win, F.lit(SELL))
-        .otherwise(F.lit(HOLD))
-        .cast("int")
-    )
+    def rule(p: Column) -> Column:
+        long_win = (p["bt"] < p["bs"]) if same_bar == "stop" else (p["bt"] < p["never"]) & (p["bt"] <= p["bs"])
+        return (F.when((side == "long") & long_win, F.lit(BUY)).when((side == "short") & (p["st"] < p["ss"]), F.lit(SELL))
+                .otherwise(F.lit(HOLD)).cast("int"))
+
+    return with_first_hits(close, future, stop, target, never - 1, rule)
 
 
 def label_anchors(series: DataFrame, h: int, rules: dict[str, Callable[[Column, Column], Column]], by: str = "symbol",

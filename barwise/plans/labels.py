@@ -17,8 +17,6 @@ from barwise.sources.tables import load
 from barwise.sources.ticks import valid_ticks
 
 KEYS = ("symbol", "ts")
-# Most settings tables are a handful of rows; refuse anything that is not.
-MAX_SETTINGS = 10_000
 
 
 def _labelled(spark: SparkSession, data_dir: str, rules: dict) -> DataFrame:
@@ -75,10 +73,7 @@ def label_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_settings(spark: SparkSession, data_dir: str) -> list[dict]:
     """The barrier settings table as parameters (it is a small fixed table)."""
     settings = load(spark, data_dir, "barrier_settings")
-    rows_ = settings.limit(MAX_SETTINGS + 1).collect()
-    if len(rows_) > MAX_SETTINGS:
-        raise ValueError(f"barrier_settings has more than {MAX_SETTINGS} rows")
-    return [r.asDict() for r in sorted(rows_, key=lambda r: r["setting"])]
+    return [r.asDict() for r in sorted(settings.collect(), key=lambda r: r["setting"])]
 
 
 def barrier_grid_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +91,7 @@ def barrier_grid_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         h = int(s["look_forward"])
         label = F.when(
             F.col(POS) + h <= F.col(LEN) - 1,
-            L.label_first_touch_within(F.col("close"), F.col("future"), s["sl"], s["tp"], h),
+            L.label_first_touch(F.col("close"), F.col("future"), s["sl"], s["tp"], h),
         )
         per_setting.append(F.struct(F.lit(s["setting"]).alias("setting"), label.alias("label")))
     return (

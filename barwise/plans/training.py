@@ -89,7 +89,7 @@ def samples_for_settings(bars: DataFrame, settings: list[dict], rows_: int
     for s in settings:
         b, h = int(s["look_back"]), int(s["look_forward"])
         ok = (k > b) & (k + h <= m - 1)
-        label = L.label_first_touch_within(F.col("close"), F.col("future"), s["sl"], s["tp"], h)
+        label = L.label_first_touch(F.col("close"), F.col("future"), s["sl"], s["tp"], h)
         per.append(F.struct(
             F.lit(s["setting"]).alias("setting"),
             F.when(ok, F.slice("xall", -b, b)).alias("x"),
@@ -100,23 +100,32 @@ def samples_for_settings(bars: DataFrame, settings: list[dict], rows_: int
     return out.select("setting", "symbol", "ts", "split", "x", "label", "onehot"), stats, cached
 
 
-def write_samples(samples: DataFrame, path: str) -> None:
-    """Write samples partitioned by setting and split, replacing only the
-    partitions present in ``samples``."""
-    (samples.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_samples(samples: DataFrame, path: str, whole_table: bool = False) -> None:
+    """Write samples partitioned by setting and split.
+
+    Replaces the partitions present in ``samples``, so that one setting can be
+    added to a table; with ``whole_table`` nothing of an earlier run stays.
+    """
+    mode = "static" if whole_table else "dynamic"
+    (samples.write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy("setting", "split").parquet(path))
 
 
 def read_samples(spark: SparkSession, path: str, setting: str, split: str) -> DataFrame:
     """One (setting, split) partition of a sample table; pruned at the scan."""
-    return spark.read.parquet(path).filter((F.col("setting") == setting) & (F.col("split") == split))
+    return one_partition(spark.read.parquet(path), setting, split)
+
+
+def one_partition(samples: DataFrame, setting: str, split: str) -> DataFrame:
+    """The samples of one setting and split."""
+    return samples.filter((F.col("setting") == setting) & (F.col("split") == split))
 
 
-def _store(spark: SparkSession, samples: DataFrame, stats: DataFrame, name: str, out_dir: str | None) -> str:
-    base = out_dir or job_dir(spark, name)
-    write_samples(samples, f"{base}/samples")
+def _store(spark: SparkSession, samples: DataFrame, stats: DataFrame, base: str) -> DataFrame:
+    """Write a job's samples and scaler, and read the samples back; without any there are no files to tell the schema."""
+    write_samples(samples, f"{base}/samples", whole_table=True)
     stats.write.mode("overwrite").parquet(f"{base}/scaler")
-    return base
+    return spark.read.schema(samples.schema).parquet(f"{base}/samples")
 
 
 def train_class_distribution(samples: DataFrame) -> DataFrame:
@@ -124,44 +133,44 @@ def train_class_distribution(samples: DataFrame) -> DataFrame:
     return samples.filter(F.col("split") == "train").groupBy("label").count().orderBy(F.desc("count"), "label")
 
 
-def _training_set(spark: SparkSession, bars: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+def _training_set(spark: SparkSession, bars: DataFrame, base: str) -> DataFrame:
     samples, stats, cached = training_samples(bars, rows(spark))
     samples = samples.withColumn("setting", F.lit(DEFAULT_SETTING))
-    base = _store(spark, samples, stats, name, out_dir)
+    stored = _store(spark, samples, stats, base)
     cached.unpersist()
-    stored = spark.read.parquet(f"{base}/samples").filter(F.col("setting") == DEFAULT_SETTING)
     train_class_distribution(stored).write.mode("overwrite").parquet(f"{base}/train_class_distribution")
     return stored.select("symbol", "ts", "split", "x", "label", "onehot")
 
 
 def training_set_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scaled first-touch look-back training set from rate bars, written with its scaler."""
-    return _training_set(spark, rates_bars(spark, data_dir), "training_set", out_dir)
+    return _training_set(spark, rates_bars(spark, data_dir), out_dir or job_dir(spark, "training_set"))
 
 
 def training_set_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The same training set built from a folder of exported semicolon bar files."""
+    """The same training set built from a folder of exported semicolon bar files; rejected lines are quarantined."""
     from barwise.plans.ingest import bar_file_table
 
-    bars, _ = bar_file_table(spark, data_dir)
-    return _training_set(spark, with_positions(bars), "training_set_from_files", out_dir)
+    base = out_dir or job_dir(spark, "training_set_from_files")
+    bars, quarantine = bar_file_table(spark, data_dir)
+    quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")
+    return _training_set(spark, with_positions(bars), base)
 
 
 def training_sets_by_setting(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Training sets for every barrier setting, stored partitioned by setting and split."""
     settings = read_settings(spark, data_dir)
     samples, stats, cached = samples_for_settings(rates_bars(spark, data_dir), settings, rows(spark))
-    base = _store(spark, samples, stats, "training_sets_by_setting", out_dir)
+    stored = _store(spark, samples, stats, out_dir or job_dir(spark, "training_sets_by_setting"))
     cached.unpersist()
-    return spark.read.parquet(f"{base}/samples").select(
-        "setting", "symbol", "ts", "split", "x", "label", "onehot")
+    return stored.select("setting", "symbol", "ts", "split", "x", "label", "onehot")
 
 
 def samples_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all settings' samples, then read back setting tp_15_sl_10, split test."""
     settings = read_settings(spark, data_dir)
     samples, stats, cached = samples_for_settings(rates_bars(spark, data_dir), settings, rows(spark))
-    base = _store(spark, samples, stats, "samples_store", out_dir)
+    stored = _store(spark, samples, stats, out_dir or job_dir(spark, "samples_store"))
     cached.unpersist()
-    back = read_samples(spark, f"{base}/samples", DEFAULT_SETTING, "test")
+    back = one_partition(stored, DEFAULT_SETTING, "test")
     return back.select("symbol", "ts", "x", "label", "onehot")

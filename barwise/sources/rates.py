@@ -42,7 +42,7 @@ def rate_validity(rates: DataFrame) -> Column:
     """Reason a rates row is unusable, or null when it is a valid bar."""
     o, h, lo, c = (F.col(x) for x in PRICES)
     return (
-        F.when(~((o > 0) & (h > 0) & (lo > 0) & (c > 0)), F.lit("non_positive_price"))
+        F.when(~F.coalesce(positive_prices(), F.lit(False)), F.lit("non_positive_price"))
         .when(lo > F.least(o, c), F.lit("low_above_body"))
         .when(h < F.greatest(o, c), F.lit("high_below_body"))
     )

@@ -1,9 +1,9 @@
 """Continuous tick cleaning and closed-bar building.
 
-Both queries de-duplicate resent ticks with streaming state that expires
-with a watermark (copies of a tick are identical rows, so they share the
-event time the watermark tracks), write each micro-batch idempotently, and
-restart from their checkpoint.
+Resent ticks count once: the clean table leaves out ids that it has stored,
+the bars use streaming state that expires with a watermark (copies of a tick
+are identical rows, so they share the event time that the watermark tracks).
+Both write each micro-batch idempotently and restart from their checkpoint.
 """
 
 from __future__ import annotations
@@ -14,29 +14,46 @@ from pyspark.sql import functions as F
 from barwise.sources.ticks import CLEAN_COLUMNS, is_valid_tick, tick_validity, with_mid_spread
 from barwise.streaming.sources import batch_writer, read_stream
 
-# How far arrival may run ahead of a resent copy before its state is dropped.
-RESEND_WINDOW = "10 minutes"
 
-
-def clean_tick_stream(ticks: DataFrame, resend_window: str = RESEND_WINDOW) -> tuple[DataFrame, DataFrame]:
-    """Clean ticks (one row per tick_id, with mid and spread) and the quarantine, as streams."""
+def clean_tick_stream(ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clean ticks with mid and spread, resent ones included, and the quarantine, as streams."""
     tagged = ticks.withColumn("reason", tick_validity())
-    clean = (
-        tagged.filter(F.col("reason").isNull())
-        .withWatermark("received_at", resend_window)
-        .dropDuplicates(["tick_id", "received_at"])
-    )
-    clean = with_mid_spread(clean.drop("reason")).select(*CLEAN_COLUMNS)
+    clean = with_mid_spread(tagged.filter(F.col("reason").isNull()).drop("reason")).select(*CLEAN_COLUMNS)
     quarantine = tagged.filter(F.col("reason").isNotNull())
     return clean, quarantine
 
 
+def new_tick_writer(path: str):
+    """A ``foreachBatch`` function that stores each tick once, however late or out of order it comes.
+
+    Ticks lie by arrival day, so a batch is compared with the ids of its own
+    days only. Earlier batches count, the batch's own folder does not: a replay
+    writes the same rows again.
+    """
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        new = df.dropDuplicates(["tick_id", "received_at"]).withColumn("day", F.to_date("received_at")).persist()
+        try:
+            if batch_id:
+                days = [r.day for r in new.select("day").distinct().collect()]
+                stored = (df.sparkSession.read.schema("tick_id long, received_at timestamp, day date, batch long").parquet(path)
+                          .filter((F.col("batch") < batch_id) & F.col("day").isin(days)))
+                new_rows = new.join(stored.select("tick_id", "received_at"), ["tick_id", "received_at"], "left_anti")
+            else:
+                new_rows = new
+            new_rows.select(*CLEAN_COLUMNS, "day").write.mode("overwrite").partitionBy("day").parquet(f"{path}/batch={batch_id}")
+        finally:
+            new.unpersist()
+
+    return write
+
+
 def run_clean_ticks(spark: SparkSession, data_dir: str, out_dir: str, max_files: int | None = None,
                     available_now: bool = True):
     """Start (and, with ``available_now``, finish) the tick-cleaning stream."""
     ticks = read_stream(spark, data_dir, "ticks", max_files)
     clean, quarantine = clean_tick_stream(ticks)
-    q1 = (clean.writeStream.foreachBatch(batch_writer(f"{out_dir}/ticks"))
+    q1 = (clean.writeStream.foreachBatch(new_tick_writer(f"{out_dir}/ticks"))
           .option("checkpointLocation", f"{out_dir}/_checkpoints/ticks"))
     q2 = (quarantine.writeStream.foreachBatch(batch_writer(f"{out_dir}/quarantine"))
           .option("checkpointLocation", f"{out_dir}/_checkpoints/quarantine"))
@@ -52,10 +69,11 @@ def run_clean_ticks(spark: SparkSession, data_dir: str, out_dir: str, max_files:
 def tick_bar_stream(ticks: DataFrame, every: str = "15 minutes", lateness: str = "10 minutes") -> DataFrame:
     """Closed bid bars from a tick stream: each bar is emitted once, after the
     watermark (latest tick time minus ``lateness``) passes its end. Ticks
-    arriving after that are dropped."""
+    arriving after that are dropped. Unusable quotes tell the time too: the
+    filter mentions ``ts``, which keeps Spark from moving it below the watermark."""
     valid = (
-        ticks.filter(is_valid_tick())
-        .withWatermark("ts", lateness)
+        ticks.withWatermark("ts", lateness)
+        .filter(F.when(F.col("ts").isNotNull(), is_valid_tick()).otherwise(False))
         .dropDuplicates(["tick_id", "ts"])
     )
     order = F.struct("ts", "tick_id")

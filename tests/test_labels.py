@@ -75,6 +75,6 @@ def test_capped_horizon_equals_sliced_path(paths, case):
     longer = F.concat(fut, F.array(F.struct(F.lit(500.0).alias("high"), F.lit(1.0).alias("low"))))
     row = paths.filter(F.col("case") == case).select(
         L.label_first_touch(c, fut, sl, tp, 3).alias("a"),
-        L.label_first_touch_within(c, longer, sl, tp, 3).alias("b"),
+        L.label_first_touch(c, longer, sl, tp, 3).alias("b"),
     ).first()
     assert row.a == row.b

@@ -45,14 +45,14 @@ def work():
     return tempfile.mkdtemp(prefix="run-stream-")
 
 
-def _restartable(src_dir, name, work, run, extra_tables=()):
+def _restartable(src_dir, name, work, run, extra_tables=(), newest_first=False):
     """Stream half the files, stop, add the rest, restart from the checkpoint."""
     data = os.path.join(work, "data")
     os.makedirs(data)
     for t in extra_tables:
         os.symlink(f"{src_dir}/{t}.parquet", os.path.join(data, f"{t}.parquet"))
     staged = os.path.join(work, "all")
-    files = _split(src_dir, name, staged)
+    files = _split(src_dir, name, staged)[::-1 if newest_first else 1]
     folder = os.path.join(data, f"{name}.parquet")
     os.makedirs(folder)
     out = os.path.join(work, "out")
@@ -63,9 +63,11 @@ def _restartable(src_dir, name, work, run, extra_tables=()):
     return data, out
 
 
-def test_clean_ticks_stream_equals_batch(spark, sf0001, work):
-    data, out = _restartable(sf0001, "ticks", work, lambda d, o: run_clean_ticks(spark, d, o, max_files=1))
-    got = read_batches(spark, f"{out}/ticks")
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_clean_ticks_stream_equals_batch(spark, sf0001, work, newest_first):
+    """Also when files come in the wrong order, hours behind the newest tick."""
+    data, out = _restartable(sf0001, "ticks", work, lambda d, o: run_clean_ticks(spark, d, o, max_files=1), newest_first=newest_first)
+    got = read_batches(spark, f"{out}/ticks").drop("day")
     want = ingest.ingest_ticks(spark, sf0001, out_dir=os.path.join(work, "batch"))
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
