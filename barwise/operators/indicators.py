@@ -118,12 +118,16 @@ def log_return_backfilled(col: str, name: str | None = None) -> Indicator:
     return Indicator(outputs=[name], back=1, fwd=1, window={name: build})
 
 
-def ema(length: int, col: str = "close", name: str | None = None) -> Indicator:
-    """Exponential moving average seeded with the simple mean of the first n values."""
+def ema(length: int, col: str = "close", name: str | None = None, first: int = 0) -> Indicator:
+    """Exponential moving average seeded with the simple mean of the first n values.
+
+    ``first`` is the position of the column's first value; rows before it don't count.
+    """
     n = int(length)
     name = name or f"ema_{n}"
     a = 2.0 / (n + 1)
-    i, x = _i(), F.col(col)
+    i = _i() - first
+    x = F.when(i >= 0, F.col(col)).otherwise(0.0) if first else F.col(col)
     factor = F.when(i <= n - 1, 1.0).otherwise(1.0 - a)
     term = F.when(i <= n - 1, x).otherwise(F.lit(a) * x)
     divisor = F.when(i == n - 1, float(n)).otherwise(1.0)
@@ -158,22 +162,29 @@ def true_range(name: str = "tr") -> Indicator:
     return Indicator(outputs=[name], back=1, window={name: build})
 
 
+def wilder(name: str, x: Column, length: int, first: int = 0) -> Recurrence:
+    """Wilder's smoothing of ``x``: the mean of the n rows after row ``first``, then ``x / n + (1 - 1/n) * prev``."""
+    n, i = int(length), _i() - first
+    return Recurrence(
+        name,
+        F.when(i <= 0, 0.0).when(i <= n, 1.0).otherwise(1.0 - 1.0 / n),
+        F.when(i <= 0, 0.0).when(i <= n, x).otherwise(x / F.lit(float(n))),
+        F.when(i == n, float(n)).otherwise(1.0),
+    )
+
+
 def atr(length: int, name: str | None = None, tr_col: str = "tr") -> Indicator:
     """Wilder's average true range, seeded with the mean of the first n ranges."""
     n = int(length)
     name = name or f"atr_{n}"
     base = true_range(tr_col)
-    i, tr = _i(), F.coalesce(F.col(tr_col), F.lit(0.0))
-    factor = F.when(i == 0, 0.0).when(i <= n, 1.0).otherwise(1.0 - 1.0 / n)
-    term = F.when(i <= n, tr).otherwise(tr / F.lit(float(n)))
-    divisor = F.when(i == n, float(n)).otherwise(1.0)
     raw = f"_rec_{name}"
     return Indicator(
         outputs=[name],
         back=1,
         window=base.window,
-        recurrences=[Recurrence(raw, factor, term, divisor)],
-        finish={name: F.when(i >= n, F.col(raw))},
+        recurrences=[wilder(raw, F.col(tr_col), n)],
+        finish={name: F.when(_i() >= n, F.col(raw))},
         temps=[raw] + ([tr_col] if tr_col != "tr" else []),
     )
 
@@ -235,13 +246,7 @@ def rsi(length: int, col: str = "close", name: str | None = None) -> Indicator:
     window = {delta: lambda w, c=col: F.col(c) - F.lag(c).over(w)}
     recs = []
     for side, expr in (("up", F.greatest(F.col(delta), F.lit(0.0))), ("down", F.greatest(-F.col(delta), F.lit(0.0)))):
-        x = F.coalesce(expr, F.lit(0.0))
-        recs.append(Recurrence(
-            f"_rsi_{side}_{n}_{col}",
-            F.when(i == 0, 0.0).when(i <= n, 1.0).otherwise(1.0 - 1.0 / n),
-            F.when(i <= n, x).otherwise(x / F.lit(float(n))),
-            F.when(i == n, float(n)).otherwise(1.0),
-        ))
+        recs.append(wilder(f"_rsi_{side}_{n}_{col}", expr, n))
     up, down = F.col(recs[0].name), F.col(recs[1].name)
     value = F.when(down == 0, F.lit(100.0)).otherwise(100.0 - 100.0 / (1.0 + up / down))
     return Indicator(
@@ -262,6 +267,127 @@ def midprice(length: int, name: str | None = None) -> Indicator:
     )
 
 
+def macd(fast: int = 12, slow: int = 26) -> Indicator:
+    """Difference of a fast and a slow exponential average of the close."""
+    parts = [ema(fast, name="_macd_fast"), ema(slow, name="_macd_slow")]
+    return Indicator(
+        outputs=["macd"],
+        recurrences=[r for p in parts for r in p.recurrences],
+        finish=parts[0].finish | parts[1].finish | {"macd": F.col("_macd_fast") - F.col("_macd_slow")},
+        temps=[*parts[0].temps, *parts[1].temps, "_macd_fast", "_macd_slow"],
+    )
+
+
+def macd_signal(length: int = 9, slow: int = 26) -> Indicator:
+    """Exponential average of ``macd``, a column of the series by now, and their difference."""
+    signal = ema(length, "macd", "macd_signal", first=slow - 1)
+    return Indicator(
+        outputs=["macd_signal", "macd_hist"],
+        recurrences=signal.recurrences,
+        finish=signal.finish | {"macd_hist": F.col("macd") - F.col("macd_signal")},
+        temps=signal.temps,
+    )
+
+
+def _price_range(n: int) -> dict[str, Callable[[WindowSpec], Column]]:
+    """Highest high and lowest low of the last n bars; null while fewer exist."""
+    return {
+        f"_hh_{n}": lambda w: F.when(_i() >= n - 1, F.max("high").over(w.rowsBetween(1 - n, 0))),
+        f"_ll_{n}": lambda w: F.when(_i() >= n - 1, F.min("low").over(w.rowsBetween(1 - n, 0))),
+    }
+
+
+def williams_r(length: int = 14, name: str = "williams_r") -> Indicator:
+    """Williams %R: how far the close lies below the highest high, from 0 to -100; null without a range."""
+    n = int(length)
+    hh, ll = F.col(f"_hh_{n}"), F.col(f"_ll_{n}")
+    return Indicator(
+        outputs=[name], back=n - 1, window=_price_range(n),
+        finish={name: F.try_divide(-100.0 * (hh - F.col("close")), hh - ll)}, temps=[f"_hh_{n}", f"_ll_{n}"],
+    )
+
+
+def stochastic(length: int = 14, smooth: int = 3) -> Indicator:
+    """Slow stochastic: the close's place in the range of n bars, averaged once (k) and twice (d).
+
+    Null unless all bars and ranges that an average needs exist.
+    """
+    n, m = int(length), int(smooth)
+    hh, ll = F.col(f"_hh_{n}"), F.col(f"_ll_{n}")
+
+    def mean(col: str) -> Callable[[WindowSpec], Column]:
+        def build(w: WindowSpec) -> Column:
+            last = w.rowsBetween(1 - m, 0)
+            return F.when(F.count(col).over(last) == m, F.avg(col).over(last))
+        return build
+
+    window = _price_range(n) | {
+        "_stoch": lambda w: F.try_divide(100.0 * (F.col("close") - ll), hh - ll),
+        "stoch_k": mean("_stoch"),
+        "stoch_d": mean("stoch_k"),
+    }
+    return Indicator(outputs=["stoch_k", "stoch_d"], back=n - 1 + 2 * (m - 1), window=window,
+                     temps=[f"_hh_{n}", f"_ll_{n}", "_stoch"])
+
+
+def cci(length: int = 14, name: str = "cci") -> Indicator:
+    """Commodity channel index: the typical price's distance from its mean, in 0.015 mean distances.
+
+    Null while fewer than n bars exist and where all their typical prices are equal.
+    """
+    n = int(length)
+    p, mean = F.col("_typical"), F.col(f"_cci_mean_{n}")
+
+    def build(w: WindowSpec) -> Column:
+        last = w.rowsBetween(1 - n, 0)
+        spread = F.aggregate(F.collect_list(p).over(last), F.lit(0.0), lambda total, x: total + F.abs(x - mean)) / n
+        return F.when((_i() >= n - 1) & (F.min(p).over(last) < F.max(p).over(last)), (p - mean) / (0.015 * spread))
+
+    return Indicator(
+        outputs=[name], back=n - 1,
+        prepare={"_typical": (F.col("high") + F.col("low") + F.col("close")) / 3},
+        window={f"_cci_mean_{n}": lambda w: F.avg(p).over(w.rowsBetween(1 - n, 0)), name: build},
+        temps=["_typical", f"_cci_mean_{n}"],
+    )
+
+
+def directional(length: int = 14) -> Indicator:
+    """Wilder's directional indicators: smoothed upward and downward moves in percent of the average true range."""
+    n = int(length)
+    base = atr(n, "_di_atr", "_di_tr")
+    range_ = F.col("_di_atr")
+
+    def moves(w: WindowSpec) -> tuple[Column, Column]:
+        return F.col("high") - F.lag("high").over(w), F.lag("low").over(w) - F.col("low")
+
+    def move(own: int) -> Callable[[WindowSpec], Column]:
+        def build(w: WindowSpec) -> Column:
+            x, other = moves(w)[own], moves(w)[1 - own]
+            return F.when((x > other) & (x > 0), x).otherwise(0.0)
+        return build
+
+    share = lambda raw: F.when(range_ == 0, 0.0).when(_i() >= n, 100.0 * F.col(raw) / range_)
+    return Indicator(
+        outputs=["plus_di", "minus_di"],
+        back=1,
+        window=base.window | {"_up_move": move(0), "_down_move": move(1)},
+        recurrences=[*base.recurrences, wilder("_rec_up", F.col("_up_move"), n), wilder("_rec_down", F.col("_down_move"), n)],
+        finish=base.finish | {"plus_di": share("_rec_up"), "minus_di": share("_rec_down")},
+        temps=[*base.temps, "_di_atr", "_up_move", "_down_move", "_rec_up", "_rec_down"],
+    )
+
+
+def adx(length: int = 14) -> Indicator:
+    """Average directional index of ``plus_di`` and ``minus_di``, columns of the series by now."""
+    n = int(length)
+    plus, minus = F.col("plus_di"), F.col("minus_di")
+    dx = F.when(plus + minus == 0, 0.0).otherwise(100.0 * F.abs(plus - minus) / (plus + minus))
+    return Indicator(
+        outputs=["adx"], prepare={"_dx": dx}, recurrences=[wilder("_rec_adx", F.col("_dx"), n, first=n - 1)],
+        finish={"adx": F.when(_i() >= 2 * n - 1, F.col("_rec_adx"))}, temps=["_dx", "_rec_adx"],
+    )
+
+
 def balance_of_power(name: str = "bop") -> Indicator:
     """(close - open) / (high - low); null for a bar with no range."""
     return Indicator(

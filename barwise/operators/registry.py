@@ -81,3 +81,5 @@ register_indicator("atr", "hlc", lambda length, name=None: ind.atr(length, name=
 register_indicator("true_range", "hlc", lambda length=None, name=None: ind.true_range(name or "true_range"))
 register_indicator("bop", "ohlc", lambda length=None, name=None: ind.balance_of_power(name or "bop"))
 register_indicator("doji", "ohlc", lambda length=None, name=None: ind.doji(name=name or "doji"))
+register_indicator("williams_r", "hlc", lambda length=14, name=None: ind.williams_r(length, name or f"williams_r_{length}"))
+register_indicator("cci", "hlc", lambda length=14, name=None: ind.cci(length, name or f"cci_{length}"))

@@ -8,7 +8,7 @@ from barwise.operators import indicators as ind
 from barwise.operators.registry import indicator_grid as grid
 from barwise.operators.registry import indicator_sweep as sweep
 from barwise.plans.common import rates_bars, rows
-from barwise.session import job_dir
+from barwise.session import job_dir, materialize
 
 EMA_LENGTHS = (12, 21, 50, 90, 100, 180, 200)
 ATR_LENGTHS = (7, 14, 21)
@@ -131,3 +131,21 @@ def registry_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = [lookup(name)[1](**params, name=col) for name, params, col in wanted]
     out = ind.add_indicators(bars, specs, rows=rows(spark))
     return out.select(*KEYS, *[col for _, _, col in wanted])
+
+
+def _in_turn(spark: SparkSession, data_dir: str, first: list[ind.Indicator], then: list[ind.Indicator]) -> DataFrame:
+    """Indicators of bars, then indicators of those; the first ones are stored, as the others read them twice."""
+    staged = materialize(ind.add_indicators(rates_bars(spark, data_dir), first, rows=rows(spark)))
+    out = ind.add_indicators(staged, then, rows=rows(spark))
+    return out.select(*KEYS, *[o for s in [*first, *then] for o in s.outputs])
+
+
+def oscillator_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MACD (12, 26, 9), slow stochastic, commodity channel index and Williams %R (14 bars) for every bar."""
+    out = _in_turn(spark, data_dir, [ind.macd(), ind.stochastic(), ind.cci(), ind.williams_r()], [ind.macd_signal()])
+    return out.select(*KEYS, "macd", "macd_signal", "macd_hist", "stoch_k", "stoch_d", "cci", "williams_r")
+
+
+def directional_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directional indicators and average directional index of 14 bars, to tell trends from sideways markets."""
+    return _in_turn(spark, data_dir, [ind.directional()], [ind.adx()])

@@ -54,6 +54,13 @@ def labels_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_touch_labels(spark, data_dir)
 
 
+def labels_first_touch_with_entry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-touch label when the entry bar's own range counts too, for entries that are open while their bar runs."""
+    bars = rates_bars(spark, data_dir)
+    rules = {"label": first_touch_rule(h=HORIZON + 1)}  # the path holds the entry bar as well
+    return L.label_anchors(bars, HORIZON, rules, rows=rows(spark), include_entry=True).select(*KEYS, "label")
+
+
 def labels_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last-touch barrier label (the sample builders' rule) of every complete bar."""
     return _labelled(spark, data_dir, {"label": last_touch_rule()}).select(*KEYS, "label")

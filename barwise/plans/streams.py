@@ -39,6 +39,14 @@ def stream_tick_bars(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return read_batches(spark, f"{base}/bars").select("symbol", "ts", "open", "high", "low", "close", "ticks")
 
 
+def stream_resample_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hourly bid bars emitted once each after they close (one hour lateness)."""
+    prepare(spark)
+    base = out_dir or fresh_dir(spark, "stream_resample_hourly")
+    run_tick_bars(spark, data_dir, base, every="1 hour", lateness="1 hour")
+    return read_batches(spark, f"{base}/bars").select("symbol", "ts", "open", "high", "low", "close", "ticks")
+
+
 def feature_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-symbol min and max of the indicator log returns over the whole clean series."""
     frame = live_indicator_frame(rates_bars(spark, data_dir), rows(spark))

@@ -88,10 +88,10 @@ def tick_bar_stream(ticks: DataFrame, every: str = "15 minutes", lateness: str =
 
 
 def run_tick_bars(spark: SparkSession, data_dir: str, out_dir: str, max_files: int | None = None,
-                  available_now: bool = True):
+                  available_now: bool = True, every: str = "15 minutes", lateness: str = "10 minutes"):
     """Start (and with ``available_now`` finish) the closed-bar stream over the tick table."""
     ticks = read_stream(spark, data_dir, "ticks", max_files)
-    q = (tick_bar_stream(ticks).writeStream.outputMode("append")
+    q = (tick_bar_stream(ticks, every, lateness).writeStream.outputMode("append")
          .foreachBatch(batch_writer(f"{out_dir}/bars"))
          .option("checkpointLocation", f"{out_dir}/_checkpoints/bars"))
     if available_now:
