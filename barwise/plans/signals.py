@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from barwise.operators import indicators as ind
 from barwise.operators import labels as L
 from barwise.operators import signals as S
-from barwise.operators.sequences import lookback
-from barwise.operators.series import LEN, POS
+from barwise.operators.series import LEN, POS, windowed
 from barwise.plans.common import rates_bars, rows
 from barwise.session import materialize
 
@@ -21,29 +20,10 @@ TRADE_HORIZON = 15  # bars i+1 .. i+14 are tested
 SAMPLE_BACK = 20
 
 
-def _signal_bars(spark: SparkSession, data_dir: str, with_sequences: bool = False) -> DataFrame:
-    """Bars with the 200-bar EMA, both band pairs and the trade path."""
-    bars = rates_bars(spark, data_dir)
-    fut = ind.Indicator(
-        outputs=["future"],
-        fwd=TRADE_HORIZON - 1,
-        window={"future": lambda w: F.collect_list(F.struct("high", "low")).over(
-            w.rowsBetween(1, TRADE_HORIZON - 1))},
-    )
-    specs = [ind.ema(200)] + [ind.bollinger(b, 2.0) for b in BANDS] + [fut]
-    out = ind.add_indicators(bars, specs, rows=rows(spark))
-    if with_sequences:
-        seqs = {
-            f"x_{b}": ["close", "ema_200", f"bb_upper_{b}", f"bb_lower_{b}"] for b in BANDS
-        }
-        out = lookback(out, seqs, SAMPLE_BACK, include_current=True, rows=rows(spark))
-    return out
-
-
-def _stored_signal_bars(spark: SparkSession, data_dir: str, with_sequences: bool = False) -> DataFrame:
-    """Signal bars written once: debouncing reads them twice (the slim
-    position table and the full rows it keeps)."""
-    return materialize(_signal_bars(spark, data_dir, with_sequences))
+def _signal_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars with the 200-bar EMA and both band pairs."""
+    specs = [ind.ema(200)] + [ind.bollinger(b, 2.0) for b in BANDS]
+    return ind.add_indicators(rates_bars(spark, data_dir), specs, rows=rows(spark))
 
 
 def band_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,34 +31,48 @@ def band_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.band_signals(_signal_bars(spark, data_dir), BANDS).select("symbol", "ts", "band", "side", POS)
 
 
-def _kept(spark: SparkSession, data_dir: str, with_sequences: bool = False) -> DataFrame:
-    bars = _stored_signal_bars(spark, data_dir, with_sequences)
-    carry = ["close", "high", "low", LEN, "future"] + ([f"x_{b}" for b in BANDS] if with_sequences else [])
-    return S.debounce(S.band_signals(bars, BANDS, keep=carry), GAP, rows=rows(spark))
+def _kept(bars: DataFrame) -> DataFrame:
+    """Debounced signals with their bar's prices; ``bars`` is stored, as debouncing reads it twice."""
+    signals = S.band_signals(bars, BANDS, keep=["close", "high", "low", LEN])
+    return S.debounce(signals, GAP, rows=rows(bars.sparkSession))
 
 
 def debounced_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Band signals thinned to more than three bars apart per symbol, band and side."""
-    return _kept(spark, data_dir).select("symbol", "ts", "band", "side", POS)
+    return _kept(materialize(_signal_bars(spark, data_dir))).select("symbol", "ts", "band", "side", POS)
 
 
-def _bracketed(spark: SparkSession, data_dir: str, with_sequences: bool = False) -> DataFrame:
-    kept = _kept(spark, data_dir, with_sequences)
+def _bracketed(bars: DataFrame) -> DataFrame:
     stop = S.adaptive_stop(F.col("side"), F.col("high"), F.col("low"), F.col("close"))
-    return kept.withColumn("stop", stop).withColumn(
+    return _kept(bars).withColumn("stop", stop).withColumn(
         "target", S.reward_for_band(F.col("band"), REWARDS) * F.col("stop"))
 
 
 def adaptive_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop and target of each kept signal from its bar's own range."""
-    return _bracketed(spark, data_dir).select("symbol", "ts", "band", "side", "stop", "target")
+    bars = materialize(_signal_bars(spark, data_dir))
+    return _bracketed(bars).select("symbol", "ts", "band", "side", "stop", "target")
 
 
 def _outcomes(spark: SparkSession, data_dir: str, with_sequences: bool = False) -> DataFrame:
-    out = _bracketed(spark, data_dir, with_sequences).filter(F.col(POS) + TRADE_HORIZON < F.col(LEN))
+    """Kept signals with a full horizon and their trade's outcome; with look-back matrices if asked.
+
+    Signals are chosen on slim rows and laid on their bars; price paths and
+    matrices are then built and at once dropped for all bars without a signal.
+    """
+    bars = materialize(_signal_bars(spark, data_dir))
+    signals = _bracketed(bars).filter(F.col(POS) + TRADE_HORIZON < F.col(LEN)).groupBy("symbol", POS).agg(
+        F.collect_list(F.struct("band", "side", "stop", "target")).alias("signals"))  # one a band at most
+    columns = {"future": lambda w: F.collect_list(F.struct("high", "low")).over(w.rowsBetween(1, TRADE_HORIZON - 1))}
+    if with_sequences:
+        for b in BANDS:
+            columns[f"x_{b}"] = lambda w, b=b: F.collect_list(
+                F.array("close", "ema_200", f"bb_upper_{b}", f"bb_lower_{b}")).over(w.rowsBetween(-SAMPLE_BACK, 0))
+    paths = windowed(bars.join(signals, ["symbol", POS], "left"), columns, back=SAMPLE_BACK * with_sequences,
+                     fwd=TRADE_HORIZON - 1, rows=rows(spark)).filter(F.col("signals").isNotNull())
     outcome = L.signal_trade_outcome(
         F.col("side"), F.col("close"), F.col("future"), F.col("stop"), F.col("target"), TRADE_HORIZON)
-    return out.withColumn("outcome", outcome)
+    return paths.select("symbol", "ts", POS, "close", *columns, F.inline("signals")).withColumn("outcome", outcome)
 
 
 def signal_trade_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,12 +73,13 @@ def test_clean_ticks_stream_equals_batch(spark, sf0001, work, newest_first):
     assert got.exceptAll(want.select(*got.columns)).count() == 0
 
 
-def test_tick_bars_stream_emits_closed_bars_once(spark, sf0001, work):
-    data, out = _restartable(sf0001, "ticks", work, lambda d, o: run_tick_bars(spark, d, o, max_files=1))
+@pytest.mark.parametrize("every, lateness, seconds", [("15 minutes", "10 minutes", 900), ("1 hour", "1 hour", 3600)])
+def test_tick_bars_stream_emits_closed_bars_once(spark, sf0001, work, every, lateness, seconds):
+    data, out = _restartable(sf0001, "ticks", work, lambda d, o: run_tick_bars(spark, d, o, max_files=1, every=every, lateness=lateness))
     got = read_batches(spark, f"{out}/bars").collect()
     keys = [(r.symbol, r.ts) for r in got]
     assert len(keys) == len(set(keys)), "a bar was emitted twice"
-    want = {(r.symbol, r.ts): tuple(r) for r in labels.resample_ticks(spark, sf0001).collect()}
+    want = {(r.symbol, r.ts): tuple(r) for r in labels.resample_ticks(spark, sf0001, seconds).collect()}
     same = sum(1 for r in got if want.get((r.symbol, r.ts)) == tuple(r))
     # bars holding late ticks may differ; everything else must be identical
     assert same >= 0.95 * len(got) and len(got) >= 0.9 * len(want)
