@@ -35,19 +35,24 @@ _STRIP = bytes(range(33, 48)) + b":;<=>?@[\\]^_`{|}~"
 def word_code(word: bytes) -> int:
     """Hash of the bare word, with marks: could be a name, is a number, is a unit, ends a sentence."""
     bare = word.strip(_STRIP)
-    low = bare.lower()
+    text = bare.decode(errors="replace")
+    low = text.casefold().encode()
     marks = 8 * word.rstrip(b"\"')*#$%&").endswith((b".", b"!", b"?", b":"))
     if _NUMBER.match(bare):
         marks |= 2
     elif low in UNITS:
         marks |= 4
-    elif bare[:1].isupper() and bare[1:].islower():
+    elif text[:1].isupper() and text[1:].islower():
         marks |= 1
     return hash_word(low) & ~15 | marks
 
 
 def windows(texts: pa.Array, codes: Remembered, size: int = WINDOW) -> tuple[np.ndarray, ...]:
-    """Of every window of template words: its text, position, hash and slot mask."""
+    """How many windows each text has; of every window of template words, its text, position, hash and slot mask.
+
+    Windows with names come twice: with the names as words, which also finds
+    copies in capitals or small letters, and with slots in their place.
+    """
     values, counts = coded((t.split() for t in text_bytes(texts)), codes)
     text_of = np.repeat(np.arange(len(texts)), counts)
     starts = np.cumsum(counts) - counts
@@ -55,30 +60,35 @@ def windows(texts: pa.Array, codes: Remembered, size: int = WINDOW) -> tuple[np.
     inside = np.ones(len(values), bool)
     inside[1:] = (values[:-1] & ENDS) == 0
     inside[starts[counts > 0]] = False
-    kind = np.where(values & NUMBER, 1, np.where(values & UNIT, 2, np.where((values & NAME > 0) & inside, 3, 0))).astype(np.uint64)
-    template = np.where(kind > 0, kind, values & ~_MARKS)
     n = len(values) - size + 1
     if n <= 0:
         empty = np.empty(0, np.int64)
-        return empty, empty, np.empty(0, np.uint64), empty
-    hashes, slots = np.zeros(n, np.uint64), np.zeros(n, np.int64)
-    for k in range(size):
-        hashes = (hashes ^ template[k:k + n]) * np.uint64(0x9E3779B97F4A7C15)
-        hashes ^= hashes >> np.uint64(29)
-        slots |= (kind[k:k + n] > 0).astype(np.int64) << k
+        return np.zeros(len(texts), np.int64), empty, empty, np.empty(0, np.uint64), empty
     whole = np.flatnonzero(text_of[:n] == text_of[size - 1:])
-    return text_of[whole], whole - starts[text_of[whole]], hashes[whole], slots[whole]
+    plain = np.where(values & NUMBER, 1, np.where(values & UNIT, 2, 0)).astype(np.uint64)
+    found, last = [], None
+    for kind in (plain, np.where((values & NAME > 0) & inside, np.uint64(3), plain)):
+        template = np.where(kind > 0, kind, values & ~_MARKS)
+        hashes, slots = np.zeros(n, np.uint64), np.zeros(n, np.int64)
+        for k in range(size):
+            hashes = (hashes ^ template[k:k + n]) * np.uint64(0x9E3779B97F4A7C15)
+            hashes ^= hashes >> np.uint64(29)
+            slots |= (kind[k:k + n] > 0).astype(np.int64) << k
+        new = whole if last is None else whole[slots[whole] != last[whole]]
+        found.append((text_of[new], new - starts[text_of[new]], hashes[new], slots[new]))
+        last = slots
+    return np.maximum(counts - size + 1, 0), *map(np.concatenate, zip(*found, strict=True))
 
 
 def _fillings(texts: pa.Array, text_of: np.ndarray, positions: np.ndarray, slots: np.ndarray) -> list[list[str]]:
-    """The words in the slots of each window; windows of one text lie together."""
+    """The words in the slots of each window; a text is split anew where its windows do not lie together."""
     found: list[list[str]] = [[] for _ in slots]
     last, words = -1, []
     for row in np.flatnonzero(slots).tolist():
         if text_of[row] != last:
             last = text_of[row]
             words = texts[int(last)].as_py().encode().split()
-        found[row] = [words[positions[row] + k].strip(_STRIP).lower().decode(errors="replace") for k in range(WINDOW) if slots[row] >> k & 1]
+        found[row] = [words[positions[row] + k].strip(_STRIP).decode(errors="replace").casefold() for k in range(WINDOW) if slots[row] >> k & 1]
     return found
 
 
@@ -92,8 +102,7 @@ def template_windows(texts: DataFrame, key: str, sieve=None) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = Remembered(word_code)
         for batch in chain.from_iterable(map(slices, batches)):
-            text_of, positions, hashes, slots = windows(batch.column("text"), codes)
-            counts = np.bincount(text_of, minlength=batch.num_rows)
+            counts, text_of, positions, hashes, slots = windows(batch.column("text"), codes)
             if sieve is not None:
                 bits = hashes % np.uint64(SIEVE_BITS)
                 kept = np.flatnonzero(sieve.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1)
