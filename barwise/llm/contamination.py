@@ -3,7 +3,7 @@
 Texts become templates: numbers, names and units give way to typed
 placeholders. Windows of template words of the documents are joined with those
 of the benchmark by hash; a match stands if enough of the item's windows are
-found and each of its slots is filled by one value throughout.
+found in occurrences that fill each of its slots by one value throughout.
 """
 
 from __future__ import annotations
@@ -131,9 +131,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least_share: f
 
     ``share`` is the part of the item's template windows found in the document,
     at least ``least_share``; ``first_word`` is where the first one starts;
-    ``slots_changed`` counts slots filled otherwise than in the item. A match
-    falls if one value of the item stands for several in the document. Repeated
-    rows and rows of one id count as one document. Items of fewer than eight
+    ``slots_changed`` counts slots filled otherwise than in the item. An
+    occurrence does not count if one value of the item stands for several in
+    it; several occurrences may differ. Repeated rows and rows of one id count as one document. Items of fewer than eight
     words, null and empty texts match nothing; other columns are ignored.
     """
     spark = docs.sparkSession
@@ -144,13 +144,15 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least_share: f
         items.unpersist()
     item = items.select("item_id", "hash", F.col("position").alias("at"), F.col("windows").alias("all"), F.col("fillings").alias("own"))
     found = template_windows(docs, "doc_id", sieve).join(item, "hash")
-    pairs = F.arrays_zip("own", "fillings")
-    matches = found.groupBy("doc_id", "item_id").agg(
-        (F.count_distinct("at") / F.max("all")).alias("share"), F.min("position").alias("first_word"),
-        F.array_distinct(F.flatten(F.collect_set(F.when(F.size("own") > 0, pairs)))).alias("slots"))
-    return matches.filter(F.col("share") >= least_share).withColumns({
-        "slot_values": F.size(F.array_distinct(F.col("slots.own"))), "slot_pairs": F.size("slots"),
-    }).filter("slot_values = slot_pairs").select(
+    # Windows of one occurrence lie as far apart in the document as in the item.
+    occurrences = found.groupBy("doc_id", "item_id", (F.col("position") - F.col("at")).alias("shift")).agg(
+        F.max("all").alias("all"), F.collect_set("at").alias("at"),
+        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("own", "fillings")))).alias("slots"))
+    matches = occurrences.filter(F.size(F.array_distinct("slots.own")) == F.size("slots")).groupBy("doc_id", "item_id").agg(
+        (F.size(F.array_distinct(F.flatten(F.collect_list("at")))) / F.max("all")).alias("share"),
+        F.min(F.col("shift") + F.array_min("at")).alias("first_word"),
+        F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
+    return matches.filter(F.col("share") >= least_share).select(
         "doc_id", "item_id", "share", "first_word",
         F.size(F.filter("slots", lambda s: s["own"] != s["fillings"])).alias("slots_changed"))
 
