@@ -14,7 +14,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm.text import Remembered, coded, hash_word, slices, table, text_bytes
@@ -29,6 +29,7 @@ _NUMBER = re.compile(rb"[+-]?[$]?[0-9][0-9.,:/]*%?$")
 # Marks in the lowest bits of a word's code.
 NAME, NUMBER, UNIT, ENDS = (np.uint64(1 << k) for k in range(4))
 _MARKS = np.uint64(15)
+FILLINGS = pa.list_(pa.struct([("word", pa.string()), ("unsure", pa.bool_())]))
 _STRIP = bytes(range(33, 48)) + b":;<=>?@[\\]^_`{|}~"
 
 
@@ -48,26 +49,29 @@ def word_code(word: bytes) -> int:
 
 
 def windows(texts: pa.Array, codes: Remembered, size: int = WINDOW) -> tuple[np.ndarray, ...]:
-    """How many windows each text has; of every window of template words, its text, position, hash and slot mask.
+    """How many windows each text has; of every window of template words, its text, position, hash and slot masks.
 
-    Windows with names come twice: with the names as words, which also finds
-    copies in capitals or small letters, and with slots in their place.
+    Windows with capitals come up to three times: with all names as words, which
+    also finds copies in capitals or small letters; with slots for capitals
+    inside sentences; and with slots for those at the start of sentences too,
+    which may be names or not. The second mask has the latter slots only.
     """
     values, counts = coded((t.split() for t in text_bytes(texts)), codes)
     text_of = np.repeat(np.arange(len(texts)), counts)
     starts = np.cumsum(counts) - counts
-    # A capital is a name's only inside a sentence.
+    # Inside a sentence a capital is a name's; at its start it may be any word's.
     inside = np.ones(len(values), bool)
     inside[1:] = (values[:-1] & ENDS) == 0
     inside[starts[counts > 0]] = False
     n = len(values) - size + 1
     if n <= 0:
         empty = np.empty(0, np.int64)
-        return np.zeros(len(texts), np.int64), empty, empty, np.empty(0, np.uint64), empty
+        return np.zeros(len(texts), np.int64), empty, empty, np.empty(0, np.uint64), empty, empty
     whole = np.flatnonzero(text_of[:n] == text_of[size - 1:])
     plain = np.where(values & NUMBER, 1, np.where(values & UNIT, 2, 0)).astype(np.uint64)
+    capital = values & NAME > 0
     found, last = [], None
-    for kind in (plain, np.where((values & NAME > 0) & inside, np.uint64(3), plain)):
+    for kind in (plain, np.where(capital & inside, np.uint64(3), plain), np.where(capital, np.uint64(3), plain)):
         template = np.where(kind > 0, kind, values & ~_MARKS)
         hashes, slots = np.zeros(n, np.uint64), np.zeros(n, np.int64)
         for k in range(size):
@@ -75,20 +79,22 @@ def windows(texts: pa.Array, codes: Remembered, size: int = WINDOW) -> tuple[np.
             hashes ^= hashes >> np.uint64(29)
             slots |= (kind[k:k + n] > 0).astype(np.int64) << k
         new = whole if last is None else whole[slots[whole] != last[whole]]
-        found.append((text_of[new], new - starts[text_of[new]], hashes[new], slots[new]))
+        unsure = slots[new] & ~last[new] if len(found) == 2 else np.zeros(len(new), np.int64)
+        found.append((text_of[new], new - starts[text_of[new]], hashes[new], slots[new], unsure))
         last = slots
     return np.maximum(counts - size + 1, 0), *map(np.concatenate, zip(*found, strict=True))
 
 
-def _fillings(texts: pa.Array, text_of: np.ndarray, positions: np.ndarray, slots: np.ndarray) -> list[list[str]]:
-    """The words in the slots of each window; a text is split anew where its windows do not lie together."""
-    found: list[list[str]] = [[] for _ in slots]
+def _fillings(texts: pa.Array, text_of: np.ndarray, positions: np.ndarray, slots: np.ndarray, unsure: np.ndarray) -> list[list[dict]]:
+    """The words in the slots of each window, and whether they may be no names; a text is split anew where its windows do not lie together."""
+    found: list[list[dict]] = [[] for _ in slots]
     last, words = -1, []
     for row in np.flatnonzero(slots).tolist():
         if text_of[row] != last:
             last = text_of[row]
             words = texts[int(last)].as_py().encode().split()
-        found[row] = [words[positions[row] + k].strip(_STRIP).decode(errors="replace").casefold() for k in range(WINDOW) if slots[row] >> k & 1]
+        found[row] = [{"word": words[positions[row] + k].strip(_STRIP).decode(errors="replace").casefold(), "unsure": bool(unsure[row] >> k & 1)}
+                      for k in range(WINDOW) if slots[row] >> k & 1]
     return found
 
 
@@ -102,18 +108,18 @@ def template_windows(texts: DataFrame, key: str, sieve=None) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = Remembered(word_code)
         for batch in chain.from_iterable(map(slices, batches)):
-            counts, text_of, positions, hashes, slots = windows(batch.column("text"), codes)
+            counts, text_of, positions, hashes, slots, unsure = windows(batch.column("text"), codes)
             if sieve is not None:
                 bits = hashes % np.uint64(SIEVE_BITS)
                 kept = np.flatnonzero(sieve.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1)
-                text_of, positions, hashes, slots = (x[kept] for x in (text_of, positions, hashes, slots))
+                text_of, positions, hashes, slots, unsure = (x[kept] for x in (text_of, positions, hashes, slots, unsure))
             yield pa.record_batch([batch.column(key).take(pa.array(text_of)), pa.array(positions), pa.array(counts[text_of]),
                                    pa.array(hashes.view(np.int64)),
-                                   pa.array(_fillings(batch.column("text"), text_of, positions, slots), pa.list_(pa.string()))],
+                                   pa.array(_fillings(batch.column("text"), text_of, positions, slots, unsure), FILLINGS)],
                                   names=[key, "position", "windows", "hash", "fillings"])
 
     return texts.select(key, "text").mapInArrow(
-        find, f"{key} {texts.schema[key].dataType.simpleString()}, position long, windows long, hash long, fillings array<string>")
+        find, f"{key} {texts.schema[key].dataType.simpleString()}, position long, windows long, hash long, fillings array<struct<word string, unsure boolean>>")
 
 
 def _sieve(windows_: DataFrame) -> np.ndarray:
@@ -126,6 +132,24 @@ def _sieve(windows_: DataFrame) -> np.ndarray:
     return sieve.view(np.uint8)
 
 
+def _pairs(slots: Column) -> Column:
+    """The different pairs of an item's word and the document's."""
+    return F.array_distinct(F.transform(slots, lambda s: F.struct(s["own"].alias("own"), s["word"].alias("word"))))
+
+
+def _consistent(windows_: Column) -> Column:
+    """Windows of an occurrence that count: none if a value of the item stands for several.
+
+    Words at the start of sentences may be no names. Where one of them stands for
+    several, only the windows in which it was exchanged fall.
+    """
+    slots = F.flatten(F.transform(windows_, lambda w: w["slots"]))
+    sure, pairs = _pairs(F.filter(slots, lambda s: ~s["unsure"])), _pairs(slots)
+    torn = F.transform(F.filter(pairs, lambda p: F.exists(pairs, lambda q: (q["own"] == p["own"]) & (q["word"] != p["word"]))), lambda p: p["own"])
+    kept = F.filter(windows_, lambda w: ~F.exists(w["slots"], lambda s: s["unsure"] & (s["own"] != s["word"]) & F.array_contains(torn, s["own"])))
+    return F.when(F.size(F.array_distinct(F.transform(sure, lambda p: p["own"]))) == F.size(sure), kept)
+
+
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5) -> DataFrame:
     """Matches of documents and benchmark items: doc_id, item_id, share, first_word, slots_changed.
 
@@ -133,7 +157,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least_share: f
     at least ``least_share``; ``first_word`` is where the first one starts;
     ``slots_changed`` counts slots filled otherwise than in the item. An
     occurrence does not count if one value of the item stands for several in
-    it; several occurrences may differ. Repeated rows and rows of one id count as one document. Items of fewer than eight
+    it; several occurrences may differ. Words at the start of sentences may be
+    names: where one stands for several, only the windows with it fall. Repeated rows and rows of one id count as one document. Items of fewer than eight
     words, null and empty texts match nothing; other columns are ignored.
     """
     spark = docs.sparkSession
@@ -144,17 +169,18 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least_share: f
         items.unpersist()
     item = items.select("item_id", "hash", F.col("position").alias("at"), F.col("windows").alias("all"), F.col("fillings").alias("own"))
     found = template_windows(docs, "doc_id", sieve).join(item, "hash")
+    slots = F.zip_with("own", "fillings", lambda a, b: F.struct(
+        a["word"].alias("own"), b["word"].alias("word"), (a["unsure"] | b["unsure"]).alias("unsure")))
     # Windows of one occurrence lie as far apart in the document as in the item.
     occurrences = found.groupBy("doc_id", "item_id", (F.col("position") - F.col("at")).alias("shift")).agg(
-        F.max("all").alias("all"), F.collect_set("at").alias("at"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("own", "fillings")))).alias("slots"))
-    matches = occurrences.filter(F.size(F.array_distinct("slots.own")) == F.size("slots")).groupBy("doc_id", "item_id").agg(
-        (F.size(F.array_distinct(F.flatten(F.collect_list("at")))) / F.max("all")).alias("share"),
-        F.min(F.col("shift") + F.array_min("at")).alias("first_word"),
-        F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
+        F.max("all").alias("all"), F.collect_set(F.struct("at", slots.alias("slots"))).alias("windows"))
+    matches = occurrences.withColumn("windows", _consistent(F.col("windows"))).filter(F.size("windows") > 0).groupBy("doc_id", "item_id").agg(
+        (F.size(F.array_distinct(F.flatten(F.collect_list("windows.at")))) / F.max("all")).alias("share"),
+        F.min(F.col("shift") + F.array_min("windows.at")).alias("first_word"),
+        _pairs(F.flatten(F.flatten(F.collect_list("windows.slots")))).alias("slots"))
     return matches.filter(F.col("share") >= least_share).select(
         "doc_id", "item_id", "share", "first_word",
-        F.size(F.filter("slots", lambda s: s["own"] != s["fillings"])).alias("slots_changed"))
+        F.size(F.filter("slots", lambda s: s["own"] != s["word"])).alias("slots_changed"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
