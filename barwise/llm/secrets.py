@@ -24,6 +24,7 @@ class Rule:
     """What leads up to a secret, the signs it consists of, and how many it has at least.
 
     A span is as long as its signs go on; shorter ones are dropped afterwards.
+    ``rest`` is an expression for what else belongs to it, however long.
     """
 
     kind: str
@@ -31,15 +32,20 @@ class Rule:
     signs: str
     least: int
     either_case: bool = False
+    rest: str = ""
 
 
+# After the first line of a key: all up to its last line, or if that is missing, the runs of base64 signs that follow.
+KEY_BODY = (r"""[^-]*+(?:-(?!----)[^-]*+)*+-----END[A-Z\x20]{0,20}\x20PRIVATE\x20KEY-*+"""
+            r"""|(?:\s*+(?:Proc-Type|DEK-Info):[^\n]*+)*+(?:[\s\\"'>,]{1,16}+[A-Za-z0-9+/=]{16,}+)++"""
+            r"""(?:[\s\\"'>,]{1,16}+[A-Za-z0-9+/=]++(?=[\x20\t\r"',]*+(?:[\n\\]|\Z)))?""")
 RULES = (
     Rule("assign", r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", "[A-Za-z0-9+/_.=-]", 6, True),
     Rule("access", "AKIA", "[A-Z0-9]", 16),
     Rule("hex", "", "[0-9a-f]", 24),
     Rule("github", "gh[pousr]_", "[A-Za-z0-9]", 36),
     Rule("slack", "xox[abprs]-", "[A-Za-z0-9-]", 10),
-    Rule("private_key", r"-----BEGIN[A-Z\x20]{0,20}\x20PRIVATE KEY", "-", 5),
+    Rule("private_key", r"-----BEGIN[A-Z\x20]{0,20}\x20PRIVATE KEY", "-", 5, rest=KEY_BODY),
 )
 BASE_KINDS = ("assign", "access", "hex")
 # Segments are cut near these distances, where no secret can go on.
@@ -47,14 +53,14 @@ SEGMENT = 256
 
 
 @cache
-def compiled_rules(rules: tuple[Rule, ...]) -> tuple[Automaton, list[tuple[Rule, re.Pattern]]]:
+def compiled_rules(rules: tuple[Rule, ...]) -> tuple[Automaton, list[tuple[Rule, re.Pattern, re.Pattern]]]:
     """The automaton looks for how secrets begin; the expressions read whole spans.
 
     Runs that several rules count side by side multiply the automaton's states,
     so it counts only as many signs as make a passage worth reading.
     """
     automaton = compile_patterns([(f"{r.lead}{r.signs}{{{min(r.least, 4 if r.lead else 16)}}}", r.either_case) for r in rules])
-    return automaton, [(r, re.compile(f"(?:{r.lead})({r.signs}+)".encode(), re.IGNORECASE * r.either_case)) for r in rules]
+    return automaton, [(r, *(re.compile(e.encode(), re.IGNORECASE * r.either_case) for e in (f"(?:{r.lead})({r.signs}+)", r.rest))) for r in rules]
 
 
 def _segments(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> np.ndarray:
@@ -82,11 +88,15 @@ def find_secrets(texts: pa.Array, compiled: tuple) -> list[list[tuple[int, int,
             text, at, passed = own, int(offsets[own]), 0
         passed, at = passed + chars(at, starts[k]), int(starts[k])
         segment = data[at:ends[k]].tobytes()
-        for number, (rule, expression) in enumerate(expressions):
+        for number, (rule, expression, rest) in enumerate(expressions):
             for m in expression.finditer(segment):
                 if m.end() - m.start(1) >= rule.least:
                     start = passed + chars(at, at + m.start())
-                    found[text].append((start, number, start + m.end() - m.start()))
+                    end = start + m.end() - m.start()
+                    # What else belongs to the secret may go on through many segments.
+                    if rule.rest and (more := rest.match(data, at + m.end(), int(offsets[own + 1]))):
+                        end += chars(*more.span())
+                    found[text].append((start, number, end))
     return [sorted(f) for f in found]
 
 
