@@ -3,7 +3,7 @@
 Addresses and numbers are found by patterns. Around each one, words are judged
 by what the corpus says of them: a word found almost only beside one protected
 value carries nearly all the information that the value itself does. Such words
-are removed, less telling ones generalised. All of it is DataFrame expressions.
+are removed wherever they stand, less telling ones generalised. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ SPANS = "array<struct<start bigint, end bigint, value string>>"
 WORD = r"\p{L}{3,}+"
 
 
-def pattern_spans(text: Column, pattern: str) -> Column:
+def pattern_spans(text: Column, pattern: str | Column) -> Column:
     """(start, end, value) of the pattern's matches: the lengths of matches and of what lies between add up."""
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     zipped = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), value.alias("value"))
@@ -98,6 +98,11 @@ def _contexts(text: Column, reach: int) -> Column:
     return F.flatten(F.transform(F.flatten(F.array(*BASE_KINDS)), sides))
 
 
+def _terms(text: Column) -> Column:
+    """The different words of a text, in small letters."""
+    return F.array_distinct(F.split(F.lower(text), r"[^\p{L}]++"))
+
+
 def telling_terms(mentions: DataFrame, texts: DataFrame, least_contexts: int, general: float, removed: float) -> DataFrame:
     """(value, term, kind) of terms that disclose a value.
 
@@ -109,8 +114,7 @@ def telling_terms(mentions: DataFrame, texts: DataFrame, least_contexts: int, ge
     together = mentions.groupBy("value", "term").agg(
         F.count_distinct("context").alias("contexts"), F.count_distinct("row").alias("both")).filter(F.col("contexts") >= least_contexts)
     values = mentions.groupBy("value").agg(F.count_distinct("row").alias("with_value"))
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]++"))
-    terms = texts.select(F.explode(words).alias("term")).filter(F.length("term") >= 3).groupBy("term").agg(F.count("*").alias("with_term"))
+    terms = texts.select(F.explode(_terms(F.col("text"))).alias("term")).filter(F.length("term") >= 3).groupBy("term").agg(F.count("*").alias("with_term"))
     total = texts.agg(F.count("*").alias("total"))
     information = F.log2(F.col("total") / F.col("with_value"))
     mutual = F.log2(F.col("both") * F.col("total") / (F.col("with_value") * F.greatest("with_term", "both")))
@@ -120,10 +124,24 @@ def telling_terms(mentions: DataFrame, texts: DataFrame, least_contexts: int, ge
             .select("value", "term", F.when(F.col("disclosure") >= removed, REMOVED).otherwise(GENERAL).alias("kind")))
 
 
+def _places(texts: DataFrame, telling: DataFrame) -> DataFrame:
+    """Every place of a telling term in the whole texts: row, terms (kind, start, end)."""
+    # Few words are telling. One that is so for several values is removed if any of them asks for it.
+    kinds = F.broadcast(telling.groupBy("term").agg(F.max("kind").alias("kind")))
+    held = texts.select("row", F.explode(_terms(F.col("text"))).alias("term")).join(kinds, "term").groupBy("row").agg(
+        F.collect_set("term").alias("held"), F.collect_set(F.when(F.col("kind") == REMOVED, F.col("term"))).alias("removed"))
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("held", "|"), F.lit(r")(?!\p{L})"))
+    kind = lambda s: F.when(F.array_contains("removed", F.lower(s["value"])), REMOVED).otherwise(GENERAL)
+    spans = F.transform(pattern_spans(F.col("text"), pattern), lambda s: F.struct(kind(s).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    return texts.join(held, "row").dropDuplicates(["row"]).select("row", F.array_sort(spans).alias("terms"))
+
+
 def find_personal_data(docs: DataFrame, reach: int = 60, least_contexts: int = 3,
                        general: float = 0.7, removed: float = 0.9) -> DataFrame:
     """Per document: doc_id, row, an array of spans for each of ``BASE_KINDS``, and ``terms`` (kind, start, end).
 
+    Words are judged within ``reach`` characters of protected values; telling ones
+    are marked in all texts, except inside of protected values.
     ``row`` is a hash of id and text. Null and empty texts have no spans;
     repeated rows are returned as often as they come; other columns are ignored.
     """
@@ -135,9 +153,10 @@ def find_personal_data(docs: DataFrame, reach: int = 60, least_contexts: int = 3
     found = materialize(found.select("doc_id", "row", *BASE_KINDS, near.alias("near")))
     mentions = materialize(_mentions(found.filter("near is not null").dropDuplicates(["row"]), reach))
     telling = telling_terms(mentions, docs, least_contexts, general, removed)
-    span = F.struct("kind", "start", "end")
-    terms = mentions.join(telling, ["value", "term"]).groupBy("row").agg(F.array_sort(F.collect_set(span)).alias("terms"))
-    return found.drop("near").join(terms, "row", "left")
+    places = _places(docs.select(F.xxhash64("doc_id", "text").alias("row"), "text"), telling)
+    values = F.flatten(F.array(*BASE_KINDS))
+    outside = F.filter("terms", lambda t: ~F.exists(values, lambda v: (v["start"] < t["end"]) & (t["start"] < v["end"])))
+    return found.drop("near").join(places, "row", "left").withColumn("terms", outside)
 
 
 def all_spans(found: DataFrame) -> Column:
