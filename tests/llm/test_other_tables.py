@@ -31,6 +31,15 @@ def test_lines_shared_with_the_nearest_page_go(spark):
         1: "first story", 2: "second story its end", 3: "Welcome alone All rights reserved"}
 
 
+def test_lines_shared_by_a_site_go_from_copies_too(spark):
+    page = lambda line: f"<body><p>Welcome</p><p>{line}</p><p>All rights reserved</p></body>"
+    rows = [(k, f"http://a.example/news/1{k}", page("first story")) for k in range(4)] + [(9, "http://a.example/old", page("second story"))]
+    rows += [(10, None, page("no address"))] * 2
+    got = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.text) for r in got) == [
+        *((k, "first story") for k in range(4)), (9, "second story"), *[(10, "Welcome no address All rights reserved")] * 2]
+
+
 def test_unshared_lines_are_outside_a_longest_common_subsequence():
     def longest(a, b):
         row = [0] * (len(b) + 1)
