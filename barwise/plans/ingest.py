@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.session import fresh_dir, job_dir, prepare
-from barwise.sources.bar_files import parse_bar_lines
+from barwise.sources.bar_files import parse_bar_lines, read_bars_dir
 from barwise.sources.rates import ingest_rates as split_rates
 from barwise.sources.scores import KEY, latest_scores
 from barwise.sources.tables import load
@@ -54,6 +54,20 @@ def ingest_bar_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return spark.read.parquet(f"{base}/bars")
 
 
+def merge_bar_files(spark: SparkSession, folder: str, out_dir: str | None = None, sep: str = ";") -> DataFrame:
+    """All exported bar files below ``folder`` appended into one typed table, one row per readable line.
+
+    Beside the table, a quarantine holds each rejected line with its file and
+    reason, and a report how many lines of each file were accepted, skipped and
+    rejected. A re-run replaces all three.
+    """
+    prepare(spark)
+    base = out_dir or job_dir(spark, "merge_bar_files")
+    for table, name in zip(read_bars_dir(spark, folder, sep), ("bars", "quarantine", "files"), strict=True):
+        _write(table, f"{base}/{name}")
+    return spark.read.parquet(f"{base}/bars")
+
+
 SCORE_COLUMNS = ("symbol", "ts", "model", "p_buy", "p_sell", "p_hold", "scored_at")
 
 

@@ -73,17 +73,6 @@ BARRIER_SETTINGS = StructType([
     StructField("look_back", IntegerType()),
 ])
 
-# Seven positional columns of an exported bar file (date and time as text).
-BAR_CSV = StructType([
-    StructField("date", StringType()),
-    StructField("time", StringType()),
-    StructField("open", DoubleType()),
-    StructField("high", DoubleType()),
-    StructField("low", DoubleType()),
-    StructField("close", DoubleType()),
-    StructField("volume", DoubleType()),
-])
-
 TABLES = {
     "ticks": TICKS,
     "rates": RATES,

@@ -5,7 +5,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from barwise.operators.resample import resample_bars, resample_ticks
-from barwise.sources.bar_files import parse_bar_lines
+from barwise.plans.ingest import merge_bar_files
+from barwise.sources.bar_files import parse_bar_lines, read_bars_dir
 from barwise.sources.rates import ingest_rates
 from barwise.sources.ticks import ingest_ticks
 
@@ -78,15 +79,30 @@ def test_ticks_ingest(spark):
     assert clean.filter(F.col("tick_id") == 1).first().volume is None
 
 
-def test_csv_bar_files_round_trip(spark, tmp_path):
-    from barwise.sources.bar_files import normalize_bars, read_bars_csv, read_bars_dir
-
-    # made-up export files: two .csv files and one that must be skipped
-    (tmp_path / "a.csv").write_text("Date,Time,Open,High,Low,Close,Volume\n2025.01.06,00:00,1.1,1.2,1.0,1.15,10\n")
-    (tmp_path / "b.csv").write_text("Date,Time,Open,High,Low,Close,Volume\n2025.01.06,00:15,1.15,1.3,1.1,1.2,4\n")
-    (tmp_path / "c.txt").write_text("Date,Time,Open,High,Low,Close,Volume\n2025.01.06,00:30,9,9,9,9,9\n")
-    (tmp_path / "semi.csv").write_text("Date;Time;Open;High;Low;Close;Volume\n2025.01.07;12:45;1.0;1.1;0.9;1.05;3\n")
-    merged = read_bars_dir(spark, str(tmp_path))
-    assert sorted(r.file_name for r in merged.collect()) == ["a.csv", "b.csv", "semi.csv"]
-    one = normalize_bars(read_bars_csv(spark, str(tmp_path / "semi.csv"), sep=";", symbol="EURUSD")).collect()
-    assert [(r.symbol, r.ts, r.close) for r in one] == [("EURUSD", datetime(2025, 1, 7, 12, 45), 1.05)]
+def test_folder_of_bar_files(spark, tmp_path):
+    """Made-up export files with the usual damage, in nested folders; some are no .csv files."""
+    head = "Date;Time;Open;High;Low;Close;Volume\r\n"
+    files = {
+        "new one/EURUSD+_M15.csv": head + "2025.01.06;00:00;1.1;1.2;1.0;1.15;10\r\n\r\n2025.01.06;00:00;1.1;1.2;1.0;1.15;10\r\n",
+        "a/b/gbpnok.ck_m15_old.CSV": head + "2025.01.06;00:15;1.15;n/a;1.1;1.2;4\n2025.02.30;00:15;1;1;1;1;1\nnotice: ü;;\n2025.01.06;00:30;1;2;1;2;0;9",
+        "a/empty_M15.csv": "", "a/c_M15.txt": "2025.01.06;00:30;9;9;9;9;9\n", "a/c_M15.csv.bak": "2025.01.06;00:30;9;9;9;9;9\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    out = str(tmp_path / "out")
+    bars = merge_bar_files(spark, str(tmp_path), out).collect()
+    assert [tuple(r) for r in bars] == [("new one/EURUSD+_M15.csv", "EURUSD+", T0, 1.1, 1.2, 1.0, 1.15, 10.0)] * 2
+    bad = spark.read.parquet(f"{out}/quarantine").collect()
+    assert {r.file_name for r in bad} == {"a/b/gbpnok.ck_m15_old.CSV"}
+    assert sorted((r.line, r.reason) for r in bad) == [
+        ("2025.01.06;00:15;1.15;n/a;1.1;1.2;4", "bad_number"), ("2025.01.06;00:30;1;2;1;2;0;9", "field_count"),
+        ("2025.02.30;00:15;1;1;1;1;1", "bad_timestamp"), ("notice: ü;;", "field_count")]
+    counts = {r.file_name[-7:]: (r.lines, r.accepted, r.skipped, r.rejected) for r in spark.read.parquet(f"{out}/files").collect()}
+    assert counts == {"M15.csv": (4, 2, 2, 0), "old.CSV": (5, 0, 1, 4)}
+
+
+def test_comma_separated_bar_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Date,Time,Open,High,Low,Close,Volume\n2025.01.06,00:15,1.1,1.2,1.0,1.15,10\n")
+    bars, quarantine, _ = read_bars_dir(spark, str(tmp_path / "a.csv"), sep=",")
+    assert [(r.symbol, r.ts, r.close) for r in bars.collect()] == [("A", T0 + timedelta(minutes=15), 1.15)] and not quarantine.count()
