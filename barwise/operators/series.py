@@ -150,3 +150,20 @@ def running_max(df: DataFrame, keys: list[str], value: str, name: str, pos: str
         .withColumn(name, F.greatest("_rm_in", "_rm_carry"))
         .drop(blk, "_rm_in", "_rm_carry")
     )
+
+
+def running_extremes(df: DataFrame, cols: list[str], by: str = "symbol", rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Add ``{c}_min`` and ``{c}_max``: the extremes of ``c`` over all rows of the series up to and including each (nulls ignored).
+
+    Each row block is scanned on its own; what came before it is taken from a
+    table of one row per block.
+    """
+    block = "_ex_blk"
+    both = [(c, name, agg, join) for c in cols for name, agg, join in ((f"{c}_min", F.min, F.least), (f"{c}_max", F.max, F.greatest))]
+    staged = df.withColumn(block, F.expr(f"{POS} div {rows}"))
+    before = Window.partitionBy(by).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = staged.groupBy(by, block).agg(*[agg(c).alias(name) for c, name, agg, _ in both])
+    carried = blocks.select(by, block, *[agg(name).over(before).alias(f"_{name}") for _, name, agg, _ in both])
+    inside = Window.partitionBy(by, block).orderBy(POS).rowsBetween(Window.unboundedPreceding, 0)
+    found = staged.withColumns({name: agg(c).over(inside) for c, name, agg, _ in both}).join(carried, [by, block])
+    return found.withColumns({name: join(name, f"_{name}") for _, name, _, join in both}).drop(block, *[f"_{name}" for _, name, _, _ in both])
