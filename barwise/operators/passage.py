@@ -20,11 +20,16 @@ TRADES_AT_ONCE = 500_000
 
 
 class RangeExtremes:
-    """Lowest and highest values of a series over all stretches of 1, 2, 4, ... entries."""
+    """Lowest and highest values of a series over all stretches of 1, 2, 4, ... entries.
 
-    def __init__(self, low: np.ndarray, high: np.ndarray):
+    Searches that look ``reach`` entries ahead at most need no longer stretches;
+    beyond it, they may stop anywhere.
+    """
+
+    def __init__(self, low: np.ndarray, high: np.ndarray, reach: int | None = None):
         self.low, self.high = [low], [high]
-        while (step := 1 << (len(self.low) - 1)) * 2 <= len(low):
+        longest = min(len(low), reach or len(low))
+        while (step := 1 << (len(self.low) - 1)) * 2 <= longest:
             self.low.append(np.minimum(self.low[-1][:-step], self.low[-1][step:]))
             self.high.append(np.maximum(self.high[-1][:-step], self.high[-1][step:]))
 

@@ -9,7 +9,7 @@ from barwise.functions.columns import argmax_class
 from barwise.operators import metrics as M
 from barwise.operators.orders import decide
 from barwise.plans.common import rows
-from barwise.plans.labels import first_touch_labels
+from barwise.plans.labels import rate_labels
 from barwise.session import prepare
 from barwise.sources.scores import latest_scores, with_class_probs
 from barwise.sources.tables import load
@@ -26,7 +26,7 @@ def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def scores_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's latest probabilities beside its first-touch label and argmax class."""
     scores = current_scores(spark, data_dir)
-    labels = first_touch_labels(spark, data_dir)
+    labels = rate_labels(spark, data_dir)
     out = scores.join(labels, ["symbol", "ts"])
     return out.select(*KEY, "p_buy", "p_sell", "p_hold", "label", argmax_class("probs").alias("pred"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions.columns import one_hot
 from barwise.operators import labels as L
+from barwise.operators.barriers import first_touch_labels
 from barwise.operators.resample import resample_ticks as resample
 from barwise.operators.series import LEN, POS, with_positions
 from barwise.operators.metrics import balanced_weights
@@ -44,14 +45,14 @@ def labels_full_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labelled(spark, data_dir, {"label": full_horizon_rule()}).select(*KEYS, "label")
 
 
-def first_touch_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-touch labels (symbol, ts, label) of the clean rate bars."""
     return _labelled(spark, data_dir, {"label": first_touch_rule()}).select(*KEYS, "label")
 
 
 def labels_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-touch barrier label of every bar with 15 bars after it."""
-    return first_touch_labels(spark, data_dir)
+    return rate_labels(spark, data_dir)
 
 
 def labels_first_touch_with_entry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,26 +84,22 @@ def read_settings(spark: SparkSession, data_dir: str) -> list[dict]:
     return [r.asDict() for r in sorted(settings.collect(), key=lambda r: r["setting"])]
 
 
+def setting_values(settings: list[dict]) -> list[tuple[float, float, int]]:
+    """Stop, target and horizon of each setting."""
+    return [(float(s["sl"]), float(s["tp"]), int(s["look_forward"])) for s in settings]
+
+
 def barrier_grid_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-touch label counts per barrier setting and symbol.
 
-    One future path of the longest horizon serves every setting; each
-    setting counts only hits within its own horizon.
+    Settings that share a stop or target distance share its search.
     """
     settings = read_settings(spark, data_dir)
-    max_h = max(s["look_forward"] for s in settings)
-    bars = rates_bars(spark, data_dir)
-    fut = L.with_future(bars, max_h, rows=rows(spark))
-    per_setting = []
-    for s in settings:
-        h = int(s["look_forward"])
-        label = F.when(
-            F.col(POS) + h <= F.col(LEN) - 1,
-            L.label_first_touch(F.col("close"), F.col("future"), s["sl"], s["tp"], h),
-        )
-        per_setting.append(F.struct(F.lit(s["setting"]).alias("setting"), label.alias("label")))
+    bars = rates_bars(spark, data_dir).select("symbol", POS, LEN, "high", "low", "close")
+    labelled = first_touch_labels(bars, setting_values(settings), rows=rows(spark))
+    names = F.array(*[F.lit(s["setting"]) for s in settings])
     return (
-        fut.select("symbol", F.inline(F.array(*per_setting)))
+        labelled.select("symbol", F.inline(F.arrays_zip(names.alias("setting"), F.col("labels").alias("label"))))
         .filter(F.col("label").isNotNull())
         .groupBy("setting", "symbol", "label")
         .agg(F.count(F.lit(1)).alias("bars"))
@@ -112,7 +109,7 @@ def barrier_grid_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-touch label counts over all symbols, largest class first."""
     return (
-        first_touch_labels(spark, data_dir)
+        rate_labels(spark, data_dir)
         .groupBy("label")
         .agg(F.count(F.lit(1)).alias("samples"))
         .orderBy(F.desc("samples"), F.asc("label"))
@@ -121,12 +118,12 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced weights of the first-touch classes."""
-    return balanced_weights(first_touch_labels(spark, data_dir))
+    return balanced_weights(rate_labels(spark, data_dir))
 
 
 def one_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-touch labels with a length-3 indicator vector."""
-    return first_touch_labels(spark, data_dir).withColumn("onehot", one_hot("label"))
+    return rate_labels(spark, data_dir).withColumn("onehot", one_hot("label"))
 
 
 SHUFFLE_SEED = 42
@@ -134,7 +131,7 @@ SHUFFLE_SEED = 42
 
 def shuffle_samples(spark: SparkSession, data_dir: str, seed: int = SHUFFLE_SEED) -> DataFrame:
     """First-touch labelled bars in one seeded random order (``pos``)."""
-    return seeded_positions(first_touch_labels(spark, data_dir), seed, ["symbol", "ts"])
+    return seeded_positions(rate_labels(spark, data_dir), seed, ["symbol", "ts"])
 
 
 def clean_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

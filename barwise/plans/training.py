@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barwise.functions.columns import one_hot
 from barwise.operators import indicators as ind
 from barwise.operators import labels as L
+from barwise.operators.barriers import first_touch_labels
 from barwise.operators.frames import drop_warmup
 from barwise.operators.indicators import add_indicators
 from barwise.operators.scaling import apply_minmax, fit_minmax
@@ -18,7 +19,7 @@ from barwise.operators.series import LEN, POS, windowed, with_positions
 from barwise.operators.splits import train_test_split
 from barwise.plans.common import HORIZON, LOOK_BACK, SL, TP, rates_bars, rows
 from barwise.plans.indicators import distance_specs
-from barwise.plans.labels import read_settings
+from barwise.plans.labels import read_settings, setting_values
 from barwise.session import job_dir
 
 FEATURES = ["ema_short", "ema_mid", "ema_long", "atr"]
@@ -82,18 +83,18 @@ def samples_for_settings(bars: DataFrame, settings: list[dict], rows_: int
     the scaler and the persisted feature table to unpersist when done."""
     scaled, stats, cached = split_features(bars, rows_)
     max_b = max(int(s["look_back"]) for s in settings)
-    max_h = max(int(s["look_forward"]) for s in settings)
-    out = _split_windows(scaled, max_b, max_h, rows_)
-    k, m = F.col(POS), F.col(LEN)
+    labelled = first_touch_labels(scaled, setting_values(settings), by="series", rows=rows_)
+    out = windowed(labelled, {"xall": lambda w: F.collect_list(F.array(*X_ORDER)).over(w.rowsBetween(-max_b, -1))},
+                   back=max_b, by="series", rows=rows_)
     per = []
-    for s in settings:
-        b, h = int(s["look_back"]), int(s["look_forward"])
-        ok = (k > b) & (k + h <= m - 1)
-        label = L.label_first_touch(F.col("close"), F.col("future"), s["sl"], s["tp"], h)
+    for n, s in enumerate(settings):
+        b = int(s["look_back"])
+        ok = F.col(POS) > b
+        label = F.col("labels")[n]  # null without a full horizon
         per.append(F.struct(
             F.lit(s["setting"]).alias("setting"),
-            F.when(ok, F.slice("xall", -b, b)).alias("x"),
-            F.when(ok, label).cast("int").alias("label"),
+            F.when(ok & label.isNotNull(), F.slice("xall", -b, b)).alias("x"),
+            F.when(ok, label).alias("label"),
         ))
     out = out.select("symbol", "ts", "split", F.inline(F.array(*per))).filter(F.col("label").isNotNull())
     out = out.withColumn("onehot", one_hot("label"))

@@ -1,9 +1,11 @@
 """Label rules on hand-worked paths: entry close 100, horizon 3, integer prices."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from barwise.operators import labels as L
+from barwise.operators.barriers import first_touch_labels
 
 FUTURES = {
     "A": [(116, 95), (105, 89), (104, 96)],
@@ -78,3 +80,27 @@ def test_capped_horizon_equals_sliced_path(paths, case):
         L.label_first_touch(c, longer, sl, tp, 3).alias("b"),
     ).first()
     assert row.a == row.b
+
+
+@pytest.mark.parametrize(("h", "block"), [(3, 262_144), (3, 7), (700, 262_144), (700, 64)])
+def test_labels_of_many_settings_equal_those_by_path(spark, h, block):
+    """Whole prices hit levels exactly; the long horizon reaches over many blocks."""
+    rng = np.random.default_rng(h)
+    rows = [(s, n, 1000, float(c + rng.integers(0, 4)), float(c - rng.integers(0, 4)), float(c))
+            for s in "AB" for n, c in enumerate(100 + rng.integers(-2, 3, 1000).cumsum())]
+    series = spark.createDataFrame(rows, "symbol string, i int, n_bars long, high double, low double, close double")
+    settings = [(2.0, 3.0, h), (3.0, 3.0, h), (2.0, 5.0, max(1, h // 2)), (9.0, 40.0, h)]
+    got = {(r.symbol, r.i): r.labels for r in first_touch_labels(series, settings, rows=block).collect()}
+    assert len(got) == len(rows)
+    by_symbol = {s: [r for r in rows if r[0] == s] for s in "AB"}
+    for symbol, own in by_symbol.items():
+        high, low, close = (np.array([r[k] for r in own]) for k in (3, 4, 5))
+        for i in range(0, 1000, 1 if h == 3 else 37):
+            want = []
+            for sl, tp, ahead in settings:
+                up, down, c = high[i + 1:i + 1 + ahead], low[i + 1:i + 1 + ahead], close[i]
+                first = lambda hit: int(hit.argmax()) if hit.any() else ahead
+                buy, buy_stop, sell, sell_stop = first(up > c + tp), first(down <= c - sl), first(down < c - tp), first(up >= c + sl)
+                label = L.SELL if sell < sell_stop and sell <= buy else L.BUY if buy < buy_stop else L.HOLD
+                want.append(label if i + ahead < 1000 else None)
+            assert got[symbol, i] == want, (symbol, i)
