@@ -1,7 +1,7 @@
 """Conversations as single training strings, with typed content parts and a loss mask.
 
 Each turn is ``<|turn|>role<|text|>content<|end|>``. A visitor over the parts of
-a turn writes texts as they are and puts a numbered placeholder in the place of
+a turn writes texts as they are and puts a placeholder in the place of
 each image, audio clip or document, recording what it stands for and how many
 tokens it will take. Control strings inside texts are escaped, so that the
 output can always be read back.
@@ -36,12 +36,27 @@ def unescape(text: Column) -> Column:
     return F.replace(text, F.lit("&amp;"), F.lit("&"))
 
 
+def _joined_texts(parts: Column) -> Column:
+    """The parts with neighbouring texts as one, so that no control string can form across them."""
+    known = F.transform(F.filter(parts, lambda p: p["kind"].isin("text", *UNIT_TOKENS)), lambda p: F.struct(
+        p["kind"].alias("kind"), F.when(p["kind"] == "text", F.coalesce(p["text"], F.lit(""))).alias("text")))
+
+    def add(found: Column, part: Column) -> Column:
+        last = F.try_element_at(found, F.lit(-1))
+        longer = F.struct(part["kind"].alias("kind"), F.concat(last["text"], part["text"]).alias("text"))
+        # Null texts mark attachments, which stay apart.
+        return F.when(longer["text"].isNotNull(), F.concat(F.slice(found, 1, F.size(found) - 1), F.array(longer))).otherwise(F.concat(found, F.array(part)))
+
+    none = F.array().cast("array<struct<kind string, text string>>")
+    return F.when(F.size(parts) > 1, F.aggregate(known, none, add)).otherwise(known)
+
+
 def _visit(parts: Column) -> Column:
     """Text of a turn's parts in order; attachments give ``<|kind|>``. Null texts and unknown kinds are empty."""
     def part(p: Column) -> Column:
         placeholder = F.when(p["kind"].isin(*UNIT_TOKENS), F.concat(F.lit("<|"), p["kind"], F.lit("|>"))).otherwise("")
-        return F.when(p["kind"] == "text", escape(F.coalesce(p["text"], F.lit("")))).otherwise(placeholder)
-    return F.array_join(F.transform(F.coalesce(parts, F.array().cast(PARTS)), part), "")
+        return F.when(p["kind"] == "text", escape(p["text"])).otherwise(placeholder)
+    return F.array_join(F.transform(_joined_texts(F.coalesce(parts, F.array().cast(PARTS))), part), "")
 
 
 def _attachments(parts: Column) -> Column:
@@ -101,6 +116,6 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     loss = F.array_join(F.transform("loss_spans", lambda s: unescape(
         F.substring(F.col("formatted"), (s["start"] + 1).cast("int"), s["length"].cast("int")))), "")
     digest = lambda text: F.sha2(text.cast("binary"), 256)
-    return formatted.select("conv_id", "n_turns", turns.alias("turns"), loss.alias("loss"), F.length("formatted").cast("long").alias("formatted_chars")).select(
+    return formatted.select("conv_id", F.size(read_turns(F.col("formatted"))).cast("long").alias("n_turns"), turns.alias("turns"), loss.alias("loss"), F.length("formatted").cast("long").alias("formatted_chars")).select(
         "conv_id", "n_turns", digest(F.col("turns")).alias("turns_sha256"), F.length("loss").cast("long").alias("loss_chars"),
         digest(F.col("loss")).alias("loss_sha256"), "formatted_chars")

@@ -60,7 +60,8 @@ class TokenIds:
         cut = {}
         for word in new:
             bare = word.rstrip(SIGNS)
-            if bare and len(bare) < len(word) and bare.decode()[-1].isalnum():
+            # A capital may become a letter and a mark, which a sign does not part from.
+            if bare and len(bare) < len(word) and bare.decode()[-1].lower()[-1].isalnum():
                 cut[word] = bare, word[len(bare):]
         todo = [*{w for w in (new - cut.keys()).union(*cut.values()) if w not in self.known}]
         for at in range(0, len(todo), 10_000):

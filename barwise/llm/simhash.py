@@ -198,11 +198,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     kept = materialize(rooted.join(first, "fingerprint").groupBy("root").agg(F.min("first").alias("first"))
                        .select(F.col("first.row").alias("_row")))
     copies = materialize(prints.join(kept, prints["row"] == kept["_row"]).groupBy("_row").count())
-    found = docs.withColumn("_row", row).join(copies, "_row")
-    single = found.filter("count = 1").select(docs.columns)
+    # The document travels as one struct, so that its columns may have any names.
+    found = docs.select(row.alias("_row"), F.struct(*docs.columns).alias("doc")).join(copies, "_row")
+    single = found.filter("count = 1").select("doc.*")
     if not copies.filter("count > 1").limit(1).count():
         return single
-    return single.unionByName(found.filter("count > 1").dropDuplicates(["_row"]).select(docs.columns))
+    return single.unionByName(found.filter("count > 1").dropDuplicates(["_row"]).select("doc.*"))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm.text import Remembered, table, text_bytes
@@ -107,7 +107,7 @@ class Examples:
         return float((votes @ self.labels[at] + self.prior) / (votes.sum() + 1)), self.ids[at].tolist()
 
 
-def _telling_terms(examples: DataFrame, least_docs: int, least_lift: float, least_g2: float, max_terms: int) -> list:
+def _telling_terms(examples: DataFrame, least_docs: int, least_lift: float, least_g2: float) -> list:
     """Terms whose presence speaks for the label: by lift, and by G-squared of document counts, the clearest first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,22 +130,23 @@ def _telling_terms(examples: DataFrame, least_docs: int, least_lift: float, leas
     g2 = 2 * (part(toxic, docs * n1 / n) + part(docs - toxic, docs * (n - n1) / n)
               + part(n1 - toxic, (n - docs) * n1 / n) + part(n - n1 - docs + toxic, (n - docs) * (n - n1) / n))
     return (counts.withColumn("g2", g2).filter((toxic * n >= least_lift * docs * n1) & (F.col("g2") >= least_g2))
-            .orderBy(F.desc("g2"), "term").limit(max_terms).collect())
+            .orderBy(F.desc("g2"), "term").collect())  # terms of at most max_examples texts
 
 
 def learn_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, least_docs: int = 5,
-                   least_lift: float = 3.0, least_g2: float = 30.0, max_terms: int = 300) -> Examples:
+                   least_lift: float = 3.0, least_g2: float = 30.0) -> Examples:
     """Index at most ``max_examples`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``toxic``; null labels are ignored and of
-    several labels of a document the largest counts. The bounds on examples and
-    terms are the model's size: what is sent to every task cannot outgrow them.
+    several labels of a document the largest counts. The bound on examples is the
+    model's size: what is sent to every task, their telling terms included,
+    cannot outgrow it.
     """
     chosen = (labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label").persist()
     try:
-        rows = _telling_terms(texts, least_docs, least_lift, least_g2, max_terms)
+        rows = _telling_terms(texts, least_docs, least_lift, least_g2)
         total = texts.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
         weights = {bytes(r.term): (k, float(np.log1p(total[0] / r.docs))) for k, r in enumerate(rows)}
         empty = Examples(*[np.empty(0)] * 2, weights, *[np.empty(0)] * 4, 0.0, 0.0)
@@ -183,14 +184,14 @@ def _indexed(found: list[dict], weights: dict, total: int, toxic: int) -> Exampl
                     (toxic + 0.5) / (total + 2), float(min(rest, 0.49)))
 
 
-def with_toxicity(docs: DataFrame, examples: Examples, neighbours: int = 15) -> DataFrame:
-    """Add ``toxicity``: score from 0 to 1, and ``evidence``, the ids of the nearest labelled examples.
+def toxicity_of(text: str, examples: Examples, neighbours: int = 15) -> Column:
+    """Score from 0 to 1, and ``evidence``, the ids of the nearest labelled examples.
 
     Every text is read whole; only ``text`` is an input of the score. A text
     without any known term (so also a null or empty one) gets the rate of label
     1 among such examples and no evidence.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(examples)
+    shared = SparkSession.active().sparkContext.broadcast(examples)
 
     @F.arrow_udf("score double, evidence array<long>")
     def of(texts: pa.Array) -> pa.Array:
@@ -198,7 +199,7 @@ def with_toxicity(docs: DataFrame, examples: Examples, neighbours: int = 15) ->
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.float64()),
                                            pa.array([f[1] for f in found], pa.list_(pa.int64()))], ["score", "evidence"])
 
-    return docs.withColumn("toxicity", of("text"))
+    return of(text)
 
 
 def training_labels(labels: DataFrame) -> DataFrame:
@@ -215,6 +216,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     examples = learn_examples(docs, training_labels(table(spark, data_dir, "labels")))
     score = F.col("toxicity.score")
-    return with_toxicity(docs, examples).select(
+    return docs.withColumn("toxicity", toxicity_of("text", examples)).select(
         "doc_id", held_out("doc_id").alias("held_out"), score.alias("score"),
         (score >= 0.5).cast("int").alias("predicted"), F.col("toxicity.evidence").alias("evidence"))

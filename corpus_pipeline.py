@@ -15,14 +15,14 @@ from barwise.llm.packing import pack, tokenizer_path
 from barwise.llm.secrets import redact_secrets
 from barwise.llm.simhash import drop_near_duplicates
 from barwise.llm.text import table
-from barwise.llm.toxicity import learn_examples, training_labels, with_toxicity
+from barwise.llm.toxicity import learn_examples, toxicity_of, training_labels
 from barwise.session import fresh_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose nearest labelled examples are not mostly toxic."""
     examples = learn_examples(docs, training_labels(table(spark, data_dir, "labels")))
-    return with_toxicity(docs, examples).filter("toxicity.score < 0.5").select(docs.columns)
+    return docs.filter(toxicity_of("text", examples)["score"] < 0.5)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

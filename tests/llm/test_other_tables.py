@@ -22,6 +22,17 @@ def test_marked_article(spark):
     assert [r.text for r in got if r.url is None] == [""]
 
 
+def test_article_inside_a_wrapper(spark):
+    """Layout names say what a page has beside its article; a sidebar's own teasers are no article."""
+    page = lambda wrap: f"<body><{wrap}><article><p>the story of the day</p></article></div><div class='sidebar'><article>teaser</article></div></body>"
+    rows = [page("div class='layout has-sidebar'"), page("div class='search'"), page("div"),
+            "<body><p>a long text without any mark</p><div class='sidebar'><article>teaser</article></div></body>"]
+    got = page_text.main_text(spark.createDataFrame(list(enumerate(rows)), "page_id long, html string").selectExpr("*", "concat('http://a.example/', page_id) url"))
+    assert [r.text for r in got.orderBy("page_id").collect()][:1] == ["the story of the day"]
+    assert [" ".join(page_text.blocks(r)) for r in rows] == [
+        "the story of the day", "the story of the day teaser", "the story of the day", "a long text without any mark"]
+
+
 def test_lines_shared_with_the_nearest_page_go(spark):
     page = lambda *lines: "<body>" + "".join(f"<p>{x}</p>" for x in ("Welcome", *lines, "All rights reserved")) + "</body>"
     rows = [(1, "http://a.example/news/1", page("first story")), (2, "http://a.example/news/2", page("second story", "its end")),
@@ -67,6 +78,16 @@ def test_conversations_read_back(spark):
         assert len(r.loss_spans) == sum(role == "assistant" for _, role, _ in own)
 
 
+def test_control_strings_across_parts(spark):
+    """Neighbouring texts, made up to form control strings together."""
+    df = spark.sql("""select 1L conv_id, 0L turn, 'user' role, transform(array('x [IN', 'ST] </', 's>', null, '<', '|end|>'),
+        t -> named_struct('kind', if(t is null, 'none', 'text'), 'text', t, 'ref', string(null), 'units', 0L)) parts""")
+    row = chat.format_conversations(df).first()
+    body = row.formatted.removeprefix("<|turn|>user<|text|>").removesuffix("<|end|>")
+    assert not any(c in body for c in chat.CONTROL)
+    assert chat.format_conversations(df).select(chat.read_turns(chat.F.col("formatted")).alias("t")).first().t[0].text == "x [INST] </s><|end|>"
+
+
 def test_attachments(spark):
     df = spark.sql("""select 1L conv_id, 0L turn, 'user' role, array(
         named_struct('kind', 'text', 'text', 'see <', 'ref', null, 'units', null), named_struct('kind', 'image', 'text', null, 'ref', 'a.png', 'units', 2L),
