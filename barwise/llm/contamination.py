@@ -85,6 +85,26 @@ def windows(texts: pa.Array, codes: Remembered, size: int = WINDOW) -> tuple[np.
     return np.maximum(counts - size + 1, 0), *map(np.concatenate, zip(*found, strict=True))
 
 
+def short_windows(texts: pa.Array, codes: Remembered, sizes: list[int], whole: bool) -> tuple[np.ndarray, ...]:
+    """Text, position, hash and size of all windows of fewer words than ``WINDOW``, or only of those that are a whole text.
+
+    So few words say little once some are exchanged, so that they stand for themselves and there are no slots.
+    """
+    values, counts = coded((t.split() for t in text_bytes(texts)), codes)
+    text_of = np.repeat(np.arange(len(texts)), counts)
+    starts, words = np.cumsum(counts) - counts, values & ~_MARKS
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64))]
+    for size in sizes:
+        n = max(0, len(words) - size + 1)
+        at = np.flatnonzero((text_of[:n] == text_of[size - 1:]) & (~np.bool_(whole) | (counts[text_of[:n]] == size)))
+        hashes = np.full(len(at), size, np.uint64)
+        for k in range(size):
+            hashes = (hashes ^ words[at + k]) * np.uint64(0x9E3779B97F4A7C15)
+            hashes ^= hashes >> np.uint64(29)
+        found.append((text_of[at], at - starts[text_of[at]], hashes, np.full(len(at), size)))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
 def _fillings(texts: pa.Array, text_of: np.ndarray, positions: np.ndarray, slots: np.ndarray, unsure: np.ndarray) -> list[list[dict]]:
     """The words in the slots of each window, and whether they may be no names; a text is split anew where its windows do not lie together."""
     found: list[list[dict]] = [[] for _ in slots]
@@ -98,11 +118,12 @@ def _fillings(texts: pa.Array, text_of: np.ndarray, positions: np.ndarray, slots
     return found
 
 
-def template_windows(texts: DataFrame, key: str, sieve=None) -> DataFrame:
-    """(key, position, windows, hash, fillings) of every template window, or of those in the sieve.
+def template_windows(texts: DataFrame, key: str, short: list[int], sieve=None) -> DataFrame:
+    """(key, position, size, windows, hash, fillings) of every template window, or of those in the sieve.
 
-    ``windows`` is the number of windows of the whole text. Texts of fewer than
-    ``WINDOW`` words (so also null and empty ones) have none.
+    ``windows`` is the number of windows of the whole text. A text of fewer than
+    ``WINDOW`` words is one window if its number of words is in ``short``. With
+    a sieve, all windows of these sizes are looked up too.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,16 +131,21 @@ def template_windows(texts: DataFrame, key: str, sieve=None) -> DataFrame:
         for batch in chain.from_iterable(map(slices, batches)):
             counts, text_of, positions, hashes, slots, unsure = windows(batch.column("text"), codes)
             if sieve is not None:
-                bits = hashes % np.uint64(SIEVE_BITS)
-                kept = np.flatnonzero(sieve.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1)
+                kept = np.flatnonzero(_in_sieve(sieve.value, hashes))
                 text_of, positions, hashes, slots, unsure = (x[kept] for x in (text_of, positions, hashes, slots, unsure))
-            yield pa.record_batch([batch.column(key).take(pa.array(text_of)), pa.array(positions), pa.array(counts[text_of]),
-                                   pa.array(hashes.view(np.int64)),
-                                   pa.array(_fillings(batch.column("text"), text_of, positions, slots, unsure), FILLINGS)],
-                                  names=[key, "position", "windows", "hash", "fillings"])
+            found = [(text_of, positions, hashes, np.full(len(hashes), WINDOW), counts[text_of],
+                      _fillings(batch.column("text"), text_of, positions, slots, unsure))]
+            if short:
+                text_of, positions, hashes, sizes = short_windows(batch.column("text"), codes, short, whole=sieve is None)
+                kept = np.arange(len(hashes)) if sieve is None else np.flatnonzero(_in_sieve(sieve.value, hashes))
+                found.append((text_of[kept], positions[kept], hashes[kept], sizes[kept], np.ones(len(kept), np.int64), [[]] * len(kept)))
+            for text_of, positions, hashes, sizes, all_windows, fillings in found:
+                yield pa.record_batch([batch.column(key).take(pa.array(text_of)), pa.array(positions), pa.array(sizes), pa.array(all_windows),
+                                       pa.array(hashes.view(np.int64)), pa.array(fillings, FILLINGS)],
+                                      names=[key, "position", "size", "windows", "hash", "fillings"])
 
     return texts.select(key, "text").mapInArrow(
-        find, f"{key} {texts.schema[key].dataType.simpleString()}, position long, windows long, hash long, fillings array<struct<word string, unsure boolean>>")
+        find, f"{key} {texts.schema[key].dataType.simpleString()}, position long, size long, windows long, hash long, fillings array<struct<word string, unsure boolean>>")
 
 
 def _sieve(windows_: DataFrame) -> np.ndarray:
@@ -132,6 +158,11 @@ def _sieve(windows_: DataFrame) -> np.ndarray:
     return sieve.view(np.uint8)
 
 
+def _in_sieve(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bits = hashes % np.uint64(SIEVE_BITS)
+    return sieve[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1
+
+
 def _pairs(slots: Column) -> Column:
     """The different pairs of an item's word and the document's."""
     return F.array_distinct(F.transform(slots, lambda s: F.struct(s["own"].alias("own"), s["word"].alias("word"))))
@@ -150,7 +181,7 @@ def _consistent(windows_: Column) -> Column:
     return F.when(F.size(F.array_distinct(F.transform(sure, lambda p: p["own"]))) == F.size(sure), kept)
 
 
-def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5) -> DataFrame:
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5, least_words: int = 4) -> DataFrame:
     """Matches of documents and benchmark items: doc_id, item_id, share, first_word, slots_changed.
 
     ``share`` is the part of the item's template windows found in the document,
@@ -158,17 +189,21 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least_share: f
     ``slots_changed`` counts slots filled otherwise than in the item. An
     occurrence does not count if one value of the item stands for several in
     it; several occurrences may differ. Words at the start of sentences may be
-    names: where one stands for several, only the windows with it fall. Repeated rows and rows of one id count as one document. Items of fewer than eight
-    words, null and empty texts match nothing; other columns are ignored.
+    names: where one stands for several, only the windows with it fall. Repeated
+    rows and rows of one id count as one document. Items of fewer than eight words
+    are found word for word only. Those of fewer than ``least_words``, which any
+    text may hold by chance, match nothing, nor do null and empty texts; other
+    columns are ignored.
     """
     spark = docs.sparkSession
-    items = template_windows(benchmark, "item_id").distinct().persist()
+    items = template_windows(benchmark, "item_id", [*range(max(1, least_words), WINDOW)]).distinct().persist()
     try:
         sieve = spark.sparkContext.broadcast(_sieve(items))
+        short = [r["size"] for r in items.filter(F.col("size") < WINDOW).select("size").distinct().collect()]  # at most seven
     finally:
         items.unpersist()
     item = items.select("item_id", "hash", F.col("position").alias("at"), F.col("windows").alias("all"), F.col("fillings").alias("own"))
-    found = template_windows(docs, "doc_id", sieve).join(item, "hash")
+    found = template_windows(docs, "doc_id", short, sieve).join(item, "hash")
     slots = F.zip_with("own", "fillings", lambda a, b: F.struct(
         a["word"].alias("own"), b["word"].alias("word"), (a["unsure"] | b["unsure"]).alias("unsure")))
     # Windows of one occurrence lie as far apart in the document as in the item.
