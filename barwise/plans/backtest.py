@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barwise.operators.asof import asof_quotes
 from barwise.operators.drawdown import deepest_fall
 from barwise.operators.passage import trade_exits
 from barwise.plans.orders import bar_close, order_tickets, scored_decisions
@@ -55,3 +56,37 @@ def report(outcomes: DataFrame) -> DataFrame:
 def backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each model's order tickets would have earned per symbol, and their deepest loss on the way."""
     return report(materialize(ticket_outcomes(spark, data_dir)))
+
+
+def in_account_currency(outcomes: DataFrame, ticks: DataFrame, instruments: DataFrame, account: str = "USD") -> DataFrame:
+    """Closed tickets with ``gain``: their profit in the account's currency at the time of their exit.
+
+    The latest valid quote of a pair that sells the profit's currency for the
+    account's is used, else that of a pair the other way round. Without either,
+    or without the ticket's symbol in ``instruments``, the gain is null.
+    """
+    pairs = instruments.select("symbol", "base", "quote").distinct()
+    closed = outcomes.filter(F.col("outcome") != "open").join(pairs.select("symbol", F.col("quote").alias("currency")), "symbol", "left")
+    quotes = ticks.filter(is_valid_tick()).join(pairs, "symbol")
+    selling = quotes.filter(F.col("quote") == account).select(F.col("base").alias("currency"), "ts", "tick_id", "bid")
+    buying = quotes.filter(F.col("base") == account).select(F.col("quote").alias("currency"), "ts", "tick_id", "ask")
+    sold = materialize(asof_quotes(materialize(closed), selling, "exit_ts", "bid", by="currency").drop("quote_ts"))
+    priced = asof_quotes(sold, buying, "exit_ts", "ask", by="currency")
+    gain = F.when(F.col("currency") == account, F.col("profit")).otherwise(
+        F.coalesce(F.col("profit") * F.col("bid"), F.col("profit") / F.col("ask")))
+    return priced.select(*outcomes.columns, gain.alias("gain"))
+
+
+def daily_balance(gains: DataFrame) -> DataFrame:
+    """Per model and UTC day with an exit: tickets with and without a gain, their sum, and the running balance."""
+    days = gains.groupBy("model", F.to_date("exit_ts").alias("date")).agg(
+        F.count("gain").alias("trades"), F.count_if(F.col("gain").isNull()).alias("unconverted"),
+        F.coalesce(F.sum("gain"), F.lit(0.0)).alias("profit"))
+    so_far = Window.partitionBy("model").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)  # one row a day
+    return days.withColumn("balance", F.sum("profit").over(so_far))
+
+
+def account_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How one dollar account would have grown day by day with each model's tickets over all symbols."""
+    outcomes = ticket_outcomes(spark, data_dir)
+    return daily_balance(in_account_currency(outcomes, load(spark, data_dir, "ticks"), load(spark, data_dir, "instruments")))

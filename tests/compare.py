@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -28,6 +29,8 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return [_norm(x) for x in v]
+    if type(v) is datetime.date:  # one side gives dates, the other their midnight
+        return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     return v
