@@ -35,10 +35,13 @@ class Rule:
     rest: str = ""
 
 
-# After the first line of a key: all up to its last line, or if that is missing, the runs of base64 signs that follow.
-KEY_BODY = (r"""[^-]*+(?:-(?!----)[^-]*+)*+-----END[A-Z\x20]{0,20}\x20PRIVATE\x20KEY-*+"""
-            r"""|(?:\s*+(?:Proc-Type|DEK-Info):[^\n]*+)*+(?:[\s\\"'>,]{1,16}+[A-Za-z0-9+/=]{16,}+)++"""
-            r"""(?:[\s\\"'>,]{1,16}+[A-Za-z0-9+/=]++(?=[\x20\t\r"',]*+(?:[\n\\]|\Z)))?""")
+# After the first line of a key: its notes, long runs of base64 signs with little between them, and its last line, if there.
+# Prose has no such runs, so that text which only mentions these lines stays.
+_BETWEEN = r"(?:\\[rnt]|[^A-Za-z0-9-])"
+KEY_BODY = (rf"(?:{_BETWEEN}{{0,16}}+(?:Proc-Type:\x20*4,ENCRYPTED|DEK-Info:\x20*[A-Za-z0-9-]++,[0-9A-Fa-f]++|[A-Z][A-Za-z-]{{2,20}}:[^\n\\]*+(?=\n)))*+"
+            rf"(?:{_BETWEEN}{{1,40}}+[A-Za-z0-9+/=]{{16,}}+)++"
+            rf"""(?:{_BETWEEN}{{1,40}}+[A-Za-z0-9+/=]++(?=[\x20\t\r"',]*+(?:[\n\\]|\Z)|{_BETWEEN}{{0,40}}+-----END))?"""
+            rf"(?:{_BETWEEN}{{0,40}}+-----END[A-Z\x20]{{0,20}}\x20PRIVATE\x20KEY-*+)?")
 RULES = (
     Rule("assign", r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", "[A-Za-z0-9+/_.=-]", 6, True),
     Rule("access", "AKIA", "[A-Z0-9]", 16),
