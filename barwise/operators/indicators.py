@@ -34,6 +34,7 @@ from barwise.operators.recurrence import Recurrence, linear_scan
 from barwise.operators.series import (
     BLOCK,
     DEFAULT_BLOCK_ROWS,
+    OWN,
     POS,
     block_window,
     own_rows,
@@ -42,6 +43,9 @@ from barwise.operators.series import (
 
 OHLC = ("open", "high", "low", "close")
 HA_COLUMNS = ("ha_close", "ha_open", "ha_high", "ha_low", "strong_bull", "strong_bear", "neutral")
+# Flag of rows computed by an earlier run, and prefix of the columns that hold its recurrences.
+KNOWN = "_known"
+STATE = "state_"
 
 
 @dataclass
@@ -63,8 +67,17 @@ def add_indicators(
     indicators: list[Indicator],
     by: str = "symbol",
     rows: int = DEFAULT_BLOCK_ROWS,
+    resume: bool = False,
+    short: bool = False,
 ) -> DataFrame:
-    """Compute all ``indicators`` on a series positioned by ``with_positions``."""
+    """Compute all ``indicators`` on a series positioned by ``with_positions``.
+
+    With ``resume`` the series need not start at its first bar: rows flagged in
+    ``KNOWN`` hold the recurrences' values of an earlier run in the columns named
+    by ``state_columns``, and the rows after them go on from there. These columns
+    come back filled for all rows, for the next run. With ``short`` each series is
+    known to fit in one block, which saves cutting it and chaining the parts.
+    """
     prepare: dict[str, Column] = {}
     window: dict[str, Callable[[WindowSpec], Column]] = {}
     recs: dict[str, Recurrence] = {}
@@ -80,18 +93,27 @@ def add_indicators(
     back = max([ind.back for ind in indicators] + [0])
     fwd = max([ind.fwd for ind in indicators] + [0])
     df = series.withColumns(prepare) if prepare else series
-    df = with_blocks(df, back, fwd, rows)
+    df = df.withColumns({BLOCK: F.lit(0), OWN: F.lit(True)}) if short else with_blocks(df, back, fwd, rows)
     w = block_window(by)
     for name, fn in window.items():
         df = df.withColumn(name, fn(w))
     df = own_rows(df)
+    if resume:
+        recs = {n: r.resumed(F.col(KNOWN), F.col(STATE + n)) for n, r in recs.items()}
     if recs:
-        df = linear_scan(df, list(recs.values()), by)
+        df = linear_scan(df, list(recs.values()), by, chained=not short)
+    if resume:
+        df = df.withColumns({STATE + n: F.col(n) for n in recs})
     for name, col in finish.items():
         df = df.withColumn(name, col)
     return df.drop(*temps, BLOCK)
 
 
+def state_columns(indicators: list[Indicator]) -> list[str]:
+    """Columns that carry the recurrences of ``indicators`` from one run to the next."""
+    return list(dict.fromkeys(STATE + r.name for ind in indicators for r in ind.recurrences))
+
+
 def _i() -> Column:
     return F.col(POS)
 

@@ -32,6 +32,12 @@ class Recurrence:
     term: Column
     divisor: Column | None = None
 
+    def resumed(self, known: Column, value: Column) -> Recurrence:
+        """The same recurrence going on from rows whose ``value`` is already known."""
+        divisor = F.lit(1.0) if self.divisor is None else self.divisor
+        return Recurrence(self.name, F.when(known, 0.0).otherwise(self.factor), F.when(known, value).otherwise(self.term),
+                          F.when(known, 1.0).otherwise(divisor))
+
 
 def _solve(f: list, x: list, d: list) -> tuple[list, list]:
     """Run one block in order from y = 0; return values and running products."""
@@ -87,9 +93,11 @@ def block_ends(staged: DataFrame, names: list[str], by: str) -> DataFrame:
     return weighted.groupBy(by, BLOCK).agg(*aggs)
 
 
-def linear_scan(df: DataFrame, recs: list[Recurrence], by: str = "symbol") -> DataFrame:
+def linear_scan(df: DataFrame, recs: list[Recurrence], by: str = "symbol", chained: bool = True) -> DataFrame:
     """Add one column per recurrence to a blocked series (own rows only).
 
+    Without ``chained`` each series is one block, and needs nothing from others.
+
     ``df`` must carry ``by``, ``_pb`` and ``i``. Inputs that are null count
     as NaN and make the rest of the series NaN, which comes out as null.
     """
@@ -120,6 +128,8 @@ def linear_scan(df: DataFrame, recs: list[Recurrence], by: str = "symbol") -> Da
         return pdf.drop(columns=in_cols)
 
     solved = staged.groupBy(by, BLOCK).applyInPandas(solve_block, local_schema)
+    if not chained:
+        return solved.withColumns({n: _nan_to_null(f"_z_{n}") for n in names}).drop(*[f.name for f in extra])
     ends = block_ends(staged, names, by)
 
     by_type = df.schema[by].dataType

@@ -26,6 +26,12 @@ def rates_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_series(load(spark, data_dir, "rates"))
 
 
+def short_series(spark: SparkSession, data_dir: str) -> bool:
+    """True if every symbol's bars fit in one block, told by the number of its rows in ``rates``."""
+    longest = load(spark, data_dir, "rates").groupBy("symbol").count().agg({"count": "max"}).first()[0]
+    return (longest or 0) <= rows(spark)
+
+
 def rows(spark: SparkSession) -> int:
     """Rows per series block for this session."""
     return block_rows(spark)

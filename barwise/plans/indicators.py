@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barwise.operators import indicators as ind
 from barwise.operators.registry import indicator_grid as grid
 from barwise.operators.registry import indicator_sweep as sweep
-from barwise.plans.common import rates_bars, rows
+from barwise.plans.common import rates_bars, rows, short_series
 from barwise.session import job_dir, materialize
 
 EMA_LENGTHS = (12, 21, 50, 90, 100, 180, 200)
@@ -18,7 +18,7 @@ KEYS = ("symbol", "ts")
 
 def _run(spark: SparkSession, data_dir: str, specs: list[ind.Indicator]) -> DataFrame:
     bars = rates_bars(spark, data_dir)
-    out = ind.add_indicators(bars, specs, rows=rows(spark))
+    out = ind.add_indicators(bars, specs, rows=rows(spark), short=short_series(spark, data_dir))
     names = [o for s in specs for o in s.outputs]
     return out.select(*KEYS, *names)
 
@@ -47,7 +47,7 @@ def atr_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def ema_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """EMA 50, 100 and 200 minus close (in that order) as ema_short, ema_mid, ema_long."""
     bars = rates_bars(spark, data_dir)
-    out = ind.add_indicators(bars, distance_specs(), rows=rows(spark))
+    out = ind.add_indicators(bars, distance_specs(), rows=rows(spark), short=short_series(spark, data_dir))
     return out.select(*KEYS, "ema_short", "ema_mid", "ema_long")
 
 
@@ -108,7 +108,7 @@ TABLE_COLUMNS = (
 def indicator_table_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide per-bar indicator table, not yet written."""
     bars = rates_bars(spark, data_dir)
-    out = ind.add_indicators(bars, table_specs(), rows=rows(spark))
+    out = ind.add_indicators(bars, table_specs(), rows=rows(spark), short=short_series(spark, data_dir))
     return out.select(*KEYS, *TABLE_COLUMNS)
 
 

@@ -11,6 +11,7 @@ from barwise.sources.rates import ingest_rates as split_rates
 from barwise.sources.scores import KEY, latest_scores
 from barwise.sources.tables import load
 from barwise.sources.ticks import ingest_ticks as split_ticks
+from barwise.sources.versions import finished_versions
 
 
 def _write(df: DataFrame, path: str) -> None:
@@ -71,23 +72,9 @@ def merge_bar_files(spark: SparkSession, folder: str, out_dir: str | None = None
 SCORE_COLUMNS = ("symbol", "ts", "model", "p_buy", "p_sell", "p_hold", "scored_at")
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
 def current_scores(spark: SparkSession, table: str) -> DataFrame | None:
     """The newest complete version of a current-scores table, or None."""
-    versions = _versions(spark, table)
+    versions = finished_versions(spark, table)
     return spark.read.parquet(f"{table}/v={versions[-1]}") if versions else None
 
 
@@ -109,7 +96,7 @@ def merge_scores(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame
     order = F.struct("scored_at", "p_buy", "p_sell", "p_hold")
     result = merged.groupBy(*KEY).agg(F.max_by(payload, order).alias("_s")).select(
         *KEY, "_s.p_buy", "_s.p_sell", "_s.p_hold", "_s.scored_at")
-    versions = _versions(spark, table)
+    versions = finished_versions(spark, table)
     nxt = (versions[-1] + 1) if versions else 0
     result.write.mode("error").parquet(f"{table}/v={nxt}")
     return spark.read.parquet(f"{table}/v={nxt}")

@@ -64,11 +64,10 @@ def stream_bar_features(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stream_order_tickets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Order tickets from a stream of scores, merged idempotently per batch."""
+    """Order tickets from a stream of scores, each batch priced from the quotes that are there by then."""
     prepare(spark)
     base = out_dir or fresh_dir(spark, "stream_order_tickets")
-    quotes = valid_asks(load(spark, data_dir, "ticks"))
-    run_order_tickets(spark, data_dir, quotes, base)
+    run_order_tickets(spark, data_dir, lambda: valid_asks(load(spark, data_dir, "ticks")), base)
     tickets = current_tickets(spark, f"{base}/tickets")
     if tickets is None:
         return spark.createDataFrame([], "symbol string, ts timestamp, model string, side string, price double, "

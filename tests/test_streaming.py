@@ -16,7 +16,7 @@ from barwise.operators.series import windowed
 from barwise.sources.rates import rate_series
 from barwise.sources.tables import load
 from barwise.streaming.features import run_bar_features
-from barwise.streaming.orders import current_tickets, run_order_tickets
+from barwise.streaming.orders import compact_tickets, current_tickets, run_order_tickets, ticket_writer
 from barwise.streaming.sources import read_batches
 from barwise.streaming.ticks import run_clean_ticks, run_tick_bars
 from barwise.sources.ticks import valid_asks
@@ -108,28 +108,56 @@ def test_bar_features_stream_equals_batch_windows(spark, sf0001, work):
 
 
 def test_order_ticket_stream_equals_batch(spark, sf001, work):
-    quotes = valid_asks(load(spark, sf001, "ticks"))
     data, out = _restartable(sf001, "model_scores", work,
-                             lambda d, o: run_order_tickets(spark, d, quotes, o, max_files=1))
+                             lambda d, o: run_order_tickets(spark, d, lambda: valid_asks(load(spark, sf001, "ticks")), o, max_files=1))
     got = current_tickets(spark, f"{out}/tickets").select(*orders.TICKET_COLUMNS)
     want = orders.scored_order_tickets(spark, sf001, out_dir=os.path.join(work, "batch"))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
 
 
-def test_replayed_ticket_batch_changes_nothing(spark, sf001, work):
-    from barwise.streaming.orders import ticket_merger
-
-    quotes = valid_asks(load(spark, sf001, "ticks"))
+def test_replayed_and_merged_ticket_batches_change_nothing(spark, sf001, work):
     table = os.path.join(work, "tickets")
     scores = load(spark, sf001, "model_scores")
     first, second = scores.filter(F.col("scored_at") < "2025-12-01"), scores.filter(F.col("scored_at") >= "2025-12-01")
-    merge = ticket_merger(spark, table, quotes)
-    merge(first, 0)
-    merge(second, 1)
-    before = sorted(map(tuple, current_tickets(spark, table).collect()))
-    merge(second, 1)  # replay after a failure
-    assert sorted(map(tuple, current_tickets(spark, table).collect())) == before
+    write = ticket_writer(table, lambda: valid_asks(load(spark, sf001, "ticks")))
+
+    def tickets():
+        return sorted(map(tuple, current_tickets(spark, table).collect()))
+
+    assert current_tickets(spark, table) is None
+    write(first, 0)
+    compact_tickets(spark, table)
+    write(second, 1)
+    before = tickets()
+    write(second, 1)  # replay after a failure
+    assert tickets() == before
+    for _ in range(2):
+        compact_tickets(spark, table)
+        assert tickets() == before
+
+
+def test_tickets_use_quotes_that_arrive_while_the_stream_runs(spark, work):
+    quotes, table = os.path.join(work, "quotes"), os.path.join(work, "tickets")
+
+    def quote(symbol, ts, tick_id, ask):
+        spark.createDataFrame([(symbol, ts, tick_id, ask)], "symbol string, ts string, tick_id long, ask double").withColumn(
+            "ts", F.to_timestamp("ts")).write.mode("append").parquet(quotes)
+
+    def scores(symbol, ts, p_buy):
+        return spark.createDataFrame([(symbol, ts, "m", [p_buy, 0.0, 1 - p_buy], ts)],
+                                     "symbol string, ts string, model string, probs array<double>, scored_at string").withColumns(
+            {"ts": F.to_timestamp("ts"), "scored_at": F.to_timestamp("scored_at")})
+
+    write = ticket_writer(table, lambda: spark.read.parquet(quotes))
+    quote("A", "2025-03-03 10:00:00", 1, 1.5)
+    quote("B", "2025-01-03 10:00:00", 2, 2.5)  # the only one for weeks
+    write(scores("A", "2025-03-03 10:00:00", 0.95).union(scores("B", "2025-03-03 10:00:00", 0.95)), 0)
+    quote("A", "2025-03-03 10:20:00", 3, 1.6)
+    write(scores("A", "2025-03-03 10:15:00", 0.95), 1)
+    write(scores("A", "2025-03-03 10:30:00", 0.95).limit(0), 2)
+    got = {(r.symbol, r.ts.minute): r.price for r in current_tickets(spark, table).collect()}
+    assert got == {("A", 0): 1.5, ("B", 0): 2.5, ("A", 15): 1.6}
 
 
 def test_tick_bars_stream_exact_under_watermark(spark, sf0001, work):
