@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm.text import Remembered, coded, hash_word, slices, table, text_bytes
+from barwise.session import fresh_dir
 
 WINDOW = 8
 # Bits of the sieve that is sent to every task: 1 MB, whatever the benchmark's size.
@@ -219,8 +220,15 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least_share: f
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that match no benchmark item; rows without an id stay, as they cannot be named."""
-    return docs.join(contaminated_documents(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that match no benchmark item; rows without an id stay, as they cannot be named.
+
+    The ids found are stored first. Spark then knows their size, and shuffles the
+    texts only where the ids are too many to be sent to them.
+    """
+    spark = docs.sparkSession
+    found = fresh_dir(spark, "contaminated")
+    contaminated_documents(docs, benchmark).select("doc_id").distinct().write.parquet(found)
+    return docs.join(spark.read.parquet(found), "doc_id", "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
