@@ -1,8 +1,11 @@
-"""Main text of web pages: markup where it speaks, differencing of similar pages where it does not.
-
-Pages that mark their article are settled by their markup. The lines of the
-others are compared with the page of nearest URL on the same host: lines that
-the two share in the same order belong to the site's template and are deleted.
+"""Main text of web pages, by differencing of similar pages.
+
+The lines of every page are compared with those of the page of nearest URL on
+the same host: lines that the two share in the same order belong to the site's
+template. What is left tells which part of a page is its own. Shared lines are
+deleted, but for those inside an article that the page marks, as two articles may
+have a sentence in common. Lines are compared by their hashes, so that no text
+is shuffled; only what the comparison changes is sent back to the pages.
 """
 
 from __future__ import annotations
@@ -10,12 +13,14 @@ from __future__ import annotations
 import re
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.llm.text import table
-from barwise.session import materialize
+from barwise.session import fresh_dir, materialize
 
 # Elements within a line of text; all others begin a new block.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
@@ -27,8 +32,6 @@ ASIDE = frozenset("head nav header footer aside form script style noscript templ
 ASIDE_WORD = re.compile(
     r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|newsletter|subscri\w+|sidebar|menu|nav|navbar|navigation"
     r"|breadcrumbs?|comments?|respond|disqus|share|sharing|social|related|header|masthead|footer|pagination|widgets?|complementary|contentinfo|search)(?![a-z])")
-# Pages that mark their article need no comparison.
-MARKED = r"(?i)<(article|main)[\s/>]"
 # An end tag closes its element only within these.
 SCOPES = frozenset("article section main div table td body".split())
 
@@ -94,24 +97,43 @@ class _Page(HTMLParser):
             self.line.append(data)
 
 
-def blocks(html: str | None) -> list[str]:
-    """The page's blocks of text without asides: those of its article, or all if it marks none."""
+def parsed(html: str | None) -> list[tuple[str, int]]:
+    """The page's blocks of text without asides, each with the kind of article it lies in, or 0."""
     page = _Page()
     page.feed(html or "")
     page.close()
     page.end_block()
-    plain, buried, rest = ([text for text, inside in page.blocks if inside == kind] for kind in (PLAIN, BURIED, 0))
-    return plain or (buried if sum(map(len, buried)) > sum(map(len, rest)) else rest)
+    return page.blocks
 
 
-def unshared(lines: list[str], other: list[str]) -> list[str]:
-    """The lines outside of the longest common subsequence with another page's lines.
+def main_places(parts: list[int], sizes: list[int], own: set[int] | None = None) -> list[int]:
+    """Places of the blocks of the main text, given the kind and length of each block and the places of the page's ``own`` ones (all if None).
+
+    A marked article counts whole, unless the whole site shares it and the page has more text of its own elsewhere.
+    """
+    own = set(range(len(parts))) if own is None else own
+    plain, buried = ([k for k, part in enumerate(parts) if part == kind] for kind in (PLAIN, BURIED))
+    rest = [k for k, part in enumerate(parts) if part == 0 and k in own]
+    size = lambda places: sum(sizes[k] for k in places)
+    if plain and (not own.isdisjoint(plain) or max(size(own.intersection(buried)), size(rest)) <= size(plain)):
+        return plain
+    return buried if size(buried) > size(rest) else rest
+
+
+def blocks(html: str | None) -> list[str]:
+    """The page's blocks of main text as far as the page alone can tell."""
+    found = parsed(html)
+    return [found[k][0] for k in main_places([part for _, part in found], [len(text) for text, _ in found])]
+
+
+def unshared(lines: list, other: list) -> list[int]:
+    """Places of the lines outside of the longest common subsequence with another page's lines.
 
     Bit k of a row stands for line k; a row per line of the other page tells
     where the subsequence grows, so that a whole row costs a few operations on
     long integers.
     """
-    places: dict[str, int] = {}
+    places: dict = {}
     for k, line in enumerate(lines):
         places[line] = places.get(line, 0) | 1 << k
     full = (1 << len(lines)) - 1
@@ -128,7 +150,7 @@ def unshared(lines: list[str], other: list[str]) -> list[str]:
         else:
             shared.add(k)
             k, j = k - 1, j - 1
-    return [line for k, line in enumerate(lines) if k not in shared]
+    return [k for k in range(len(lines)) if k not in shared]
 
 
 def _near(url: str, other: str) -> int:
@@ -144,28 +166,39 @@ def _numbered(pages: DataFrame) -> DataFrame:
     before = (ordered.groupBy(part.alias("part")).count()
               .withColumn("before", F.sum("count").over(Window.orderBy("part")) - F.col("count")))
     return ordered.withColumn("part", part).join(F.broadcast(before), "part").withColumn(
-        "number", F.col("before") + F.col("at").bitwiseAND((1 << 33) - 1)).select("row", "host", "path", "lines", "number")
+        "number", F.col("before") + F.col("at").bitwiseAND((1 << 33) - 1)).select("row", "host", "path", "lines", "parts", "sizes", "number")
 
 
-def _differenced(open_pages: DataFrame) -> DataFrame:
-    """(row, text) of pages whose lines are compared with those of the nearest neighbour by URL path.
+def _differenced(pages: DataFrame) -> DataFrame:
+    """(row, kept) of pages whose main text is another than the page alone tells, with the places of its blocks.
 
-    No two pages of a host may have the same lines: a copy has no line to tell apart.
+    Each page is compared with its nearest neighbour by URL path. No two pages of
+    a host may have the same lines: a copy has no line to tell apart.
     """
-    numbered = materialize(_numbered(open_pages))
+    numbered = materialize(_numbered(pages))
     beside = lambda step, name: numbered.select((F.col("number") + step).alias("number"), F.struct("host", "path", "lines").alias(name))
 
-    @F.arrow_udf("string")
-    def text(hosts: pa.Array, paths: pa.Array, lines: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<int>")
+    def kept(hosts: pa.Array, paths: pa.Array, lines: pa.Array, parts: pa.Array, sizes: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
         found = []
-        for host, path, own, *others in zip(*(x.to_pylist() for x in (hosts, paths, lines, before, after)), strict=True):
+        for host, path, own, part, size, *others in zip(*(x.to_pylist() for x in (hosts, paths, lines, parts, sizes, before, after)), strict=True):
             near = [o for o in others if o and o["host"] == host]
             other = max(near, key=lambda o: _near(path or "", o["path"] or ""), default=None)
-            found.append(" ".join(unshared(own, other["lines"]) if other else own))
-        return pa.array(found, pa.string())
+            places = main_places(part, size, set(unshared(own, other["lines"]))) if other else None
+            found.append(None if places is None or places == main_places(part, size) else places)
+        return pa.array(found, pa.list_(pa.int32()))
 
     return (numbered.join(beside(1, "before"), "number", "left").join(beside(-1, "after"), "number", "left")
-            .select("row", text("host", "path", "lines", "before", "after").alias("text")))
+            .select("row", kept("host", "path", "lines", "parts", "sizes", "before", "after").alias("kept")).filter("kept is not null"))
+
+
+def _key(host: str | None, hashes: np.ndarray) -> bytes:
+    """Copies on one host have the same key."""
+    return xxhash.xxh3_128_digest(repr(host).encode(errors="replace") + hashes.tobytes())
+
+
+def _hashes(found: list[tuple[str, int]]) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(text.encode(errors="replace")) ^ part for text, part in found], np.uint64).view(np.int64)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -177,23 +210,39 @@ def main_text(pages: DataFrame) -> DataFrame:
     menus and the like. Repeated rows are returned as often as they come.
     """
 
-    @F.arrow_udf("array<string>")
-    def lines(htmls: pa.Array) -> pa.Array:
-        return pa.array([blocks(h) for h in htmls.to_pylist()], pa.list_(pa.string()))
-
-    marked = F.coalesce(F.col("html").rlike(MARKED), F.lit(True))
-    pages = pages.select("page_id", "url", "html", marked.alias("marked"))
-    texts = pages.filter("marked").select("page_id", "url", F.array_join(lines("html"), " ").alias("text"))
-    left = materialize(pages.filter("not marked").select("page_id", "url", lines("html").alias("lines")))
-    if left.limit(1).count():
-        host = F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]*)", 1))
-        path = F.regexp_extract("url", r"^[a-zA-Z]+://[^/?#]*([^?#]*)", 1)
-        # Copies on one host are compared with other pages as one, and share the result.
-        copies = F.sha2(F.to_json(F.struct(host.alias("host"), "lines")), 256)
-        left = left.withColumn("row", copies)
-        different = left.groupBy("row").agg(F.min(F.struct(path.alias("path"), "page_id", host.alias("host"), "lines")).alias("page"))
-        texts = texts.unionByName(left.join(_differenced(different.select("row", "page.*")), "row").select("page_id", "url", "text"))
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+    @F.arrow_udf("struct<row: binary, lines: array<bigint>, parts: array<tinyint>, sizes: array<int>>")
+    def outline(hosts: pa.Array, htmls: pa.Array) -> pa.Array:
+        rows = []
+        for host, html in zip(hosts.to_pylist(), htmls.to_pylist(), strict=True):
+            found = parsed(html)
+            hashes = _hashes(found)
+            rows.append((_key(host, hashes), hashes, [part for _, part in found], [len(text) for text, _ in found]))
+        row, lines, parts, sizes = zip(*rows, strict=True) if rows else ((), (), (), ())
+        return pa.StructArray.from_arrays([pa.array(row, pa.binary()), pa.array(lines, pa.list_(pa.int64())), pa.array(parts, pa.list_(pa.int8())),
+                                           pa.array(sizes, pa.list_(pa.int32()))], names=["row", "lines", "parts", "sizes"])
+
+    @F.arrow_udf("struct<row: binary, texts: array<string>, main: array<int>>")
+    def whole(hosts: pa.Array, htmls: pa.Array) -> pa.Array:
+        rows = []
+        for host, html in zip(hosts.to_pylist(), htmls.to_pylist(), strict=True):
+            found = parsed(html)
+            rows.append((_key(host, _hashes(found)), [text for text, _ in found], main_places([part for _, part in found], [len(text) for text, _ in found])))
+        row, lines, main = zip(*rows, strict=True) if rows else ((), (), ())
+        return pa.StructArray.from_arrays([pa.array(row, pa.binary()), pa.array(lines, pa.list_(pa.string())), pa.array(main, pa.list_(pa.int32()))],
+                                          names=["row", "texts", "main"])
+
+    host = F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]*)", 1))
+    path = F.regexp_extract("url", r"^[a-zA-Z]+://[^/?#]*([^?#]*)", 1)
+    # Copies on one host are compared with other pages as one, and share the result.
+    outlines = pages.select("page_id", host.alias("host"), path.alias("path"), outline(host, "html").alias("page"))
+    different = outlines.groupBy("page.row").agg(F.min(F.struct("path", "page_id", "host", "page.lines", "page.parts", "page.sizes")).alias("page"))
+    # Stored, so that Spark knows their size: texts are shuffled only where the changes are too many to be sent to them.
+    changes = fresh_dir(pages.sparkSession, "page_changes")
+    _differenced(different.select("row", "page.*")).write.parquet(changes)
+    changed = pages.sparkSession.read.schema("row binary, kept array<int>").parquet(changes)
+    found = pages.select("page_id", "url", whole(host, "html").alias("page")).select("page_id", "url", "page.*").join(changed, "row", "left")
+    text = F.array_join(F.transform(F.coalesce("kept", "main"), lambda k: F.get("texts", k)), " ")
+    return found.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

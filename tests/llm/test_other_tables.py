@@ -51,6 +51,17 @@ def test_lines_shared_by_a_site_go_from_copies_too(spark):
         *((k, "first story") for k in range(4)), (9, "second story"), *[(10, "Welcome no address All rights reserved")] * 2]
 
 
+def test_pages_with_marks_are_compared_too(spark):
+    """A mark around what the whole site shares is no article; a sentence that two articles share stays."""
+    notice = lambda story: f"<body><main><p>Welcome to the site</p></main><div><p>{story}</p></div></body>"
+    article = lambda story: f"<body><article><p>As we reported</p><p>{story}</p></article><p>{story} in short</p></body>"
+    rows = [(1, "http://a.example/1", notice("the long first story of the day")), (2, "http://a.example/2", notice("the long second story of the day")),
+            (3, "http://b.example/1", article("third")), (4, "http://b.example/2", article("fourth"))]
+    got = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in got.collect()} == {
+        1: "the long first story of the day", 2: "the long second story of the day", 3: "As we reported third", 4: "As we reported fourth"}
+
+
 def test_unshared_lines_are_outside_a_longest_common_subsequence():
     def longest(a, b):
         row = [0] * (len(b) + 1)
