@@ -26,6 +26,11 @@ FEATURES = ["ema_short", "ema_mid", "ema_long", "atr"]
 # Column order of the model input matrix.
 X_ORDER = ["ema_mid", "ema_long", "ema_short", "atr"]
 DEFAULT_SETTING = "tp_15_sl_10"
+# Partitions that a task writes side by side; with more of them, Spark sorts the rest by partition first.
+OPEN_FILES = 32
+# Neighbouring samples share all but one row of their matrices. Compression finds the copies if values are written in
+# full rather than as dictionary numbers. Small row groups keep the open files of a task small in memory.
+FILE_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary#x.list.element.list.element": "false", "parquet.block.size": 8 << 20}
 
 
 def split_features(bars: DataFrame, rows_: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -106,10 +111,18 @@ def write_samples(samples: DataFrame, path: str, whole_table: bool = False) -> N
 
     Replaces the partitions present in ``samples``, so that one setting can be
     added to a table; with ``whole_table`` nothing of an earlier run stays.
+    The samples keep their order and are not sorted by partition, which would
+    spill all matrices.
     """
     mode = "static" if whole_table else "dynamic"
-    (samples.write.mode("overwrite").option("partitionOverwriteMode", mode)
-     .partitionBy("setting", "split").parquet(path))
+    conf, name = samples.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name)
+    conf.set(name, OPEN_FILES)
+    try:
+        (samples.write.mode("overwrite").option("partitionOverwriteMode", mode).options(**FILE_OPTIONS)
+         .partitionBy("setting", "split").parquet(path))
+    finally:
+        conf.set(name, before)
 
 
 def read_samples(spark: SparkSession, path: str, setting: str, split: str) -> DataFrame:

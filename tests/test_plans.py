@@ -2,6 +2,8 @@
 partitions, stay in the JVM where no recurrence is needed, and run the
 recurrence solver once."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from barwise.plans import indicators, labels, training
@@ -53,3 +55,17 @@ def test_reading_one_sample_partition_prunes(spark, sf001, scratch):
     # writing again replaces partitions instead of adding to them
     training.write_samples(df.filter(F.col("v") == 2), path)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_overlapping_matrices_are_stored_small(spark, scratch):
+    """Neighbours share 29 of 30 rows, so a sample takes little more room than its newest row; made-up values."""
+    value = lambda k, c: F.xxhash64(k, F.lit(c)) / F.lit(1e18)
+    x = F.transform(F.sequence(F.col("id"), F.col("id") + 29), lambda k: F.array(*[value(k, c) for c in range(4)]))
+    df = spark.range(0, 20000, 1, 1).select(x.alias("x"), (F.col("id") % 2).alias("setting"), F.lit("train").alias("split"))
+    setting, path = "spark.sql.maxConcurrentOutputFileWriters", os.path.join(scratch, "small")
+    before = spark.conf.get(setting)
+    training.write_samples(df, path)
+    stored = sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(path) for f in files)
+    assert stored < 20000 * 30 * 4 * 8 / 12
+    assert spark.conf.get(setting) == before
+    assert spark.read.parquet(path).agg(F.sum(F.hash("x"))).first() == df.agg(F.sum(F.hash("x"))).first()
