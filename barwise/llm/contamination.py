@@ -23,6 +23,8 @@ from barwise.session import fresh_dir
 WINDOW = 8
 # Bits of the sieve that is sent to every task: 1 MB, whatever the benchmark's size.
 SIEVE_BITS = 1 << 23
+# Text that a task cuts into windows at once. Its windows take about fifty times as much memory.
+TEXT_BYTES = 1 << 20
 UNITS = frozenset(b"""mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams ounce ounces pound pounds ton tons
 ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week weeks month months year years
 cent cents dollar dollars euro euros percent kmh mph degrees""".split())
@@ -119,6 +121,26 @@ def _fillings(texts: pa.Array, text_of: np.ndarray, positions: np.ndarray, slots
     return found
 
 
+def found_windows(batches: Iterator[pa.RecordBatch], key: str, short: list[int], sieve: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Rows of ``template_windows`` for batches of texts, a few texts at a time."""
+    codes = Remembered(word_code)
+    for batch in chain.from_iterable(slices(b, TEXT_BYTES) for b in batches):
+        counts, text_of, positions, hashes, slots, unsure = windows(batch.column("text"), codes)
+        if sieve is not None:
+            kept = np.flatnonzero(_in_sieve(sieve, hashes))
+            text_of, positions, hashes, slots, unsure = (x[kept] for x in (text_of, positions, hashes, slots, unsure))
+        found = [(text_of, positions, hashes, np.full(len(hashes), WINDOW), counts[text_of],
+                  _fillings(batch.column("text"), text_of, positions, slots, unsure))]
+        if short:
+            text_of, positions, hashes, sizes = short_windows(batch.column("text"), codes, short, whole=sieve is None)
+            kept = np.arange(len(hashes)) if sieve is None else np.flatnonzero(_in_sieve(sieve, hashes))
+            found.append((text_of[kept], positions[kept], hashes[kept], sizes[kept], np.ones(len(kept), np.int64), [[]] * len(kept)))
+        for text_of, positions, hashes, sizes, all_windows, fillings in found:
+            yield pa.record_batch([batch.column(key).take(pa.array(text_of)), pa.array(positions), pa.array(sizes), pa.array(all_windows),
+                                   pa.array(hashes.view(np.int64)), pa.array(fillings, FILLINGS)],
+                                  names=[key, "position", "size", "windows", "hash", "fillings"])
+
+
 def template_windows(texts: DataFrame, key: str, short: list[int], sieve=None) -> DataFrame:
     """(key, position, size, windows, hash, fillings) of every template window, or of those in the sieve.
 
@@ -126,27 +148,9 @@ def template_windows(texts: DataFrame, key: str, short: list[int], sieve=None) -
     ``WINDOW`` words is one window if its number of words is in ``short``. With
     a sieve, all windows of these sizes are looked up too.
     """
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = Remembered(word_code)
-        for batch in chain.from_iterable(map(slices, batches)):
-            counts, text_of, positions, hashes, slots, unsure = windows(batch.column("text"), codes)
-            if sieve is not None:
-                kept = np.flatnonzero(_in_sieve(sieve.value, hashes))
-                text_of, positions, hashes, slots, unsure = (x[kept] for x in (text_of, positions, hashes, slots, unsure))
-            found = [(text_of, positions, hashes, np.full(len(hashes), WINDOW), counts[text_of],
-                      _fillings(batch.column("text"), text_of, positions, slots, unsure))]
-            if short:
-                text_of, positions, hashes, sizes = short_windows(batch.column("text"), codes, short, whole=sieve is None)
-                kept = np.arange(len(hashes)) if sieve is None else np.flatnonzero(_in_sieve(sieve.value, hashes))
-                found.append((text_of[kept], positions[kept], hashes[kept], sizes[kept], np.ones(len(kept), np.int64), [[]] * len(kept)))
-            for text_of, positions, hashes, sizes, all_windows, fillings in found:
-                yield pa.record_batch([batch.column(key).take(pa.array(text_of)), pa.array(positions), pa.array(sizes), pa.array(all_windows),
-                                       pa.array(hashes.view(np.int64)), pa.array(fillings, FILLINGS)],
-                                      names=[key, "position", "size", "windows", "hash", "fillings"])
-
     return texts.select(key, "text").mapInArrow(
-        find, f"{key} {texts.schema[key].dataType.simpleString()}, position long, size long, windows long, hash long, fillings array<struct<word string, unsure boolean>>")
+        lambda batches: found_windows(batches, key, short, sieve and sieve.value),
+        f"{key} {texts.schema[key].dataType.simpleString()}, position long, size long, windows long, hash long, fillings array<struct<word string, unsure boolean>>")
 
 
 def _sieve(windows_: DataFrame) -> np.ndarray:

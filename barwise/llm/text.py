@@ -14,8 +14,10 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
-# Words remembered per Python worker. Only memory depends on it, never results.
-REMEMBERED_WORDS = 500_000
+# Words remembered per Python worker. Only time and memory depend on it, never results. A few more would double the table.
+REMEMBERED_WORDS = 170_000
+# Texts of a column that are copied at once.
+TEXTS_AT_ONCE = 256
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,7 +40,8 @@ class Remembered(dict):
 
 def text_bytes(texts: pa.Array) -> Iterator[bytes]:
     """UTF-8 bytes of each text; null gives none."""
-    return (t or b"" for t in texts.cast(pa.binary()).to_pylist())
+    parts = (texts.slice(at, TEXTS_AT_ONCE) for at in range(0, len(texts), TEXTS_AT_ONCE))
+    return (t or b"" for part in parts for t in part.cast(pa.binary()).to_pylist())
 
 
 def words(text: bytes) -> list[bytes]:
