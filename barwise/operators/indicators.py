@@ -37,6 +37,7 @@ from barwise.operators.series import (
     OWN,
     POS,
     block_window,
+    dealt,
     own_rows,
     with_blocks,
 )
@@ -93,7 +94,10 @@ def add_indicators(
     back = max([ind.back for ind in indicators] + [0])
     fwd = max([ind.fwd for ind in indicators] + [0])
     df = series.withColumns(prepare) if prepare else series
-    df = df.withColumns({BLOCK: F.lit(0), OWN: F.lit(True)}) if short else with_blocks(df, back, fwd, rows)
+    if short:
+        df = dealt(df, by).withColumns({BLOCK: F.lit(0), OWN: F.lit(True)})
+    else:
+        df = dealt(with_blocks(df, back, fwd, rows), by, BLOCK)
     w = block_window(by)
     for name, fn in window.items():
         df = df.withColumn(name, fn(w))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from barwise.operators.series import BLOCK, POS
+from barwise.operators.series import BLOCK, POS, small
 
 
 @dataclass(frozen=True)
@@ -151,7 +151,7 @@ def linear_scan(df: DataFrame, recs: list[Recurrence], by: str = "symbol", chain
         return out
 
     carries = ends.groupBy(by).applyInPandas(chain, carry_schema)
-    joined = solved.join(carries, [by, BLOCK])
+    joined = solved.join(small(carries), [by, BLOCK])
     result = joined.withColumns(
         {n: F.col(f"_z_{n}") + F.col(f"_p_{n}") * F.col(f"_c_{n}") for n in names}
     ).withColumns({n: _nan_to_null(n) for n in names})

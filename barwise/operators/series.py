@@ -16,7 +16,10 @@ holds a large share of all rows. Instead:
 3. ``own_rows`` drops the halo copies again.
 
 Everything stays in the DataFrame API; the extra shuffles are one per
-distinct halo requirement, and the count and offset tables are tiny.
+distinct halo requirement, and the count and offset tables are tiny. These
+tables are joined by ``small``: left to itself, Spark may broadcast the rows
+instead and work on the series in as few tasks as the small table has. Blocks
+are dealt out by ``dealt``, as work on them costs far more than reading them.
 """
 
 from __future__ import annotations
@@ -44,6 +47,20 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS_CONF, str(DEFAULT_BLOCK_ROWS)))
 
 
+def small(df: DataFrame) -> DataFrame:
+    """A table with a few rows per series, to be joined to the series' rows where these lie."""
+    return df.hint("shuffle_hash")
+
+
+def dealt(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows over all shuffle partitions, those of equal ``keys`` together.
+
+    Adaptive execution would merge partitions by the few bytes that bars have, and
+    leave matrices and recurrences, which take long per bar, to a few tasks.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def with_positions(
     df: DataFrame,
     by: str = "symbol",
@@ -72,7 +89,7 @@ def with_positions(
         F.sum("_cnt").over(Window.partitionBy(by)).alias(LEN),
     )
     return (
-        local.join(offsets, [by, "_tb"])
+        local.join(small(offsets), [by, "_tb"])
         .withColumn(POS, (F.col("_off") + F.col("_li")).cast("int"))
         .drop("_tb", "_li", "_off")
     )
@@ -122,7 +139,7 @@ def windowed(
     are evaluated in order, so later ones may use earlier ones.
     """
     w = block_window(by)
-    out = with_blocks(df, back, fwd, rows)
+    out = dealt(with_blocks(df, back, fwd, rows), by, BLOCK)
     for name, fn in columns.items():
         out = out.withColumn(name, fn(w))
     out = own_rows(out)
@@ -146,7 +163,7 @@ def running_max(df: DataFrame, keys: list[str], value: str, name: str, pos: str
     before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     carry = blocks.select(*keys, blk, F.max("_rm_bmax").over(before).alias("_rm_carry"))
     return (
-        staged.join(carry, [*keys, blk])
+        staged.join(small(carry), [*keys, blk])
         .withColumn(name, F.greatest("_rm_in", "_rm_carry"))
         .drop(blk, "_rm_in", "_rm_carry")
     )
@@ -165,5 +182,5 @@ def running_extremes(df: DataFrame, cols: list[str], by: str = "symbol", rows: i
     blocks = staged.groupBy(by, block).agg(*[agg(c).alias(name) for c, name, agg, _ in both])
     carried = blocks.select(by, block, *[agg(name).over(before).alias(f"_{name}") for _, name, agg, _ in both])
     inside = Window.partitionBy(by, block).orderBy(POS).rowsBetween(Window.unboundedPreceding, 0)
-    found = staged.withColumns({name: agg(c).over(inside) for c, name, agg, _ in both}).join(carried, [by, block])
+    found = staged.withColumns({name: agg(c).over(inside) for c, name, agg, _ in both}).join(small(carried), [by, block])
     return found.withColumns({name: join(name, f"_{name}") for _, name, _, join in both}).drop(block, *[f"_{name}" for _, name, _, _ in both])

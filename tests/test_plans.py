@@ -6,6 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from barwise.operators.indicators import add_indicators, ema
+from barwise.operators.sequences import lookback
+from barwise.operators.series import with_positions
 from barwise.plans import indicators, labels, training
 
 
@@ -37,6 +40,25 @@ def test_recurrences_solve_once(spark, sf001):
     assert plan.count("FlatMapGroupsInPandas") == 2
 
 
+def _small_series(spark):
+    """Made-up bars of 40 symbols."""
+    return with_positions(spark.range(4000).selectExpr("concat('s', id % 40) symbol", "timestamp_seconds(id * 900) ts", "double(id) close"))
+
+
+def test_matrices_are_built_over_all_partitions(spark):
+    found = lookback(_small_series(spark), {"seq": ["close"]}, 20)
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_short_series_are_solved_over_all_partitions(spark):
+    found = add_indicators(_small_series(spark), [ema(12)], short=True)
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_positions_never_broadcast_the_rows(spark):
+    assert "BroadcastHashJoin" not in _plan(_small_series(spark))
+
+
 def test_tick_scan_reads_only_needed_columns(spark, sf001):
     text = _formatted(labels.resample_ticks(spark, sf001))
     scans = [line for line in text.splitlines() if line.startswith("ReadSchema")]
