@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.llm.text import REMEMBERED_WORDS, table, text_bytes
+from barwise.llm.text import REMEMBERED_WORDS, TEXTS_AT_ONCE, table, text_bytes
 from barwise.session import materialize
 
 WINDOW = 4096
@@ -61,7 +61,7 @@ class TokenIds:
         for word in new:
             bare = word.rstrip(SIGNS)
             # A capital may become a letter and a mark, which a sign does not part from.
-            if bare and len(bare) < len(word) and bare.decode()[-1].lower()[-1].isalnum():
+            if bare and len(bare) < len(word) and (bare[-1:].isalnum() or bare.decode()[-1].lower()[-1].isalnum()):
                 cut[word] = bare, word[len(bare):]
         todo = [*{w for w in (new - cut.keys()).union(*cut.values()) if w not in self.known}]
         for at in range(0, len(todo), 10_000):
@@ -69,12 +69,14 @@ class TokenIds:
         self.known.update((word, self.known[bare] + self.known[signs]) for word, (bare, signs) in cut.items())
 
     def of(self, texts: list[bytes]) -> Iterator[bytes]:
-        if len(self.known) > 2 * REMEMBERED_WORDS:
-            self.known.clear()
-        # Case never counts, but for the tokenizer's own <|...|> marks.
-        parts = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        self.add({w for part in parts for w in part if w not in self.known})
-        return (b"".join(map(self.known.__getitem__, part)) for part in parts)
+        """Ids of each text; few texts at a time, so that their words are still at hand when they are looked up."""
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            if len(self.known) > 2 * REMEMBERED_WORDS:
+                self.known.clear()
+            # Case never counts, but for the tokenizer's own <|...|> marks.
+            parts = [(t if b"<|" in t else t.lower()).split() for t in texts[at:at + TEXTS_AT_ONCE]]
+            self.add(set().union(*parts).difference(self.known))
+            yield from (b"".join(map(self.known.__getitem__, part)) for part in parts)
 
 
 @cache
