@@ -1,17 +1,21 @@
 """Hierarchical Pitman-Yor model of word pairs, and log probabilities of texts under it.
 
-Every frequent word opens a restaurant for the words that follow it. Their
-customers sit at tables; each table is a customer of the one restaurant that
-all share as parent, which also seats the words after rarer ones. Seatings are
-sampled by Gibbs sweeps, and the predictive probabilities of several sweeps are
-averaged.
+Every word opens a restaurant for the words that follow it. Their customers sit
+at tables; each table is a customer of the one restaurant that all share as
+parent. Seatings are sampled by Gibbs sweeps, and the predictive probabilities
+of several sweeps are averaged.
 
 The corpus is dealt out once by following word, so that all customers of a dish
 meet in one task. Frequent words are dealt out further by the word before them.
-What restaurants hold in common (two numbers for each frequent word) is summed
-between rounds. A restaurant needs a multiple of the square root of all words as
-customers: the larger the corpus, the more contexts it has, while the numbers
-that all tasks share grow with the root alone.
+What restaurants of frequent words hold in common (two numbers for each) is
+summed between rounds. A word is frequent if it occurs a multiple of the square
+root of all words, so the numbers that all tasks share grow with the root alone.
+
+Restaurants of rarer words have no discount and one strength in common, fitted
+to their tables. Their probabilities are then a quotient whose upper part needs
+the pair of words alone, and whose lower part the first word alone: each is
+added to a text's score where that word is dealt to, and no task needs to know
+the rarer words of another.
 """
 
 from __future__ import annotations
@@ -38,17 +42,21 @@ BUCKET_WORDS = 250_000
 TEXT_SUMS = 1_000_000
 # Cells of rare words carry this bit; those of frequent words number a pair of words.
 RARE = np.uint64(1 << 63)
+# The word before is the number of a frequent one, or this bit and 31 bits of a rare one's code.
+RARE_BEFORE = np.uint32(1 << 31)
 # Parts of a frequent word's occurrences after rare words.
 PARTS = 64
 # Steps of the sums that travel: far below the sampling error of the model, and exact to seven places for the base.
 BASE_STEP, MODEL_STEP = 2.0 ** -24, 2.0 ** -16
 STRENGTH = 1.0
+# Strengths tried for the restaurants of rare words.
+STRENGTHS = np.geomspace(0.01, 1e6, 400)
 SWEEPS, SAMPLES, ROUNDS = 3, 5, 2
 
 
 @dataclass
 class Shared:
-    """What all tasks know of the restaurants; entry 0 stands for the parent, and for rarer words."""
+    """What all tasks know of the restaurants; entry 0 stands for the parent, and for all rarer words together."""
 
     codes: np.ndarray  # of frequent words, sorted; word k has entry k + 1 below
     counts: np.ndarray  # how often each occurs, and so how many customers its restaurant has
@@ -60,6 +68,7 @@ class Shared:
     parent_tables: float = 0.0
     discount: float = 0.75
     parent_discount: float = 0.75
+    rare_strength: float = 10.0
     parent_dish_tables: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
     def parent_probability(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
@@ -67,18 +76,18 @@ class Shared:
         return (customers - self.parent_discount * tables + new) / (STRENGTH + self.parent_customers)
 
 
-def seated(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+def seated(customers: np.ndarray, new_table: np.ndarray, discount: np.ndarray | float, rng: np.random.Generator) -> np.ndarray:
     """Tables of each dish after its customers have sat down one by one.
 
     A customer opens a table by the weight ``new_table`` against that of the
     tables there. From the 32nd on, customers come in groups of a sixteenth of
     those already seated, for whom the weights hardly change.
     """
-    tables = (customers > 0).astype(float)
+    tables, discount = (customers > 0).astype(float), np.broadcast_to(discount, customers.shape)
     here, at = np.flatnonzero(customers > 1), 1
     while len(here):
         group = max(1, at // 16)
-        chance = new_table[here] / (new_table[here] + at - discount * tables[here])
+        chance = new_table[here] / (new_table[here] + at - discount[here] * tables[here])
         tables[here] += rng.binomial(np.minimum(group, customers[here].astype(np.int64) - at), chance)
         at += group
         here = here[customers[here] > at]
@@ -130,10 +139,11 @@ def _deal(docs: DataFrame, shared, buckets: int) -> DataFrame:
             tokens[inside] = found
             place = np.minimum(np.searchsorted(frequent, tokens), max(0, len(frequent) - 1))
             own = np.where(frequent[place] == tokens, place + 1, 0).astype(np.uint64) if len(frequent) else np.zeros(len(text), np.uint64)
+            last = np.roll(tokens, 1)  # the first of all is an end: each text begins after one
             before = np.roll(own, 1).astype(np.uint32)
-            before[0] = own[-1]  # both are ends: each text begins after one
-            # A frequent word's customers part by the word before, or by text where that is rare.
-            split = np.where(before > 0, before, len(frequent) + 1 + (text & PARTS - 1)).astype(np.uint64)
+            before = np.where(before > 0, before, (last >> np.uint64(33)).astype(np.uint32) | RARE_BEFORE)
+            # A frequent word's customers part by the word before, or by a part of its code where that is rare.
+            split = np.where(before < RARE_BEFORE, before, np.uint64(len(frequent) + 1) + (last & np.uint64(PARTS - 1)))
             pair = own * np.uint64(len(frequent) + 1 + PARTS) + split
             cells = np.where(own > 0, pair, tokens >> np.uint64(1) | RARE)
             mixed = np.where(own > 0, pair * np.uint64(0x9E3779B97F4A7C15), tokens) >> np.uint64(32)
@@ -152,8 +162,8 @@ def _deal(docs: DataFrame, shared, buckets: int) -> DataFrame:
             for a, b in zip(edges, edges[1:], strict=False):
                 own_cells, part = cells[first[a:b]], slice(ends[a], ends[b])
                 steps = np.diff(own_cells, prepend=np.uint64(0))
-                after_rare = before[part][cells[part] >= RARE]  # a frequent word's cell names the word before
-                data = b"".join((_planes(steps), _planes(counts[a:b]), _planes(later[part]), _planes(after_rare)))
+                unnamed = before[part][(cells[part] >= RARE) | (before[part] >= RARE_BEFORE)]  # only cells of two frequent words name the first
+                data = b"".join((_planes(steps), _planes(counts[a:b]), _planes(later[part]), _planes(unnamed)))
                 rows.append((int(bucket[a]), b - a, int(ends[b] - ends[a]), pack.compress(data)))
             rows.append((-1, 0, 0, b""))
             n = len(rows)
@@ -181,8 +191,8 @@ class Bucket:
             cells = np.cumsum(steps, dtype=np.uint64)
             own, split = np.divmod(np.where(cells < RARE, cells, 0), np.uint64(frequent + 1 + PARTS))
             before = np.repeat(np.where(split <= frequent, split, 0).astype(np.uint32), counts)
-            rare = np.repeat(cells >= RARE, counts)
-            before[rare], _ = _unplaned(data, at, int(rare.sum()), np.uint32)
+            unnamed = np.repeat((cells >= RARE) | (split > frequent), counts)
+            before[unnamed], _ = _unplaned(data, at, int(unnamed.sum()), np.uint32)
             first = np.cumsum(counts) - counts
             text = np.cumsum(text, dtype=np.int64)
             text -= np.repeat(np.append(0, text)[first], counts)
@@ -191,16 +201,21 @@ class Bucket:
         cells, cell = np.unique(cells, return_inverse=True)
         # A pair is a dish in a restaurant; pairs are sorted by dish.
         pairs, self.pair = np.unique(cell.astype(np.int64) << 32 | before, return_inverse=True)
-        self.dish, self.before = pairs >> 32, pairs & 0xFFFFFFFF
+        self.dish, before = pairs >> 32, pairs & 0xFFFFFFFF
+        self.after_rare = before >= RARE_BEFORE
+        self.before = np.where(self.after_rare, 0, before)
         self.frequent = np.zeros(len(cells), np.int64)
         self.frequent[cell] = own
         self.count = np.bincount(self.pair, learned, len(pairs))
         self.seen = np.bincount(cell, learned, len(cells))
 
+    def new_table(self, shared: Shared) -> np.ndarray:
+        """Weight of a new table in each pair's restaurant."""
+        return np.where(self.after_rare, shared.rare_strength, STRENGTH + shared.discount * shared.tables[self.before])
+
     def sweep(self, shared: Shared, parent: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Seat all pairs, then the parent's dishes: tables of pairs, customers and tables of dishes."""
-        weight = (STRENGTH + shared.discount * shared.tables[self.before]) * parent[self.dish]
-        tables = np.where(self.before > 0, seated(np.where(self.before > 0, self.count, 0), weight, shared.discount, rng), self.count)
+        tables = seated(self.count, self.new_table(shared) * parent[self.dish], np.where(self.after_rare, 0, shared.discount), rng)
         customers = np.bincount(self.dish, tables, len(self.seen))
         new = np.full(len(customers), (STRENGTH + shared.parent_discount * shared.parent_tables) / (shared.distinct + 1))
         return tables, customers, seated(customers, new, shared.parent_discount, rng)
@@ -234,7 +249,7 @@ def _seating_round(dealt: DataFrame, shared, seed: int) -> dict[tuple[str, int],
             tables += np.bincount(bucket.before, own, size)
             dishes += np.bincount(bucket.frequent, customers, size)
             rare = bucket.frequent == 0
-            inner = bucket.count[bucket.before > 0]
+            inner = bucket.count[~bucket.after_rare]
             rest += ((customers * rare).sum(), (parent_tables * rare).sum(), (inner == 1).sum(), (inner == 2).sum(),
                      (customers[rare] == 1).sum(), (customers[rare] == 2).sum())
         for name, values in (("tables", tables), ("dishes", dishes), ("rest", rest)):
@@ -246,17 +261,30 @@ def _seating_round(dealt: DataFrame, shared, seed: int) -> dict[tuple[str, int],
     return {(name, place): value for name, place, value in found}
 
 
-def _next_shared(known: Shared, sums: dict[tuple[str, int], float], seed: int) -> Shared:
+def fitted_strength(customers: np.ndarray, restaurants: np.ndarray, tables: float) -> float:
+    """Strength at which restaurants without discount are expected to have so many tables.
+
+    ``restaurants`` says how many there are with each number of ``customers``.
+    """
+    if not len(customers):
+        return STRENGTH
+    with_more = np.bincount(customers, restaurants)[::-1].cumsum()[::-1][1:]  # than 0, 1, ... customers
+    expected = [float((with_more * (s / (s + np.arange(len(with_more))))).sum()) for s in STRENGTHS]
+    return float(STRENGTHS[min(np.searchsorted(expected, tables), len(STRENGTHS) - 1)])
+
+
+def _next_shared(known: Shared, sums: dict[tuple[str, int], float], rare: tuple[np.ndarray, np.ndarray], seed: int) -> Shared:
     size = len(known.codes) + 1
     column = lambda name, n: np.array([sums.get((name, k), 0.0) for k in range(n)])
     tables, dishes, rest = column("tables", size), column("dishes", size), column("rest", 6)
+    rare_strength = fitted_strength(*rare, tables[0])
     dishes[0] = tables[0] = 0
     discount = lambda once, twice: float(np.clip(once / max(1.0, once + 2 * twice), 0.05, 0.95))
     parent_discount = discount(rest[4], rest[5])
     new = np.full(size, (STRENGTH + parent_discount * rest[1]) / (known.distinct + 1))
     own = seated(dishes, new, parent_discount, np.random.default_rng(seed))
     return Shared(known.codes, known.counts, known.total, known.distinct, tables, dishes, rest[0] + dishes.sum(), rest[1] + own.sum(),
-                  discount(rest[2], rest[3]), parent_discount, own)
+                  discount(rest[2], rest[3]), parent_discount, rare_strength, own)
 
 
 class TextSums:
@@ -286,7 +314,7 @@ class TextSums:
         found, first = np.unique(keys >> 32, return_index=True)
         cuts, pack = np.append(first, len(keys)), zstandard.ZstdCompressor(level=1)
         data = [pack.compress(b"".join(map(_planes, ((keys[a:b] & 0xFFFFFFFF).astype(np.uint32), known[a:b].astype(np.uint32),
-                                                     np.rint(base[a:b] / BASE_STEP).astype(np.uint64), np.rint(-model[a:b] / MODEL_STEP).astype(np.uint64))))) for a, b in zip(cuts, cuts[1:], strict=False)]
+                                                     np.rint(base[a:b] / BASE_STEP).astype(np.uint64), np.rint(-model[a:b] / MODEL_STEP).astype(np.int64))))) for a, b in zip(cuts, cuts[1:], strict=False)]
         return pa.record_batch([pa.array([batches[k] for k in found], pa.int64()), pa.array([TaskContext.get().partitionId()] * len(found), pa.int64()),
                                 pa.array(np.diff(cuts), pa.int64()), pa.array(data, pa.binary())], names=["batch", "bucket", "size", "data"])
 
@@ -299,15 +327,17 @@ def _scores(dealt: DataFrame, shared) -> DataFrame:
         for number, rows in _buckets(batches):
             bucket, rng = Bucket(rows, len(known.codes)), np.random.default_rng((ROUNDS, number))
             parent = bucket.parent(known, bucket.seen, np.minimum(bucket.seen, 1))
-            total = np.zeros(len(bucket.count))
+            total, new = np.zeros(len(bucket.count)), bucket.new_table(known)
+            discount = np.where(bucket.after_rare, 0, known.discount)
             for sweep in range(SWEEPS + SAMPLES):
                 own, customers, tables = bucket.sweep(known, parent, rng)
                 parent = bucket.parent(known, customers, tables)
                 if sweep >= SWEEPS:
-                    restaurant = (np.maximum(0, bucket.count - known.discount * own)
-                                  + (STRENGTH + known.discount * known.tables[bucket.before]) * parent[bucket.dish])
-                    total += np.where(bucket.before > 0, restaurant / (STRENGTH + known.counts[bucket.before]), parent[bucket.dish])
-            model = np.log10(total / SAMPLES)[bucket.pair]
+                    total += np.maximum(0, bucket.count - discount * own) + new * parent[bucket.dish]
+            # A rare word's restaurant is divided by its size here, where the word itself is a dish.
+            size = np.where(bucket.after_rare, 1, STRENGTH + known.counts[bucket.before])
+            opened = np.where(bucket.frequent > 0, 1, known.rare_strength + bucket.seen)
+            model = (np.log10(total / SAMPLES / size) - np.log10(opened)[bucket.dish])[bucket.pair]
             count = np.where(bucket.frequent > 0, known.counts[bucket.frequent], bucket.seen)[bucket.dish][bucket.pair]
             base = np.log10(count + 1)
             places = np.array([batches_seen.setdefault(r["batch"], len(batches_seen)) for r in rows])
@@ -333,7 +363,7 @@ def _by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text, at = _unplaned(data, 0, row["size"], np.uint32)
             known, at = _unplaned(data, at, row["size"], np.uint32)
             base, at = _unplaned(data, at, row["size"], np.uint64)
-            model, at = _unplaned(data, at, row["size"], np.uint64)
+            model, at = _unplaned(data, at, row["size"], np.int64)
             sums[:, text] += (known, base * BASE_STEP, model * -MODEL_STEP)
         held = np.arange(len(names["ids"])) >= names["trained"]
         yield pa.record_batch([pa.array(names["ids"], pa.int64()), pa.array(held), pa.array(names["tokens"], pa.int64()),
@@ -348,15 +378,18 @@ def score_texts(docs: DataFrame, held_out: str, crowd: float = 0.25) -> DataFram
     alone, one added to each count) and score (the model). ``docs`` has doc_id
     (long), text and the column named ``held_out``. A null or empty text consists of its end;
     repeated rows count and are returned as often as they come; an empty table
-    gives no rows. A word opens a restaurant if it occurs ``crowd`` times the
-    square root of the number of training words, so there are at most that root
-    divided by ``crowd``.
+    gives no rows. Every word opens a restaurant. It has a discount and tables of
+    its own in the model if the word occurs ``crowd`` times the square root of the
+    number of training words; there are at most that root divided by ``crowd``.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     counts = materialize(word_counts(docs.filter("not held_out")))
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = counts.filter(F.col("count") >= max(1.0, crowd * total ** 0.5)).toArrow()  # at most total ** 0.5 / crowd rows
+    limit = max(1.0, crowd * total ** 0.5)
+    frequent = counts.filter(F.col("count") >= limit).toArrow()  # at most total ** 0.5 / crowd rows
+    sizes = counts.filter(F.col("count") < limit).groupBy("count").agg(F.count("*").alias("words")).toArrow()  # fewer than limit rows
+    rare = sizes.column("count").to_numpy(), sizes.column("words").to_numpy()
     codes, own = frequent.column("word").to_numpy().view(np.uint64), frequent.column("count").to_numpy()
     order = np.argsort(codes)
     own = np.append(0.0, own[order])
@@ -365,7 +398,7 @@ def score_texts(docs: DataFrame, held_out: str, crowd: float = 0.25) -> DataFram
     buckets = 1 + total // BUCKET_WORDS
     dealt = materialize(_deal(docs, share(known), buckets).repartition("bucket").sortWithinPartitions("bucket", "batch"))
     for seed in range(ROUNDS):
-        known = _next_shared(known, _seating_round(dealt, share(known), seed), seed)
+        known = _next_shared(known, _seating_round(dealt, share(known), seed), rare, seed)
     none = F.lit(None).cast("array<long>")
     names = dealt.filter("bucket < 0").select("batch", "bucket", "size", "data", "trained", "ids", "tokens")
     scores = _scores(dealt, share(known)).select("*", F.lit(0).cast("long").alias("trained"), none.alias("ids"), none.alias("tokens"))
