@@ -10,6 +10,8 @@ greedily. The plan's size depends on the window, not on the number of pieces.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -28,6 +30,8 @@ from barwise.session import materialize
 WINDOW = 4096
 END_ID = 2
 SIGNS = b".,;:!?#$%&*"
+# Words of these letters alone are one piece to the tokenizer, and stay as they are when normalized.
+LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 # Solver steps and combinations per length; more of either saves little padding.
 STEPS, PARTNERS = 400, 24
 
@@ -35,16 +39,32 @@ STEPS, PARTNERS = 400, 24
 class TokenIds:
     """Token ids of texts as little-endian 32-bit numbers.
 
-    Tokens never span white space, so each word is encoded once and remembered;
-    a batch's new words are encoded together.
+    Tokens never span white space, so each word is encoded once and remembered.
+    New words of plain letters go straight to the tokenizer's model, which takes a
+    third of the time; others are encoded together.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
+        self.plain = re.compile(f"[{LETTERS}]+").fullmatch
+        self.pieces = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in LETTERS}
         self.known: dict[bytes, bytes] = {}
 
+    def learn_plain(self, new: list[bytes]) -> list[bytes]:
+        """Encode words of plain letters, and return the others."""
+        others, tokenize = [], self.model.tokenize
+        for word in new:
+            text = word.decode().lower()
+            if self.plain(text):
+                ids = [token.id for token in tokenize(text if text.isascii() else text.translate(self.pieces))]
+                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                others.append(word)
+        return others
+
     def learn(self, new: list[bytes]) -> None:
         """Encode words as one text and cut its ids where the words begin."""
         texts = [w.decode() for w in new]
@@ -63,7 +83,7 @@ class TokenIds:
             # A capital may become a letter and a mark, which a sign does not part from.
             if bare and len(bare) < len(word) and (bare[-1:].isalnum() or bare.decode()[-1].lower()[-1].isalnum()):
                 cut[word] = bare, word[len(bare):]
-        todo = [*{w for w in (new - cut.keys()).union(*cut.values()) if w not in self.known}]
+        todo = self.learn_plain([*{w for w in (new - cut.keys()).union(*cut.values()) if w not in self.known}])
         for at in range(0, len(todo), 10_000):
             self.learn(todo[at:at + 10_000])
         self.known.update((word, self.known[bare] + self.known[signs]) for word, (bare, signs) in cut.items())
