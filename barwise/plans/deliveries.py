update_indicator_table: read stored rows near a delivery once

Symptom: each delivery read the whole stored indicator table, several times, so its cost grew with the number of deliveries.
Evidence: stored times had no statistics, so Spark opened all files of older bars; checks for known, earlier and later bars each looked the rows up anew. 12 deliveries of 9,732 rates read 778,179 rows in 472 stages.
Fix: write times as a type with statistics, look up the rows near a delivery once and keep them while it runs, and tell the bars before a change by their positions instead of ranking them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 6955 -> 5935 s, shuffle 6.79 -> 7.86 GB, spill 0.00 -> 0.00 GB, read 37.84 -> 13.94 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 138 -> 206 MB; at 6 GB of input CPU 14275 -> 12684 s, shuffle 52.00 -> 45.92 GB, spill 0.00 -> 0.00 GB, read 205.30 -> 78.93 GB, longest task 65 -> 38 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 7128 -> 5452 s, shuffle 6.79 -> 7.86 GB, spill 0.00 -> 0.00 GB, read 37.84 -> 13.94 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 138 -> 206 MB.

@@ -18,7 +18,7 @@ from barwise.operators.indicators import KNOWN, OHLC, add_indicators, state_colu
 from barwise.operators.series import LEN, POS, with_positions
 from barwise.plans.common import rows
 from barwise.plans.indicators import KEYS, TABLE_COLUMNS, table_specs
-from barwise.session import prepare
+from barwise.session import prepare, setting
 from barwise.sources.versions import finished_versions
 
 BARS = (*KEYS, *OHLC)
@@ -26,8 +26,12 @@ BARS = (*KEYS, *OHLC)
 NEAR_DAYS = 14
 
 
-def stored_rows(spark: SparkSession, table: str, since: int | None = None) -> DataFrame | None:
-    """Up-to-date rows of the table, from ``since`` (microseconds) on if given, or None before the first delivery."""
+def stored_rows(spark: SparkSession, table: str, since: int | None = None, firsts: DataFrame | None = None) -> DataFrame | None:
+    """Up-to-date rows of the table, or None before the first delivery.
+
+    ``since`` (microseconds) leaves out earlier rows. ``firsts`` (symbol, _first)
+    leaves out other symbols and what a symbol has before ``_first``.
+    """
     changes = finished_versions(spark, table)
     if not changes:
         return None
@@ -37,7 +41,10 @@ def stored_rows(spark: SparkSession, table: str, since: int | None = None) -> Da
     starts = found.groupBy("symbol", "v").agg(F.min("ts").alias("_start"))
     later = Window.partitionBy("symbol").orderBy(F.desc("v")).rowsBetween(Window.unboundedPreceding, -1)
     ends = starts.select("symbol", "v", F.min("_start").over(later).alias("_end"))
-    return found.join(ends, ["symbol", "v"]).filter(F.col("_end").isNull() | (F.col("ts") < F.col("_end"))).drop("v", "_end")
+    current = F.col("_end").isNull() | (F.col("ts") < F.col("_end"))
+    if firsts is not None:
+        ends, current = ends.join(firsts, "symbol"), current & (F.col("ts") >= F.col("_first"))
+    return found.join(ends, ["symbol", "v"]).filter(current).drop("v", "_end", "_first")
 
 
 def indicator_rows(spark: SparkSession, table: str) -> DataFrame:
@@ -45,20 +52,18 @@ def indicator_rows(spark: SparkSession, table: str) -> DataFrame:
     return stored_rows(spark, table).select(*KEYS, *TABLE_COLUMNS, "changed_on")
 
 
-def _bars_before(spark: SparkSession, table: str, starts: DataFrame, first: int, count: int) -> DataFrame:
-    """The last ``count`` stored rows of each symbol before its start."""
-    newest = Window.partitionBy("symbol").orderBy(F.desc("ts"))
+def _near_rows(spark: SparkSession, table: str, bars: DataFrame) -> DataFrame | None:
+    """Stored rows of the symbols in ``bars``, each from ``NEAR_DAYS`` before its first bar on, or None without bars."""
+    firsts = bars.groupBy("symbol").agg((F.min("ts") - F.make_dt_interval(F.lit(NEAR_DAYS))).alias("_first"))
+    earliest = firsts.agg(F.min(F.unix_micros("_first"))).first()[0]
+    return None if earliest is None else stored_rows(spark, table, earliest, firsts)
 
-    def before(stored: DataFrame, starts: DataFrame) -> DataFrame:
-        earlier = stored.join(starts, "symbol").filter(F.col("ts") < F.col("_start"))
-        return earlier.withColumn("_n", F.row_number().over(newest)).filter(F.col("_n") <= count).drop("_n", "_start")
 
-    near = before(stored_rows(spark, table, first - NEAR_DAYS * 86_400_000_000), starts)
-    whole = near.groupBy("symbol").agg(F.count("*").alias("n"), F.min(POS).alias("from")).filter(f"n = {count} or `from` = 0")
-    rested = starts.join(whole, "symbol", "left_anti")
-    if rested.isEmpty():
-        return near
-    return near.join(whole, "symbol", "left_semi").unionByName(before(stored_rows(spark, table), rested))
+def _last_before(stored: DataFrame, starts: DataFrame, count: int) -> DataFrame:
+    """The last ``count`` stored rows of each symbol before its ``_first`` position, or before its start if that is null."""
+    newest = Window.partitionBy("symbol").orderBy(F.desc("ts"))
+    earlier = stored.join(starts, "symbol").filter((F.col("ts") < F.col("_start")) & F.coalesce(F.col(POS) < F.col("_first"), F.lit(True)))
+    return earlier.withColumn("_n", F.row_number().over(newest)).filter(F.col("_n") <= count)
 
 
 def apply_delivery(spark: SparkSession, table: str, bars: DataFrame, delivered_on: date) -> None:
@@ -71,40 +76,56 @@ def apply_delivery(spark: SparkSession, table: str, bars: DataFrame, delivered_o
     prepare(spark)
     specs = table_specs()
     state = state_columns(specs)
-    fresh = bars.select(*BARS).dropna().dropDuplicates(list(KEYS))
+    count = max(s.back for s in specs) + 1
     changes = finished_versions(spark, table)
-    if changes:
-        earliest = fresh.agg(F.min(F.unix_micros("ts"))).first()[0]
-        if earliest is None:
-            return
-        fresh = fresh.join(stored_rows(spark, table, earliest).select(*KEYS), list(KEYS), "left_anti")
-    fresh = fresh.persist()
+    kept = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        kept.append(df.persist())
+        return df
+
     try:
-        starts = fresh.groupBy("symbol").agg(F.min("ts").alias("_start"))
-        first = starts.agg(F.min(F.unix_micros("_start"))).first()[0]
-        if first is None:
-            return
+        fresh = keep(bars.select(*BARS).dropna().dropDuplicates(list(KEYS)))
+        if changes:
+            near = _near_rows(spark, table, fresh)
+            if near is None:
+                return
+            near = keep(near.select(*BARS, POS, *state))
+            fresh = keep(fresh.join(near.select(*KEYS), list(KEYS), "left_anti"))
+        starts = fresh.groupBy("symbol").agg(F.min("ts").alias("_start"), F.count("*").alias("_rows"))
         changed = fresh.select(*BARS, F.lit(False).alias(KNOWN), F.lit(None).cast("int").alias("_at"),
                                *[F.lit(None).cast("double").alias(c) for c in state])
+
+        known, rested = F.col("ts") < F.col("_start"), F.lit(False)
+        place = F.when(known, F.col(POS))
+        if changes:
+            starts = starts.join(near.select(*KEYS, POS), "symbol", "left").groupBy("symbol", "_start", "_rows").agg(
+                F.min(place).alias("_first"), (F.max(place) - count + 1).alias("_from"), F.count_if(~known).alias("_later"))
+            starts = starts.withColumn("_rows", F.col("_rows") + F.col("_later"))
+            rested = F.col("_from").isNull() | (F.col("_first") > F.greatest("_from", F.lit(0)))
+        longest, incomplete = starts.agg(F.max("_rows"), F.count_if(rested)).first()
+        if longest is None:
+            return
         if changes:
-            before = _bars_before(spark, table, starts, first, max(s.back for s in specs) + 1)
-            after = stored_rows(spark, table, first).join(starts, "symbol").filter(F.col("ts") > F.col("_start"))
-            changed = changed.unionByName(before.select(*BARS, F.lit(True).alias(KNOWN), F.col(POS).alias("_at"), *state)).unionByName(
-                after.select(*BARS, F.lit(False).alias(KNOWN), F.lit(None).cast("int").alias("_at"), *state))
-        changed = changed.persist()
-        try:
-            passed = changed.groupBy("symbol").agg(F.coalesce(F.min("_at"), F.lit(0)).alias("_passed"), F.count("*").alias("_rows"))
-            short = passed.agg(F.max("_rows")).first()[0] <= rows(spark)
-            if short:
-                place = F.row_number().over(Window.partitionBy("symbol").orderBy("ts")) - 1
-                series = changed.withColumns({POS: place + F.coalesce(F.min("_at").over(Window.partitionBy("symbol")), F.lit(0))})
-            else:
-                series = with_positions(changed).join(passed, "symbol").withColumns(
-                    {POS: F.col(POS) + F.col("_passed"), LEN: F.col(LEN) + F.col("_passed")})
-            found = add_indicators(series, specs, rows=rows(spark), resume=True, short=short).filter(~F.col(KNOWN))
-            found.select(*BARS, POS, *TABLE_COLUMNS, *state, F.lit(delivered_on).alias("changed_on")).sortWithinPartitions(*KEYS).write.mode(
-                "overwrite").parquet(f"{table}/v={changes[-1] + 1 if changes else 0}")
-        finally:
-            changed.unpersist()
+            stored = near.join(starts, "symbol").filter(~known | (F.col(POS) >= F.col("_from")))
+            columns = [*BARS, known.alias(KNOWN), place.alias("_at"), *state]
+            changed = changed.unionByName(stored.select(*columns))
+            if incomplete:
+                changed = changed.unionByName(_last_before(stored_rows(spark, table), starts.filter(rested), count).select(*columns))
+        short = longest + count <= rows(spark)
+        if short:
+            number = F.row_number().over(Window.partitionBy("symbol").orderBy("ts")) - 1
+            series = changed.withColumns({POS: number + F.coalesce(F.min("_at").over(Window.partitionBy("symbol")), F.lit(0))})
+        else:
+            changed = keep(changed)
+            passed = changed.groupBy("symbol").agg(F.coalesce(F.min("_at"), F.lit(0)).alias("_passed"))
+            series = with_positions(changed).join(passed, "symbol").withColumns(
+                {POS: F.col(POS) + F.col("_passed"), LEN: F.col(LEN) + F.col("_passed")})
+        found = add_indicators(series, specs, rows=rows(spark), resume=True, short=short).filter(~F.col(KNOWN))
+        found = found.select(*BARS, POS, *TABLE_COLUMNS, *state, F.lit(delivered_on).alias("changed_on")).sortWithinPartitions(*KEYS)
+        # Times of this type have statistics, by which later deliveries pass over the files of older bars.
+        with setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+            found.write.mode("overwrite").parquet(f"{table}/v={changes[-1] + 1 if changes else 0}")
     finally:
-        fresh.unpersist()
+        for df in kept:
+            df.unpersist()

@@ -2,12 +2,15 @@
 
 import random
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from barwise.operators.indicators import add_indicators
 from barwise.operators.series import with_positions
+from barwise.plans import deliveries
 from barwise.plans.deliveries import apply_delivery, indicator_rows
 from barwise.plans.indicators import KEYS, TABLE_COLUMNS, table_specs
 from barwise.sources.versions import finished_versions
@@ -59,3 +62,24 @@ def test_delivery_applied_again_writes_nothing(spark, tmp_path):
     for again in (bars.filter("delivery = 0"), bars.limit(0), bars.limit(1).withColumn("close", F.lit(None).cast("double"))):
         apply_delivery(spark, table, again, DAYS[1])
     assert finished_versions(spark, table) == [0]
+
+
+def test_delivery_looks_up_stored_rows_once(spark, tmp_path, monkeypatch):
+    """A made-up second delivery repeats the first with other prices and adds late bars, twice each, and bars that lack a value."""
+    bars, table, calls = _made_up_bars(spark).filter("symbol = 'A'").persist(), str(tmp_path / "indicators"), []
+    apply_delivery(spark, table, bars.filter("delivery = 0"), DAYS[0])
+    stored = deliveries.stored_rows
+    monkeypatch.setattr(deliveries, "stored_rows", lambda *args: calls.append(args) or stored(*args))
+    late = bars.filter("delivery = 1")
+    broken = late.withColumn("ts", F.col("ts") + F.expr("INTERVAL 1 SECOND"))
+    other = bars.filter("delivery = 0").withColumn("close", F.col("close") + 1)
+    apply_delivery(spark, table, late.union(late).union(other).union(broken.withColumn("symbol", F.lit(None).cast("string"))).union(
+        broken.withColumn("low", F.lit(None).cast("double"))), DAYS[1])
+    assert len(calls) == 1
+    got = indicator_rows(spark, table).select(*KEYS, *TABLE_COLUMNS)
+    want = add_indicators(with_positions(bars.filter("delivery < 2")), table_specs()).select(*KEYS, *TABLE_COLUMNS)
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[1]) == sorted(map(tuple, want.collect()), key=lambda r: r[1])
+    for file in Path(table).glob("v=*/*.parquet"):
+        # Readers pass over files of older bars by the range of their times.
+        parts = pq.ParquetFile(file).metadata
+        assert all(parts.row_group(k).column(1).is_stats_set for k in range(parts.num_row_groups))
