@@ -64,6 +64,14 @@ def test_shift_and_scale_windows(spark):
     assert got == [[2.0, -2.0], [2.0, -2.0], [2.0, -2.0], [-2.0, -2.0]]
 
 
+def test_shift_is_computed_once_per_matrix(spark):
+    matrices = [[[1.0, None], [0.5, 0.0]], [[None]], [], [[1.0], None], None]
+    df = spark.createDataFrame([(k, m) for k, m in enumerate(matrices)], "k int, m array<array<double>>").select("k", shift_to_top(F.col("m")).alias("m"))
+    assert [r.m for r in sorted(df.collect())] == [[[1.5, None], [1.0, 0.5]], [[None]], [], [[None], None], None]
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("array_max") < plan.index("lambdafunction")
+
+
 def test_reshape_rows_and_wrong_size_fails(spark):
     df = spark.createDataFrame([(list(map(float, range(8))),)], "v array<double>")
     assert df.select(reshape(F.col("v"), 2, 4)).first()[0] == [[0, 1, 2, 3], [4, 5, 6, 7]]
