@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barwise.operators import indicators as ind
 from barwise.operators.registry import indicator_grid as grid
 from barwise.operators.registry import indicator_sweep as sweep
+from barwise.operators.series import LEN, POS
 from barwise.plans.common import rates_bars, rows, short_series
 from barwise.session import job_dir, materialize
 
@@ -16,6 +17,11 @@ BAND_LENGTHS = (10, 20)
 KEYS = ("symbol", "ts")
 
 
+def _prices(bars: DataFrame) -> DataFrame:
+    """What indicators read of positioned bars; recurrences would carry all other columns along."""
+    return bars.select(*KEYS, *ind.OHLC, POS, LEN)
+
+
 def _run(spark: SparkSession, data_dir: str, specs: list[ind.Indicator]) -> DataFrame:
     bars = rates_bars(spark, data_dir)
     out = ind.add_indicators(bars, specs, rows=rows(spark))
@@ -107,7 +113,7 @@ TABLE_COLUMNS = (
 
 def indicator_table_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide per-bar indicator table, not yet written."""
-    bars = rates_bars(spark, data_dir)
+    bars = _prices(rates_bars(spark, data_dir))
     out = ind.add_indicators(bars, table_specs(), rows=rows(spark), short=short_series(spark, data_dir))
     return out.select(*KEYS, *TABLE_COLUMNS)
 
@@ -135,9 +141,10 @@ def registry_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _in_turn(spark: SparkSession, data_dir: str, first: list[ind.Indicator], then: list[ind.Indicator]) -> DataFrame:
     """Indicators of bars, then indicators of those; the first ones are stored, as the others read them twice."""
-    staged = materialize(ind.add_indicators(rates_bars(spark, data_dir), first, rows=rows(spark)))
-    out = ind.add_indicators(staged, then, rows=rows(spark))
-    return out.select(*KEYS, *[o for s in [*first, *then] for o in s.outputs])
+    short, names = short_series(spark, data_dir), [o for s in first for o in s.outputs]
+    staged = ind.add_indicators(_prices(rates_bars(spark, data_dir)), first, rows=rows(spark), short=short)
+    out = ind.add_indicators(materialize(staged.select(*KEYS, POS, LEN, *names)), then, rows=rows(spark), short=short)
+    return out.select(*KEYS, *names, *[o for s in then for o in s.outputs])
 
 
 def oscillator_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,3 +96,10 @@ def test_match_loops(spark, sf0001, job, loops):
 @pytest.mark.parametrize("job, loops", [(jobs.oscillator_table, _oscillators), (jobs.directional_index, _trend)])
 def test_match_loops_with_small_blocks(spark, sf0001, small_blocks, job, loops):
     _check(spark, sf0001, job, loops)
+
+
+@pytest.mark.parametrize("job", [jobs.oscillator_table, jobs.directional_index])
+def test_short_series_are_neither_chained_nor_stored_whole(spark, sf0001, job):
+    """Series of one block need no values from other blocks, and columns that no indicator reads stay behind."""
+    plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "tick_volume" not in plan
